@@ -1,0 +1,104 @@
+"""32-bit Murmur3 (x86 variant) of a string's UTF-8 bytes, as a native Spark expression.
+
+Spark's own ``hash`` is Murmur3 x86_32 with seed 42, but it mixes the last one to three bytes
+of a string one byte at a time, so it agrees with the standard algorithm only when the byte
+length is a multiple of four. This column uses ``hash`` on that fast path and spells out the
+standard tail handling with higher-order functions for the other lengths. Arithmetic runs on
+unsigned 32-bit values held in BIGINT, so nothing overflows under ANSI mode.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from logstats.functions.fields import ColumnOrName, _col
+
+# Murmur3 x86_32 constants.
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+_N = 0xE6546B64
+_F1 = 0x85EBCA6B
+_F2 = 0xC2B2AE35
+_MASK = 0xFFFFFFFF
+
+
+def _lit(v: int) -> Column:
+    return F.lit(v).cast("bigint")
+
+
+def _let(expr: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``expr`` once and pass it to ``body``."""
+    return F.element_at(F.transform(F.array(expr), body), 1)
+
+
+def _mul32(a: Column, c: int) -> Column:
+    """(a * c) mod 2^32 for 0 <= a < 2^32."""
+    lo, hi = c & 0xFFFF, c >> 16
+    return (a * lo + (a * hi).bitwiseAND(_lit(0xFFFF)) * 65536).bitwiseAND(_lit(_MASK))
+
+
+def _rotl(x: Column, r: int) -> Column:
+    return F.shiftleft(x, r).bitwiseOR(F.shiftright(x, 32 - r)).bitwiseAND(_lit(_MASK))
+
+
+def _mix_k(k: Column) -> Column:
+    return _let(_mul32(k, _C1), lambda a: _let(_rotl(a, 15), lambda b: _mul32(b, _C2)))
+
+
+def _mix_h(h: Column, k: Column) -> Column:
+    return _let(
+        h.bitwiseXOR(k),
+        lambda x: _let(_rotl(x, 13), lambda y: (_mul32(y, 5) + _N).bitwiseAND(_lit(_MASK))),
+    )
+
+
+def _le_value(hexstr: Column, byte_start: Column, nbytes: int) -> Column:
+    """Little-endian unsigned value of ``nbytes`` bytes of a hex string from a 0-based byte index."""
+    pairs = [F.substring(hexstr, byte_start * 2 + (2 * i + 1), 2) for i in range(nbytes)]
+    return F.conv(F.concat(*reversed(pairs)), 16, 10).cast("bigint")
+
+
+def _fmix(h: Column) -> Column:
+    def step(x: Column, shift: int, mult: int | None) -> Column:
+        y = x.bitwiseXOR(F.shiftright(x, shift))
+        return _mul32(y, mult) if mult is not None else y
+
+    return _let(
+        step(h, 16, _F1),
+        lambda a: _let(step(a, 13, _F2), lambda b: step(b, 16, None)),
+    )
+
+
+def _standard(hexstr: Column, n: Column, seed: int) -> Column:
+    nblocks = F.floor(n / 4).cast("int")
+    blocks = F.when(
+        nblocks > 0,
+        F.transform(F.sequence(F.lit(0), nblocks - 1), lambda j: _mix_k(_le_value(hexstr, j * 4, 4))),
+    ).otherwise(F.array().cast("array<bigint>"))
+    body = F.aggregate(blocks, _lit(seed), _mix_h)
+    tail_len = n % 4
+    tail_start = nblocks * 4
+    tail = (
+        F.when(tail_len == 1, _le_value(hexstr, tail_start, 1))
+        .when(tail_len == 2, _le_value(hexstr, tail_start, 2))
+        .when(tail_len == 3, _le_value(hexstr, tail_start, 3))
+    )
+    with_tail = F.when(tail_len == 0, body).otherwise(body.bitwiseXOR(_mix_k(tail)))
+    unsigned = _fmix(with_tail.bitwiseXOR(n.cast("bigint")))
+    return _let(
+        unsigned,
+        lambda u: F.when(u >= 2147483648, u - 4294967296).otherwise(u).cast("int"),
+    )
+
+
+def murmur3_32(c: ColumnOrName, seed: int = 42) -> Column:
+    """Signed 32-bit Murmur3 x86 hash of the UTF-8 bytes of ``c``; NULL stays NULL."""
+    col = _col(c)
+    encoded = F.encode(col, "UTF-8")
+    standard = _standard(F.hex(encoded), F.octet_length(encoded), seed)
+    if seed == 42:
+        standard = F.when(F.octet_length(encoded) % 4 == 0, F.hash(col)).otherwise(standard)
+    return F.when(col.isNotNull(), standard)
