@@ -77,20 +77,37 @@ def value_commands(df: DataFrame, key: Column, value: Column) -> DataFrame:
     return df.select(*_command("set", key, value=value))
 
 
-def list_commands(items: DataFrame, key: Column, item: Column, order: list[Column],
+def _comparator(order: list[tuple[str, bool]]) -> Callable[[Column, Column], Column]:
+    def compare(x: Column, y: Column) -> Column:
+        result = None
+        for name, ascending in order:
+            first, second = (-1, 1) if ascending else (1, -1)
+            lt, gt = x[name] < y[name], x[name] > y[name]
+            result = (F.when(lt, first) if result is None else result.when(lt, first)).when(gt, second)
+        return result.otherwise(0) if result is not None else F.lit(0)
+
+    return compare
+
+
+def list_commands(items: DataFrame, key: Column, item: Column, order: list[tuple[str, bool]],
                   ttl: int | None, empty_keys: Iterable[str] = ()) -> DataFrame:
-    """Replace each key's list by its items in ``order``; keys in ``empty_keys`` with no items
-    are deleted. Items of one key are gathered into one command, so the store sees one atomic
-    replacement per key (a key holds one title's hours, a bounded list)."""
-    keyed = items.select(key.alias("_key"), F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], item.alias("_item")).alias("_e"))
-    grouped = keyed.groupBy("_key").agg(F.sort_array(F.collect_list("_e")).alias("_es"))
+    """Replace each key's list by its items sorted by ``order`` (``(column, ascending)`` pairs).
+
+    Keys in ``empty_keys`` that have no items are deleted. Items of one key are gathered into
+    one command, so the store sees one atomic replacement per key; a key holds one title's
+    hours, a list bounded by the hours of a day.
+    """
+    fields = [F.col(name).alias(name) for name, _ in order] + [item.alias("_item")]
+    keyed = items.select(key.alias("_key"), F.struct(*fields).alias("_e"))
+    grouped = keyed.groupBy("_key").agg(
+        F.array_sort(F.collect_list("_e"), _comparator(order)).alias("_es")
+    )
     commands = grouped.select(*_command("replace_list", F.col("_key"), items=F.col("_es._item"), ttl=ttl))
-    spark = items.sparkSession
     wanted = list(empty_keys)
     if wanted:
         present = commands.select(F.col("key").alias("_k"))
         deletes = (
-            spark.createDataFrame([(k,) for k in wanted], "_k string")
+            items.sparkSession.createDataFrame([(k,) for k in wanted], "_k string")
             .join(present, "_k", "left_anti")
             .select(*_command("delete", F.col("_k")))
         )
