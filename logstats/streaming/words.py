@@ -23,7 +23,7 @@ def running_word_count(words: DataFrame) -> DataFrame:
 
 
 def window_column(time: str, size: str, slide: str | None = None, start: str | None = None):
-    return F.window(F.col(time).cast("timestamp"), size, slide or size, start or "0 seconds")
+    return F.window(F.col(time), size, slide or size, start or "0 seconds")
 
 
 def windowed_word_count(words: DataFrame, size: str = "15 seconds", slide: str | None = "10 seconds",
@@ -34,9 +34,10 @@ def windowed_word_count(words: DataFrame, size: str = "15 seconds", slide: str |
     ``watermark``, state of windows older than the watermark is dropped (and rows that late are
     ignored); without it every row counts, and state grows with time.
     """
-    rows = words.withColumn("ts", F.col("ts").cast("timestamp"))
+    rows = words
     if watermark:
-        rows = rows.withWatermark("ts", watermark)
+        # Watermarks need a zoned timestamp; local times are read in the session zone.
+        rows = rows.withColumn("ts", F.col("ts").cast("timestamp")).withWatermark("ts", watermark)
     counts = rows.groupBy(window_column("ts", size, slide, start).alias("w"), "word").agg(
         F.count("*").alias("count")
     )
