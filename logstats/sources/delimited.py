@@ -8,6 +8,8 @@ failing, or be made to fail with ``on_error="fail"``.
 
 from __future__ import annotations
 
+import re
+
 from collections.abc import Callable
 from dataclasses import dataclass, field as dc_field
 from typing import NamedTuple
@@ -16,8 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logstats.functions.fields import field, is_eight_digits, is_int32, is_int64, split_fields
+from logstats.functions.patterns import integer_pattern
 
 _TYPE_CHECKS = {"int": is_int32, "bigint": is_int64}
+_TYPE_PATTERNS = {"int": integer_pattern(32), "bigint": integer_pattern(64)}
 
 
 @dataclass(frozen=True)
@@ -28,6 +32,8 @@ class Layout:
     sep: str
     fields: tuple[tuple[str, str], ...]
     extra_checks: tuple[tuple[str, Callable[[Column], Column]], ...] = dc_field(default=())
+    #: Regular expressions a field must match in full, by name (in addition to its type).
+    field_patterns: tuple[tuple[str, str], ...] = dc_field(default=())
 
     @property
     def names(self) -> list[str]:
@@ -42,6 +48,7 @@ LAUNCH = Layout(
         ("region", "string"), ("area", "string"), ("date", "string"),
     ),
     extra_checks=(("date", is_eight_digits),),
+    field_patterns=(("date", "[0-9]{8}"),),
 )
 
 PLAY = Layout(
@@ -71,6 +78,21 @@ PLAY_LEGACY = Layout(
 )
 
 
+def line_pattern(layout: Layout) -> str:
+    """One regular expression that a valid line matches in full.
+
+    It checks the field count and every typed field at once, so validating a line costs one
+    pass over its text instead of one split per field.
+    """
+    sep = re.escape(layout.sep)
+    other = f"[^{sep}]*"
+    explicit = dict(layout.field_patterns)
+    parts = []
+    for name, type_name in layout.fields:
+        parts.append(f"(?:{explicit.get(name) or _TYPE_PATTERNS.get(type_name) or other})")
+    return "(?s)^" + sep.join(parts) + f"(?:{sep}.*)?$"
+
+
 class Parsed(NamedTuple):
     """Typed rows of the valid lines and the raw ``file, value, reason`` of the others."""
 
@@ -106,26 +128,23 @@ def parse_delimited(
     stops the job with its reason).
     """
     carried = [c for c in keep if c in lines.columns]
-    staged = lines.select(
-        *carried,
-        F.col(value).alias("value"),
-        split_fields(F.col(value), layout.sep).alias("_fields"),
-    ).withColumn("_reason", _validity(F.col("_fields"), layout))
+    text = F.col(value)
+    valid = F.coalesce(text.rlike(line_pattern(layout)), F.lit(False))
+    fields = split_fields(text, layout.sep)
     typed = [
-        (field(F.col("_fields"), pos) if t == "string" else field(F.col("_fields"), pos).cast(t)).alias(n)
+        (field(fields, pos) if t == "string" else field(fields, pos).cast(t)).alias(n)
         for pos, (n, t) in enumerate(layout.fields, start=1)
     ]
     if on_error == "fail":
         guard = F.when(
-            F.col("_reason").isNotNull(),
-            F.raise_error(F.concat(F.lit(f"malformed {layout.name} line: "), F.col("_reason"))),
+            ~valid, F.raise_error(F.concat(F.lit(f"malformed {layout.name} line: "), text))
         ).otherwise(F.lit(True))
-        rows = staged.where(guard).select(*carried, *typed)
+        rows = lines.where(guard).select(*carried, *typed)
     elif on_error in ("quarantine", "drop"):
-        rows = staged.where(F.col("_reason").isNull()).select(*carried, *typed)
+        rows = lines.where(valid).select(*carried, *typed)
     else:
         raise ValueError(f"on_error must be 'quarantine', 'drop' or 'fail', not {on_error!r}")
-    rejected = staged.where(F.col("_reason").isNotNull()).select(
-        *carried, "value", F.col("_reason").alias("reason")
+    rejected = lines.where(~valid).select(
+        *carried, text.alias("value"), _validity(fields, layout).alias("reason")
     )
     return Parsed(rows, rejected)
