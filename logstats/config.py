@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Session setting naming the shared folder for job outputs (reports, snapshots, quarantines).
@@ -79,6 +79,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if rows <= limit else df
 
 
-def scalar(df: DataFrame) -> Column:
-    """A one-row, one-column DataFrame as a scalar subquery column (evaluated once per query)."""
-    return df.scalar()
+def materialize(df: DataFrame, job: str = "materialized") -> DataFrame:
+    """Compute ``df`` once, store it and cut its lineage: a reliable checkpoint in the cluster's checkpoint
+    folder when the session names one, else a Parquet table in a fresh run folder."""
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

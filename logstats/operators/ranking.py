@@ -6,17 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from logstats.config import checkpoint_dir, run_folder
-
-
-def materialize(df: DataFrame, job: str = "materialized") -> DataFrame:
-    """Store ``df`` once and cut its lineage: a reliable checkpoint in the cluster's checkpoint
-    folder when the session names one, else a Parquet table in a fresh run folder."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+from logstats.config import materialize
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank",

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstats.config import run_folder
+from logstats.config import materialize, run_folder
 from logstats.operators import playback as P
 from logstats.plans import inputs
 from logstats.sinks.files import write_csv, write_parquet
@@ -83,9 +83,9 @@ def media_hourly_track(spark: SparkSession, root: str, media_id: int | None = No
     """
     play = inputs.play(spark, root)
     hourly = P.hourly_plays(play, _title(play, media_id), "month")
-    hourly = hourly.withColumn(
+    hourly = materialize(hourly.withColumn(
         "item", F.concat_ws(",", F.col("mediaName"), F.col("hour"), F.col("count").cast("string"))
-    )
+    ))
     commands = list_commands(
         hourly,
         key=F.concat(F.lit("mediaId:"), F.col("mediaId").cast("string")),
@@ -104,7 +104,7 @@ def media_hourly_export(spark: SparkSession, root: str, media_id: int | None = N
                         target: str | None = None) -> DataFrame:
     """Plays of one title per hour of the end time, exported as header-less CSV (overwrite)."""
     play = inputs.play(spark, root)
-    hourly = P.hourly_plays(play, _title(play, media_id), "endPlayTime")
+    hourly = materialize(P.hourly_plays(play, _title(play, media_id), "endPlayTime"))
     write_csv(hourly, target or run_folder(spark, "media_hourly_export"), mode="overwrite")
     return hourly
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstats.config import run_folder
+from logstats.config import materialize, run_folder
 from logstats.operators.words import tokenize, word_count, word_line
 from logstats.sinks.files import write_text
 from logstats.sources.tables import read_table
@@ -18,7 +18,7 @@ def topic_lines(spark: SparkSession, root: str, topic: str = "words") -> DataFra
 
 def word_count_batch(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Word counts of all ``words`` messages (single-space tokens), also saved as ``(word,count)`` lines."""
-    counts = word_count(topic_lines(spark, root))
+    counts = materialize(word_count(topic_lines(spark, root)))
     write_text(counts.select(word_line(F.col("word"), F.col("count")).alias("value")),
                target or run_folder(spark, "word_count"))
     return counts

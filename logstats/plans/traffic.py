@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstats.config import run_folder
+from logstats.config import materialize, run_folder
 from logstats.operators import traffic as T
 from logstats.sinks.files import write_per_key
 from logstats.sources.logs import url_log
@@ -45,6 +45,6 @@ def selected_hosts_top_urls(spark: SparkSession, root: str, hosts: Sequence[str]
 
 def host_partitioned_top_urls(spark: SparkSession, root: str, k: int = 2, target: str | None = None) -> DataFrame:
     """Top ``k`` URLs per host, written with one folder per host, rows sorted by rank."""
-    top = T.top_urls_per_host(_hits(spark, root), k).where(F.col("host").isNotNull())
+    top = materialize(T.top_urls_per_host(_hits(spark, root), k).where(F.col("host").isNotNull()))
     write_per_key(top, "host", ["rank"], target or run_folder(spark, "host_top_urls"))
     return top

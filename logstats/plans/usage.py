@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstats.config import run_folder
+from logstats.config import materialize, run_folder
 from logstats.functions.json import compact_json
 from logstats.functions.time import month_of
 from logstats.operators import usage as U
@@ -113,9 +113,9 @@ def device_day_rates_append(spark: SparkSession, root: str, url: str | None = No
 
     Returns exactly the rows appended. A rerun appends them again (the table has no key).
     """
-    rates = U.device_month_rates(inputs.launch(spark, root), per_month=True).select(
+    rates = materialize(U.device_month_rates(inputs.launch(spark, root), per_month=True).select(
         "mac", "powerOnDayNum", "powerOnRate", "month"
-    )
+    ))
     props: dict[str, str] = {}
     if url is None:
         url, props = jdbc_url(spark, "device_day_rates")
@@ -246,8 +246,8 @@ def _publish(commands: DataFrame, spark: SparkSession, job: str,
 
 
 def _bands_report(bands: DataFrame) -> DataFrame:
-    return bands.select("month", "total", "zero", "three", "six", "one",
-                        U.band_summary(bands).alias("summary"))
+    return materialize(bands.select("month", "total", "zero", "three", "six", "one",
+                                    U.band_summary(bands).alias("summary")))
 
 
 def device_power_on_report(spark: SparkSession, root: str,
@@ -295,6 +295,7 @@ def multi_month_band_publish(spark: SparkSession, root: str,
         "total": F.col("total"), "monthnum": F.col("monthnum"), "0": F.col("zero"),
         "0-3": F.col("b03"), "3-6": F.col("b36"), "6-1": F.col("b61"),
     }))
+    out = materialize(out)
     _publish(value_commands(out, F.concat(F.lit("powerOnRate:mac:"), F.col("period")), F.col("summary")),
              spark, "multi_month_outbox", client_factory, outbox)
     return out
@@ -302,13 +303,13 @@ def multi_month_band_publish(spark: SparkSession, root: str,
 
 def device_band_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Per month: registered boxes, then count and percentage per band; also a text report."""
-    shares = U.band_shares(_device_bands(spark, root))
+    shares = materialize(U.band_shares(_device_bands(spark, root)))
     write_band_report(shares, target or run_folder(spark, "device_band_report"), unit="boxes")
     return shares
 
 
 def hotel_band_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Per month: hotels, then count and percentage per band; also a text report."""
-    shares = U.band_shares(U.hotel_rate_bands(*_hotel_inputs(spark, root)))
+    shares = materialize(U.band_shares(U.hotel_rate_bands(*_hotel_inputs(spark, root))))
     write_band_report(shares, target or run_folder(spark, "hotel_band_report"), unit="hotels")
     return shares
