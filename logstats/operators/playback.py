@@ -8,11 +8,7 @@ from pyspark.sql import functions as F
 from logstats.functions.hashing import murmur3_32
 from logstats.functions.time import hour_of
 from logstats.operators.ranking import top_ranked
-
-
-def filter_equals(df: DataFrame, column: str, value: object) -> DataFrame:
-    """Rows whose ``column`` equals ``value`` (a literal or a column expression)."""
-    return df.where(F.col(column) == (value if isinstance(value, Column) else F.lit(value)))
+from logstats.operators.relational import filter_equals
 
 
 def hourly_plays(play: DataFrame, media_id: int | Column, source: str = "month") -> DataFrame:

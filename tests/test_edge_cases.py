@@ -274,3 +274,17 @@ def test_device_hash_matches_spark_hash_on_aligned_lengths(spark):
     df = spark.createDataFrame([("0214BAA9B721",)], "mac string")
     got = P.with_device_hash(df.withColumn("mediaId", F.lit(1))).collect()[0].mac_hash
     assert got == df.select(F.hash("mac")).collect()[0][0]
+
+
+def test_relational_helpers(spark):
+    from logstats.operators.relational import run_sql, sort_by_keys, top_n
+
+    # Two made-up people and scores.
+    people = spark.createDataFrame([(1, "jimi", 22), (2, "kafka", 23), (3, "ann", 19)], "id long, name string, age int")
+    oldest = top_n(people, F.col("age") >= 20, [F.desc("age")], 2).collect()
+    assert [r.id for r in oldest] == [2, 1]
+    scored = spark.createDataFrame([("a", 90, 30), ("b", 90, 20), ("c", 95, 40)], "name string, score int, age int")
+    assert [r.name for r in sort_by_keys(scored, F.desc("score"), F.asc("age")).collect()] == ["c", "b", "a"]
+    tricky = "x' OR '1'='1"
+    got = run_sql(spark, "SELECT count(*) AS n FROM {t} WHERE name = :name", {"name": tricky}, t=scored).collect()
+    assert got[0].n == 0
