@@ -49,19 +49,6 @@ def device_days(launch: DataFrame) -> DataFrame:
     return distinct_rows(with_month(launch.select("mac", "date")), "mac", "date", "month")
 
 
-def observed_days_per_month(days: DataFrame) -> DataFrame:
-    """``month, observedDays``: distinct dates of each month over all boxes (one row per month)."""
-    return (
-        days.select("month", "date").distinct()
-        .groupBy("month").agg(F.count("*").alias("observedDays"))
-    )
-
-
-def observed_days_total(days: DataFrame) -> Column:
-    """Distinct dates over the whole input, as a scalar column."""
-    return days.select(F.count_distinct("date")).scalar()
-
-
 def months_present(launch: DataFrame) -> DataFrame:
     """``month``: the months that have at least one launch."""
     return with_month(launch.select("date")).select("month").distinct()
@@ -84,13 +71,17 @@ def device_month_rates(launch: DataFrame, per_month: bool = True) -> DataFrame:
     divisor is the month's observed days; otherwise it is all observed days of the input,
     so a box that is on every day of two months gets two rates that sum to about 1.
     The rate is rounded half-up to three decimals.
+
+    A single distinct count per group is planned as a map-side reduction to distinct
+    ``(mac, month, date)`` followed by one shuffle on ``(mac, month)``.
     """
-    days = device_days(launch)
-    per_box = days.groupBy("mac", "month").agg(F.count("*").alias("powerOnDayNum"))
+    rows = with_month(launch.select("mac", "date"))
+    per_box = rows.groupBy("mac", "month").agg(F.count_distinct("date").alias("powerOnDayNum"))
     if per_month:
-        joined = per_box.join(F.broadcast(observed_days_per_month(days)), "month")
+        observed = rows.groupBy("month").agg(F.count_distinct("date").alias("observedDays"))
+        joined = per_box.join(F.broadcast(observed), "month")
     else:
-        joined = per_box.withColumn("observedDays", observed_days_total(days))
+        joined = per_box.withColumn("observedDays", rows.select(F.count_distinct("date")).scalar())
     return joined.select(
         "mac", "month", "powerOnDayNum", "observedDays",
         F.round(F.col("powerOnDayNum") / F.col("observedDays"), 3).alias("powerOnRate"),
@@ -100,10 +91,9 @@ def device_month_rates(launch: DataFrame, per_month: bool = True) -> DataFrame:
 def device_period_rates(launch: DataFrame, ordered: bool = True) -> DataFrame:
     """``mac, count, rate`` over the whole input: distinct dates per box and their unrounded
     share of all observed dates, most active first (ties by ``mac``)."""
-    days = launch.select("mac", "date").distinct()
-    per_box = days.groupBy("mac").agg(F.count("*").alias("count"))
+    per_box = launch.groupBy("mac").agg(F.count_distinct("date").alias("count"))
     rates = per_box.withColumn(
-        "rate", F.col("count") / days.select(F.count_distinct("date")).scalar()
+        "rate", F.col("count") / launch.select(F.count_distinct("date")).scalar()
     )
     return rates.orderBy(F.desc("count"), F.asc("mac")) if ordered else rates
 
