@@ -9,7 +9,7 @@ from logstats.functions.hashing import murmur3_32
 from logstats.plans import game, inputs, playback, usage
 
 
-def reference_murmur3(data: bytes, seed: int = 42) -> int:
+def plain_murmur3(data: bytes, seed: int = 42) -> int:
     """Plain Murmur3 x86_32, written out for comparison."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
     h = seed
@@ -40,12 +40,12 @@ def test_murmur3_on_odd_strings(spark):
     values = ["", "a", "ab", "abc", "abcd", "abcde", "02:95:D3:6A:D1:4", "归途", "é", "x" * 301, "0214baa9b721 "]
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r.h for r in df.select(murmur3_32("s").alias("h")).collect()]
-    assert got == [reference_murmur3(v.encode("utf-8")) for v in values]
+    assert got == [plain_murmur3(v.encode("utf-8")) for v in values]
 
 
 def test_play_device_hash_on_whole_table(spark):
     rows = playback.play_device_hash(spark, data_dir("odd")).collect()
-    assert rows and all(r.mac_hash == reference_murmur3(r.mac.encode("utf-8")) for r in rows)
+    assert rows and all(r.mac_hash == plain_murmur3(r.mac.encode("utf-8")) for r in rows)
 
 
 def _within(estimate: int, exact: int) -> bool:
