@@ -16,10 +16,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from logstats.functions.json import compact_json
 from logstats.functions.time import month_of
+from logstats.operators.ranking import global_rank
 from logstats.sources.registry import normalize_registry
 
 BANDS = ("total", "zero", "three", "six", "one")
@@ -277,11 +277,12 @@ def hotel_rate_bands(
 def hotel_day_ranking(hotel_rates: DataFrame) -> DataFrame:
     """``month, customerId, dayNum, rank``: hotels by power-on days within each month.
 
-    Ranks are 1-based by ``dayNum`` descending, ties by ``customerId``. Each month's window
-    holds one row per registry hotel, which the registry bounds.
+    Ranks are 1-based by ``dayNum`` descending, ties by ``customerId``. A month holds every
+    registry hotel, so the ranks are computed with a distributed sort rather than one window
+    task per month.
     """
-    w = Window.partitionBy("month").orderBy(F.desc("dayNum"), F.asc("customerId"))
-    return hotel_rates.select("month", "customerId", "dayNum", F.row_number().over(w).alias("rank"))
+    rows = hotel_rates.select("month", "customerId", "dayNum")
+    return global_rank(rows, [F.desc("dayNum"), F.asc("customerId")], "rank", partition_by=["month"])
 
 
 def hotel_rates_with_names(hotel_rates: DataFrame, registry: DataFrame) -> DataFrame:
