@@ -160,6 +160,17 @@ def registry_activity(registry: DataFrame, month_rates: DataFrame, months: DataF
     )
 
 
+def hotel_silent_boxes(activity: DataFrame) -> DataFrame:
+    """``month, customerId, boxes, silent, silent_share`` from registry activity rows.
+
+    ``boxes`` counts the hotel's registry rows, ``silent`` those whose box never powered on in
+    the month (including rows without an address); the share is NULL for an empty hotel.
+    """
+    return activity.groupBy("month", "customerId").agg(
+        F.count("*").alias("boxes"), F.count_if(F.col("count") == 0).alias("silent")
+    ).withColumn("silent_share", F.try_divide(F.col("silent").cast("double"), F.col("boxes")))
+
+
 # --------------------------------------------------------------------------------------------
 # Bands
 # --------------------------------------------------------------------------------------------

@@ -198,6 +198,13 @@ def registry_activity(spark: SparkSession, root: str) -> DataFrame:
     return U.registry_activity(inputs.registry(spark, root), rates, U.months_present(launch))
 
 
+def hotel_silent_boxes(spark: SparkSession, root: str) -> DataFrame:
+    """Per hotel and month: registered boxes and how many never powered on, for device checks."""
+    launch = inputs.launch(spark, root)
+    rates = U.device_month_rates(launch, per_month=True)
+    return U.hotel_silent_boxes(U.registry_activity(inputs.registry(spark, root), rates, U.months_present(launch)))
+
+
 # --------------------------------------------------------------------------------------------
 # Bands, reports and publication
 # --------------------------------------------------------------------------------------------

@@ -73,6 +73,11 @@ def stream_kafka(spark: SparkSession, brokers: str, topics: str | list[str], sta
     return kafka_messages(reader.load())
 
 
+def max_offsets_per_trigger(records_per_second: int, batch_seconds: int, partitions: int) -> int:
+    """Offsets per trigger that cap intake at ``records_per_second`` for each topic partition."""
+    return records_per_second * batch_seconds * partitions
+
+
 def kafka_messages(raw: DataFrame) -> DataFrame:
     """Kafka source rows as ``topic, msg_partition, offset, ts, key, value`` with text bodies."""
     return raw.select(
@@ -97,7 +102,12 @@ def stream_agent_events(spark: SparkSession, path: str, fmt: str = "binaryFile",
     """
     if fmt == "text":
         return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(path)
-    files = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", max_files_per_trigger).load(path)
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(path)
+    )
     text = F.decode(F.col("content"), "UTF-8")
     return files.select(F.explode(F.split(F.regexp_replace(text, "\r?\n$", ""), "\r?\n")).alias("value"))
 

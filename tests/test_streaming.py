@@ -87,3 +87,25 @@ def test_key_field(spark, scratch):
 def test_from_offsets_keeps_unlisted_partitions(spark):
     df = spark.createDataFrame([msg(0, "a"), msg(5, "b", partition=2)], SCHEMA)
     assert from_offsets(df, {0: 1}).count() == 1
+
+
+def test_kafka_rate_cap():
+    from logstats.streaming.sources import max_offsets_per_trigger
+
+    # Five records per second per partition, two-second batches, three partitions.
+    assert max_offsets_per_trigger(5, 2, 3) == 30
+
+
+def test_agent_drop_folder_bodies_are_decoded(spark, scratch):
+    from logstats.streaming import runner
+    from logstats.streaming.sources import stream_agent_events
+
+    drop = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    # Made-up access lines as a log agent would deliver them.
+    with open(f"{drop}/a.log", "w", encoding="utf-8") as f:
+        f.write("20240501\thttp://h.test/é\n20240501\thttp://h.test/x\n")
+    lines = stream_agent_events(spark, drop)
+    out = f"{drop}-out"
+    runner.run_available(lines, out, f"{drop}-ckpt", mode="append")
+    got = sorted(r.value for r in spark.read.parquet(out).collect())
+    assert got == ["20240501\thttp://h.test/x", "20240501\thttp://h.test/é"]
