@@ -47,9 +47,19 @@ def daily_new_users(events: DataFrame) -> DataFrame:
 
 
 def daily_active_users(events: DataFrame) -> DataFrame:
-    """``day, active_users``: distinct accounts that registered or logged in (0 when none)."""
-    active = F.when(F.col("event_type").isin(REGISTER, LOGIN), F.col("account"))
-    return with_day(events).groupBy("day").agg(F.count_distinct(active).alias("active_users"))
+    """``day, active_users``: distinct accounts that registered or logged in (0 when none).
+
+    Distinct ``(day, account)`` pairs are formed first (shuffled on both columns), then counted
+    per day, so a day's accounts are spread over many tasks instead of meeting in one.
+    """
+    days = with_day(events)
+    active = (
+        days.where(F.col("event_type").isin(REGISTER, LOGIN)).select("day", "account").distinct()
+        .groupBy("day").agg(F.count("*").alias("active_users"))
+    )
+    return days.select("day").distinct().join(active, "day", "left").select(
+        "day", F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users")
+    )
 
 
 def approx_daily_active_users(events: DataFrame, lg_k: int = 12) -> DataFrame:
@@ -100,10 +110,8 @@ def _retention(days: DataFrame, registrations: DataFrame, logins: DataFrame, lag
 def game_kpi_table(events: DataFrame, lags: Sequence[int] = (1, 7)) -> DataFrame:
     """``day, dnu, dau, d<lag>rr…``: one row per day with new, active and retained users."""
     registrations, logins = _cohorts(events)
-    daily = with_day(events).groupBy("day").agg(
-        F.count_if(F.col("event_type") == REGISTER).alias("dnu"),
-        F.count_distinct(F.when(F.col("event_type").isin(REGISTER, LOGIN), F.col("account"))).alias("dau"),
-    )
+    new = with_day(events).groupBy("day").agg(F.count_if(F.col("event_type") == REGISTER).alias("dnu"))
+    daily = new.join(daily_active_users(events).withColumnRenamed("active_users", "dau"), "day")
     days = daily.select("day")
     out = daily
     for lag in lags:

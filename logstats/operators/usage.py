@@ -136,24 +136,36 @@ def registry_rates(registry: DataFrame, period_rates: DataFrame) -> DataFrame:
     """Registry rows left-joined to box figures on the normalised address.
 
     Both addresses are kept: ``mac`` from the registry and ``rate_mac`` from the log; a row
-    without a match keeps NULL figures.
+    without a match keeps NULL figures. Rows without an address cannot match and skip the
+    join, so they never gather in one shuffle partition.
     """
     rates = period_rates.select(F.col("mac").alias("rate_mac"), "count", "rate")
     reg = normalize_registry(registry)
-    return reg.join(rates, reg["mac"] == rates["rate_mac"], "left")
+    keyed = reg.where(F.col("mac").isNotNull())
+    joined = keyed.join(rates, keyed["mac"] == rates["rate_mac"], "left")
+    unkeyed = reg.where(F.col("mac").isNull()).select(
+        "*", F.lit(None).cast("string").alias("rate_mac"), F.lit(None).cast("bigint").alias("count"),
+        F.lit(None).cast("double").alias("rate"),
+    )
+    return joined.unionByName(unkeyed)
 
 
 def registry_activity(registry: DataFrame, month_rates: DataFrame, months: DataFrame) -> DataFrame:
     """Every registry row for every month, with its box's days (``count``) and rate, 0 when silent.
 
     The registry is paired with the month list by exploding a small array rather than by a
-    cross join, then left-joined to the box-month figures on ``(mac, month)``.
+    cross join, then left-joined to the box-month figures on ``(mac, month)``; rows without an
+    address skip the join.
     """
     reg = normalize_registry(registry).withColumn("month", F.explode(month_list(months)))
     figures = month_rates.select(
         "mac", "month", F.col("powerOnDayNum").alias("count"), F.col("powerOnRate").alias("rate")
     )
-    return reg.join(figures, ["mac", "month"], "left").select(
+    keyed = reg.where(F.col("mac").isNotNull()).join(figures, ["mac", "month"], "left")
+    unkeyed = reg.where(F.col("mac").isNull()).select(
+        "*", F.lit(None).cast("bigint").alias("count"), F.lit(None).cast("double").alias("rate")
+    )
+    return keyed.unionByName(unkeyed).select(
         "month", "id", "customerId", "customerName", "mac", "status",
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         F.coalesce("rate", F.lit(0.0)).cast("double").alias("rate"),

@@ -89,9 +89,14 @@ def daily_launch_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def launch_region_daily_devices(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct powered-on boxes and launches per date, operator and region."""
-    return inputs.launch(spark, root).groupBy("date", "sp", "region").agg(
-        F.count_distinct("mac").alias("devices"), F.count("*").alias("launches")
+    """Distinct powered-on boxes and launches per date, operator and region.
+
+    Launches are first counted per box within each group (shuffled on the box as well), then
+    boxes and launches are summed per group, so a busy region's boxes are spread over tasks.
+    """
+    per_box = inputs.launch(spark, root).groupBy("date", "sp", "region", "mac").agg(F.count("*").alias("n"))
+    return per_box.groupBy("date", "sp", "region").agg(
+        F.count("*").alias("devices"), F.sum("n").cast("bigint").alias("launches")
     )
 
 
