@@ -49,17 +49,10 @@ def daily_new_users(events: DataFrame) -> DataFrame:
 def daily_active_users(events: DataFrame) -> DataFrame:
     """``day, active_users``: distinct accounts that registered or logged in (0 when none).
 
-    Distinct ``(day, account)`` pairs are formed first (shuffled on both columns), then counted
+    Accounts are first reduced per ``(day, account)`` (shuffled on both columns), then counted
     per day, so a day's accounts are spread over many tasks instead of meeting in one.
     """
-    days = with_day(events)
-    active = (
-        days.where(F.col("event_type").isin(REGISTER, LOGIN)).select("day", "account").distinct()
-        .groupBy("day").agg(F.count("*").alias("active_users"))
-    )
-    return days.select("day").distinct().join(active, "day", "left").select(
-        "day", F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users")
-    )
+    return daily_accounts(events).groupBy("day").agg(F.count_if(F.col("active")).alias("active_users"))
 
 
 def approx_daily_active_users(events: DataFrame, lg_k: int = 12) -> DataFrame:
@@ -71,33 +64,28 @@ def approx_daily_active_users(events: DataFrame, lg_k: int = 12) -> DataFrame:
     )
 
 
-def _cohorts(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    days = with_day(events)
-    registrations = (
-        days.where(F.col("event_type") == REGISTER)
-        .groupBy("day", "account").agg(F.count("*").alias("n"))
-    )
-    logins = days.where(F.col("event_type") == LOGIN).select("day", "account").distinct()
-    return registrations, logins
-
-
-def retention(events: DataFrame, lag: int = 1) -> DataFrame:
-    """``day, cohort, returned, rate`` for every day with an event.
+def daily_accounts(events: DataFrame) -> DataFrame:
+    """``day, account, registrations, logged_in, active``: one row per account and day with an event.
 
-    ``cohort`` is the registrations on ``day - lag`` (repeats counted), ``returned`` those whose
-    account logs in on ``day``, and ``rate`` their share, NULL for an empty cohort.
+    Every daily figure below derives from this one aggregate, shuffled once on
+    ``(day, account)`` after a map-side reduction, so the event log is read and moved once.
     """
-    registrations, logins = _cohorts(events)
-    return _retention(with_day(events).select("day").distinct(), registrations, logins, lag)
+    t = F.col("event_type")
+    return with_day(events).groupBy("day", "account").agg(
+        F.count_if(t == REGISTER).alias("registrations"),
+        F.max(t == LOGIN).alias("logged_in"),
+        F.max(t.isin(REGISTER, LOGIN)).alias("active"),
+    )
 
 
-def _retention(days: DataFrame, registrations: DataFrame, logins: DataFrame, lag: int) -> DataFrame:
-    shifted = registrations.select(F.date_add("day", lag).alias("day"), "account", "n")
-    cohort = shifted.groupBy("day").agg(F.sum("n").alias("cohort"))
-    returned = (
-        shifted.join(logins, ["day", "account"])
-        .groupBy("day").agg(F.sum("n").alias("returned"))
+def _retention(per_account: DataFrame, lag: int) -> DataFrame:
+    days = per_account.select("day").distinct()
+    shifted = per_account.where(F.col("registrations") > 0).select(
+        F.date_add("day", lag).alias("day"), "account", F.col("registrations").alias("n")
     )
+    logins = per_account.where(F.col("logged_in")).select("day", "account")
+    cohort = shifted.groupBy("day").agg(F.sum("n").alias("cohort"))
+    returned = shifted.join(logins, ["day", "account"]).groupBy("day").agg(F.sum("n").alias("returned"))
     out = days.join(cohort, "day", "left").join(returned, "day", "left")
     c = F.coalesce(F.col("cohort"), F.lit(0)).cast("bigint")
     r = F.coalesce(F.col("returned"), F.lit(0)).cast("bigint")
@@ -107,18 +95,23 @@ def _retention(days: DataFrame, registrations: DataFrame, logins: DataFrame, lag
     )
 
 
+def retention(events: DataFrame, lag: int = 1) -> DataFrame:
+    """``day, cohort, returned, rate`` for every day with an event.
+
+    ``cohort`` is the registrations on ``day - lag`` (repeats counted), ``returned`` those whose
+    account logs in on ``day``, and ``rate`` their share, NULL for an empty cohort.
+    """
+    return _retention(daily_accounts(events), lag)
+
+
 def game_kpi_table(events: DataFrame, lags: Sequence[int] = (1, 7)) -> DataFrame:
     """``day, dnu, dau, d<lag>rr…``: one row per day with new, active and retained users."""
-    registrations, logins = _cohorts(events)
-    new = with_day(events).groupBy("day").agg(F.count_if(F.col("event_type") == REGISTER).alias("dnu"))
-    daily = new.join(daily_active_users(events).withColumnRenamed("active_users", "dau"), "day")
-    days = daily.select("day")
-    out = daily
+    per_account = daily_accounts(events)
+    out = per_account.groupBy("day").agg(
+        F.sum("registrations").cast("bigint").alias("dnu"),
+        F.count_if(F.col("active")).alias("dau"),
+    )
     for lag in lags:
-        r = _retention(days, registrations, logins, lag).select("day", F.col("rate").alias(f"d{lag}rr"))
+        r = _retention(per_account, lag).select("day", F.col("rate").alias(f"d{lag}rr"))
         out = out.join(r, "day", "left")
     return out
-
-
-def active_accounts(events: DataFrame) -> Column:
-    return F.when(F.col("event_type").isin(REGISTER, LOGIN), F.col("account"))
