@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logstats.config import materialize
+
 REGISTER, LOGIN, LOGOUT, UPGRADE = "1", "2", "3", "4"
 
 
@@ -101,12 +103,15 @@ def retention(events: DataFrame, lag: int = 1) -> DataFrame:
     ``cohort`` is the registrations on ``day - lag`` (repeats counted), ``returned`` those whose
     account logs in on ``day``, and ``rate`` their share, NULL for an empty cohort.
     """
-    return _retention(daily_accounts(events), lag)
+    return _retention(materialize(daily_accounts(events), "daily_accounts"), lag)
 
 
 def game_kpi_table(events: DataFrame, lags: Sequence[int] = (1, 7)) -> DataFrame:
-    """``day, dnu, dau, d<lag>rr…``: one row per day with new, active and retained users."""
-    per_account = daily_accounts(events)
+    """``day, dnu, dau, d<lag>rr…``: one row per day with new, active and retained users.
+
+    The per-account daily aggregate feeds every figure, so it is computed once and stored.
+    """
+    per_account = materialize(daily_accounts(events), "daily_accounts")
     out = per_account.groupBy("day").agg(
         F.sum("registrations").cast("bigint").alias("dnu"),
         F.count_if(F.col("active")).alias("dau"),
