@@ -78,3 +78,16 @@ def latest_per_key(emitted: DataFrame, keys: list[str]) -> DataFrame:
 def summed_per_key(emitted: DataFrame, keys: list[str], value: str = "count") -> DataFrame:
     """For per-batch partial counts: the total of ``value`` per key over all batches."""
     return emitted.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+
+
+def emit(df: DataFrame, sink: str | Callable[[DataFrame, int], None], checkpoint: str,
+         interval: str | None = "5 seconds", mode: str = "update") -> StreamingQuery:
+    """Emit each batch's results to the console or to a ``(batch, batch_id)`` function.
+
+    With ``interval`` the query runs on that processing-time schedule; with ``None`` it
+    processes what is available now and stops.
+    """
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    writer = writer.format("console").option("truncate", "false") if sink == "console" else writer.foreachBatch(sink)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start()

@@ -288,3 +288,13 @@ def test_relational_helpers(spark):
     tricky = "x' OR '1'='1"
     got = run_sql(spark, "SELECT count(*) AS n FROM {t} WHERE name = :name", {"name": tricky}, t=scored).collect()
     assert got[0].n == 0
+
+
+def test_shift_days_and_loose_ip(spark):
+    from logstats.functions.net import ipv4_number_loose
+    from logstats.functions.time import shift_days
+
+    df = spark.createDataFrame([("2024-02-28 23:10:00", "1.2.3.4"), ("bad", "1.2.3.300")], "t string, ip string")
+    rows = df.select(shift_days("t", 2).alias("s"), ipv4_number_loose("ip").alias("n")).collect()
+    assert rows[0].s == dt.datetime(2024, 3, 1, 23, 10) and rows[1].s is None
+    assert rows[0].n == 16909060 and rows[1].n == 16909056 | 300

@@ -109,3 +109,23 @@ def test_agent_drop_folder_bodies_are_decoded(spark, scratch):
     runner.run_available(lines, out, f"{drop}-ckpt", mode="append")
     got = sorted(r.value for r in spark.read.parquet(out).collect())
     assert got == ["20240501\thttp://h.test/x", "20240501\thttp://h.test/é"]
+
+
+def test_watermarked_sliding_counts_and_emit(spark, scratch):
+    from logstats.streaming import runner
+    from logstats.streaming.sources import stream_table
+    from logstats.streaming.words import stream_words, windowed_word_count
+
+    root = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    stage(spark, root, [msg(0, "a", 100), msg(1, "a", 105), msg(2, "b", 300)])
+    words = stream_words(stream_table(spark, f"{root}/topic_messages.parquet"))
+    counts = windowed_word_count(words, "15 seconds", "10 seconds", "5 seconds", watermark="1 minute")
+    seen: list = []
+
+    def keep(batch, batch_id):
+        seen.extend(batch.collect())
+
+    query = runner.emit(counts, keep, f"{root}/ckpt", interval=None, mode="update")
+    query.awaitTermination()
+    assert {r.word for r in seen} == {"a", "b"}
+    assert max(r["count"] for r in seen if r.word == "a") == 2
