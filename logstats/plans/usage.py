@@ -44,10 +44,12 @@ def launch_log_compaction(spark: SparkSession, root: str, target: str | None = N
     rows = inputs.launch(spark, root).drop("file").withColumn("month", month_of("date"))
     target = target or run_folder(spark, "launch_parquet")
     write_partitions_replacing(rows, target, ["month"])
-    return (
-        spark.read.schema(
-            "mac string, version string, sp string, region string, area string, date string, month string"
-        ).parquet(target)
+    written = spark.read.schema(
+        "mac string, version string, sp string, region string, area string, date string, month string"
+    ).parquet(target)
+    # Only the months of this input were rewritten; other months of the target are not returned.
+    return written.join(F.broadcast(U.months_present(inputs.launch(spark, root))), "month", "left_semi").select(
+        "mac", "version", "sp", "region", "area", "date", "month"
     )
 
 

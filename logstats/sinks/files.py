@@ -22,13 +22,15 @@ def write_text(lines: DataFrame, path: str, mode: str = "errorifexists") -> None
 def write_per_key(df: DataFrame, key: str, order: list[str], path: str, mode: str = "errorifexists") -> None:
     """One output folder per value of ``key``, rows in each folder sorted by ``order``.
 
-    Rows are hash-partitioned by key so each folder is written by one task, then sorted
-    within partitions; no global sort is needed.
+    Rows are range-partitioned on ``(key, *order)`` and sorted within each task, so a key
+    with very many rows is split over several tasks; its folder then holds several files whose
+    names follow the range order, and reading them in name order gives the sorted rows.
     """
     (
-        df.repartition(key)
+        df.repartitionByRange(key, *order)
         .sortWithinPartitions(key, *order)
         .write.mode(mode)
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(key)
         .parquet(path)
     )

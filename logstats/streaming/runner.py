@@ -14,7 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from logstats.config import run_folder
 
@@ -70,9 +69,14 @@ def read_output(spark: SparkSession, output: str, schema: str) -> DataFrame:
 
 
 def latest_per_key(emitted: DataFrame, keys: list[str]) -> DataFrame:
-    """For update-mode outputs: each key's row from the latest batch that emitted it."""
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return emitted.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
+    """For update-mode outputs: each key's values from the latest batch that emitted it.
+
+    An aggregate (reduced map-side) rather than a window, so a key emitted by many batches
+    never has to be sorted in one task.
+    """
+    values = [c for c in emitted.columns if c not in keys and c != "batch_id"]
+    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+    return emitted.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def summed_per_key(emitted: DataFrame, keys: list[str], value: str = "count") -> DataFrame:

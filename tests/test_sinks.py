@@ -36,7 +36,8 @@ def test_compaction_keeps_other_months(spark, scratch):
                           "mac string, version string, sp string, region string, area string, date string, month string") \
         .write.partitionBy("month").parquet(target)
     rows = usage.launch_log_compaction(spark, data_dir("sf0.001"), target)
-    assert rows.where(F.col("month") == "202301").count() == 1
+    assert rows.where(F.col("month") == "202301").count() == 0
+    assert spark.read.parquet(target).where(F.col("month") == 202301).count() == 1
 
 
 def test_snapshot_refuses_to_overwrite(spark, scratch):
