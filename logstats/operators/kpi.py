@@ -57,7 +57,7 @@ def daily_active_users(events: DataFrame) -> DataFrame:
     return daily_accounts(events).groupBy("day").agg(F.count_if(F.col("active")).alias("active_users"))
 
 
-def approx_daily_active_users(events: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_daily_active_users(events: DataFrame, lg_k: int = 14) -> DataFrame:
     """``day, active_users`` from mergeable HLL sketches; exact while a day's count is small."""
     active = F.when(F.col("event_type").isin(REGISTER, LOGIN), F.col("account"))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(active, lg_k))

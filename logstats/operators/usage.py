@@ -172,6 +172,24 @@ def registry_activity(registry: DataFrame, month_rates: DataFrame, months: DataF
     )
 
 
+def hotel_daily_active_boxes(launch: DataFrame, registry: DataFrame) -> DataFrame:
+    """``date, customerId, active_boxes, registered_boxes, active_share`` per hotel and date.
+
+    A hotel's boxes are its distinct normalised registry addresses; a box listed under two
+    hotels counts for both. Only dates with at least one active box of the hotel appear.
+    Launches are reduced to distinct ``(mac, date)`` before the join, so a box that boots all
+    day costs one row.
+    """
+    boxes = normalize_registry(registry).where(F.col("mac").isNotNull()).select("customerId", "mac").distinct()
+    sizes = boxes.groupBy("customerId").agg(F.count("*").alias("registered_boxes"))
+    on_days = launch.select("mac", "date").distinct()
+    active = on_days.join(boxes, "mac").groupBy("date", "customerId").agg(F.count("*").alias("active_boxes"))
+    return active.join(sizes, "customerId").select(
+        "date", "customerId", "active_boxes", "registered_boxes",
+        (F.col("active_boxes") / F.col("registered_boxes")).alias("active_share"),
+    )
+
+
 def hotel_silent_boxes(activity: DataFrame) -> DataFrame:
     """``month, customerId, boxes, silent, silent_share`` from registry activity rows.
 

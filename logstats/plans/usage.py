@@ -102,11 +102,12 @@ def launch_region_daily_devices(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_monthly_active_devices(spark: SparkSession, root: str, lg_k: int = 12) -> DataFrame:
+def approx_monthly_active_devices(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
     """Approximate distinct boxes per month and region from mergeable HLL sketches.
 
     Small counts are exact (the sketch keeps individual hashes until it fills up); larger ones
-    are within about 1.6% at ``lg_k = 12``. Sketches can be stored and merged across days.
+    are within about 0.8% (one standard error) at ``lg_k = 14``. Sketches can be stored and
+    merged across days.
     """
     rows = U.with_month(inputs.launch(spark, root))
     return rows.groupBy("month", "region").agg(
@@ -205,6 +206,11 @@ def registry_activity(spark: SparkSession, root: str) -> DataFrame:
     return U.registry_activity(inputs.registry(spark, root), rates, U.months_present(launch))
 
 
+def hotel_daily_active_boxes(spark: SparkSession, root: str) -> DataFrame:
+    """Per hotel and date: registered boxes that powered on, out of the hotel's boxes."""
+    return U.hotel_daily_active_boxes(inputs.launch(spark, root), inputs.registry(spark, root))
+
+
 def hotel_silent_boxes(spark: SparkSession, root: str) -> DataFrame:
     """Per hotel and month: registered boxes and how many never powered on, for device checks."""
     launch = inputs.launch(spark, root)
