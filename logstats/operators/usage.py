@@ -76,7 +76,7 @@ def device_month_rates(launch: DataFrame, per_month: bool = True) -> DataFrame:
     ``(mac, month, date)`` followed by one shuffle on ``(mac, month)``.
     """
     rows = with_month(launch.select("mac", "date"))
-    per_box = rows.groupBy("mac", "month").agg(F.count_distinct("date").alias("powerOnDayNum"))
+    per_box = box_month_days(launch)
     if per_month:
         observed = rows.groupBy("month").agg(F.count_distinct("date").alias("observedDays"))
         joined = per_box.join(F.broadcast(observed), "month")
@@ -88,6 +88,12 @@ def device_month_rates(launch: DataFrame, per_month: bool = True) -> DataFrame:
     )
 
 
+def box_month_days(launch: DataFrame) -> DataFrame:
+    """``mac, month, powerOnDayNum``: distinct power-on dates of each box in each month."""
+    rows = with_month(launch.select("mac", "date"))
+    return rows.groupBy("mac", "month").agg(F.count_distinct("date").alias("powerOnDayNum"))
+
+
 def device_period_rates(launch: DataFrame, ordered: bool = True) -> DataFrame:
     """``mac, count, rate`` over the whole input: distinct dates per box and their unrounded
     share of all observed dates, most active first (ties by ``mac``)."""
@@ -249,14 +255,14 @@ def multi_month_rate_bands(month_rates: DataFrame, registry: DataFrame, per_mont
     return out.drop("_base")
 
 
-def hotel_day_sums(registry: DataFrame, month_rates: DataFrame) -> DataFrame:
+def hotel_day_sums(registry: DataFrame, box_days: DataFrame) -> DataFrame:
     """``month, customerId, dayNum`` for hotels with at least one powered-on box in the month.
 
     Every registry row counts (a box listed twice counts twice); rows without a usable address
     never match and are dropped before the join instead of being shuffled.
     """
     reg = normalize_registry(registry).where(F.col("mac").isNotNull()).select("customerId", "mac")
-    days = month_rates.select("mac", "month", "powerOnDayNum")
+    days = box_days.select("mac", "month", "powerOnDayNum")
     return (
         reg.join(days, "mac")
         .groupBy("month", "customerId")
@@ -275,11 +281,14 @@ def hotel_rate(day_num: Column, mac_num: Column, days: int = 30) -> Column:
 
 
 def hotel_month_rates(
-    registry: DataFrame, month_rates: DataFrame, months: DataFrame, days: int = 30
+    registry: DataFrame, box_days: DataFrame, months: DataFrame, days: int = 30
 ) -> DataFrame:
-    """``month, customerId, macNum, dayNum, hotelMonthRate`` for every registry hotel and month."""
+    """``month, customerId, macNum, dayNum, hotelMonthRate`` for every registry hotel and month.
+
+    ``box_days`` holds ``mac, month, powerOnDayNum`` (``box_month_days`` or month rates).
+    """
     sizes = hotel_sizes(registry).withColumn("month", F.explode(month_list(months)))
-    sums = hotel_day_sums(registry, month_rates)
+    sums = hotel_day_sums(registry, box_days)
     joined = sizes.join(sums, ["month", "customerId"], "left")
     day_num = F.coalesce(F.col("dayNum"), F.lit(0)).cast("bigint")
     return joined.select(
@@ -289,14 +298,14 @@ def hotel_month_rates(
 
 
 def hotel_rate_bands(
-    registry: DataFrame, month_rates: DataFrame, months: DataFrame, days: int = 30
+    registry: DataFrame, box_days: DataFrame, months: DataFrame, days: int = 30
 ) -> DataFrame:
     """``month, total, zero, three, six, one``: hotels per band in each month.
 
     Only hotels with activity are rated; every other registry hotel has rate 0 and lands in
     ``zero``, which is ``total`` minus the three positive bands.
     """
-    active = hotel_day_sums(registry, month_rates).join(hotel_sizes(registry), "customerId")
+    active = hotel_day_sums(registry, box_days).join(hotel_sizes(registry), "customerId")
     rate = hotel_rate(F.col("dayNum"), F.col("macNum"), days)
     counts = active.groupBy("month").agg(
         F.count_if((rate > 0) & (rate < 0.3)).alias("three"),

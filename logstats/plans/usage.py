@@ -229,7 +229,7 @@ def _device_bands(spark: SparkSession, root: str) -> DataFrame:
 
 def _hotel_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     launch = inputs.launch(spark, root)
-    return inputs.registry(spark, root), U.device_month_rates(launch, per_month=True), U.months_present(launch)
+    return inputs.registry(spark, root), U.box_month_days(launch), U.months_present(launch)
 
 
 def device_rate_bands(spark: SparkSession, root: str) -> DataFrame:
