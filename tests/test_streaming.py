@@ -129,3 +129,24 @@ def test_watermarked_sliding_counts_and_emit(spark, scratch):
     query.awaitTermination()
     assert {r.word for r in seen} == {"a", "b"}
     assert max(r["count"] for r in seen if r.word == "a") == 2
+
+
+def test_stream_equals_batch_across_restart(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from conftest import data_dir
+    from logstats.plans import text
+    from logstats.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    topic = read_table(spark, data_dir("sf0.01"), "topic_messages")
+    partitions = sorted(r[0] for r in topic.select("msg_partition").distinct().collect())
+    out, ckpt = f"{root}/out", f"{root}/ckpt"
+    half = len(partitions) // 2
+    for i, p in enumerate(partitions):
+        topic.where(F.col("msg_partition") == p).coalesce(1).write.mode("append").parquet(f"{root}/topic_messages.parquet")
+        if i == half:
+            jobs.stream_running_word_count(spark, root, out, ckpt).count()
+    streamed = jobs.stream_running_word_count(spark, root, out, ckpt)
+    batch = text.word_count_batch(spark, data_dir("sf0.01"), f"{root}/batch-words")
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
