@@ -4,6 +4,10 @@ Each job reads its table as a stream (one file per batch by default), runs until
 available is processed and returns its final result, read back from the job's output folder.
 Given the same ``output`` and ``checkpoint`` folders, a later call continues where the last one
 stopped: new input is consumed once and totals carry on.
+
+Every job also accepts ``messages`` (or ``lines`` for the web log): a streaming DataFrame from
+another source, such as ``stream_kafka(...)`` with its per-trigger offset cap, used instead of
+the table.
 """
 
 from __future__ import annotations
@@ -24,19 +28,24 @@ from logstats.streaming.sources import decode_body, from_offsets, stream_table
 WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, word string, count bigint, batch_id bigint"
 
 
-def _topic(spark: SparkSession, root: str, topic: str, max_files: int) -> DataFrame:
-    stream = stream_table(spark, f"{root.rstrip('/')}/topic_messages.parquet", max_files)
+def _topic(spark: SparkSession, root: str, topic: str, max_files: int,
+           messages: DataFrame | None = None) -> DataFrame:
+    stream = messages if messages is not None else stream_table(
+        spark, f"{root.rstrip('/')}/topic_messages.parquet", max_files
+    )
     return stream.where(F.col("topic") == topic)
 
 
 def stream_running_word_count(spark: SparkSession, root: str, output: str | None = None,
-                              checkpoint: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                              checkpoint: str | None = None, max_files_per_trigger: int = 1,
+                              messages: DataFrame | None = None) -> DataFrame:
     """Running total per word over the ``words`` topic, kept in checkpointed state.
 
     Every batch emits the updated totals; the result is each word's latest total.
     """
     out, ckpt = R.stream_folders(spark, "stream_running_word_count", output, checkpoint)
-    counts = W.running_word_count(W.stream_words(_topic(spark, root, "words", max_files_per_trigger), time=None))
+    words = W.stream_words(_topic(spark, root, "words", max_files_per_trigger, messages), time=None)
+    counts = W.running_word_count(words)
     R.run_available(counts, out, ckpt, mode="update")
     emitted = R.read_output(spark, out, "word string, count bigint, batch_id bigint")
     return R.latest_per_key(emitted, ["word"])
@@ -44,21 +53,23 @@ def stream_running_word_count(spark: SparkSession, root: str, output: str | None
 
 def stream_message_word_count(spark: SparkSession, root: str, topic: str = "words", field: str = "value",
                               starting: str | Mapping[int, int] = "earliest", output: str | None = None,
-                              checkpoint: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                              checkpoint: str | None = None, max_files_per_trigger: int = 1,
+                              messages: DataFrame | None = None) -> DataFrame:
     """Word counts over the key or value of a topic's messages from chosen starting offsets.
 
     Intake is limited per trigger (files here; ``maxOffsetsPerTrigger`` with the Kafka source).
     """
     out, ckpt = R.stream_folders(spark, "stream_message_word_count", output, checkpoint)
-    messages = from_offsets(_topic(spark, root, topic, max_files_per_trigger), starting)
-    counts = W.running_word_count(W.stream_words(messages, field=field, time=None))
+    chosen = from_offsets(_topic(spark, root, topic, max_files_per_trigger, messages), starting)
+    counts = W.running_word_count(W.stream_words(chosen, field=field, time=None))
     R.run_available(counts, out, ckpt, mode="update")
     emitted = R.read_output(spark, out, "word string, count bigint, batch_id bigint")
     return R.latest_per_key(emitted, ["word"])
 
 
 def _window_partials(spark: SparkSession, root: str, job: str, size: str, slide: str, start: str,
-                     output: str | None, checkpoint: str | None, max_files: int) -> DataFrame:
+                     output: str | None, checkpoint: str | None, max_files: int,
+                     messages: DataFrame | None = None) -> DataFrame:
     """Per-batch window counts, summed over batches.
 
     Each batch counts its own messages per window and word and appends them; the result adds
@@ -66,7 +77,7 @@ def _window_partials(spark: SparkSession, root: str, job: str, size: str, slide:
     memory does not grow with time.
     """
     out, ckpt = R.stream_folders(spark, job, output, checkpoint)
-    words = W.stream_words(_topic(spark, root, "words", max_files))
+    words = W.stream_words(_topic(spark, root, "words", max_files, messages))
 
     def per_batch(batch: DataFrame) -> DataFrame:
         return W.windowed_word_count(batch, size, slide, start)
@@ -77,34 +88,38 @@ def _window_partials(spark: SparkSession, root: str, job: str, size: str, slide:
 
 
 def stream_batch_word_count(spark: SparkSession, root: str, output: str | None = None,
-                            checkpoint: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                            checkpoint: str | None = None, max_files_per_trigger: int = 1,
+                            messages: DataFrame | None = None) -> DataFrame:
     """Word counts per five-second window of message time; each batch's counts are emitted."""
     return _window_partials(spark, root, "stream_batch_word_count", "5 seconds", "5 seconds", "0 seconds",
-                            output, checkpoint, max_files_per_trigger)
+                            output, checkpoint, max_files_per_trigger, messages)
 
 
 def stream_sliding_word_count(spark: SparkSession, root: str, output: str | None = None,
-                              checkpoint: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                              checkpoint: str | None = None, max_files_per_trigger: int = 1,
+                              messages: DataFrame | None = None) -> DataFrame:
     """Word counts over fifteen-second windows every ten seconds (starting at 10k + 5 s)."""
     return _window_partials(spark, root, "stream_sliding_word_count", "15 seconds", "10 seconds", "5 seconds",
-                            output, checkpoint, max_files_per_trigger)
+                            output, checkpoint, max_files_per_trigger, messages)
 
 
 def stream_window_word_share(spark: SparkSession, root: str, output: str | None = None,
-                             checkpoint: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                             checkpoint: str | None = None, max_files_per_trigger: int = 1,
+                             messages: DataFrame | None = None) -> DataFrame:
     """Each word's share of all words in its sliding window."""
-    counts = stream_sliding_word_count(spark, root, output, checkpoint, max_files_per_trigger)
+    counts = stream_sliding_word_count(spark, root, output, checkpoint, max_files_per_trigger, messages)
     return W.window_word_share(counts)
 
 
 def stream_play_messages(spark: SparkSession, root: str, output: str | None = None,
-                         checkpoint: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                         checkpoint: str | None = None, max_files_per_trigger: int = 1,
+                         messages: DataFrame | None = None) -> DataFrame:
     """Every ``plays`` message exactly once, as consumed batch by batch: partition, offset, key, value."""
     out, ckpt = R.stream_folders(spark, "stream_play_messages", output, checkpoint)
-    messages = _topic(spark, root, "plays", max_files_per_trigger).select(
+    plays = _topic(spark, root, "plays", max_files_per_trigger, messages).select(
         "msg_partition", "offset", "key", "value"
     )
-    R.run_available(messages, out, ckpt, mode="append")
+    R.run_available(plays, out, ckpt, mode="append")
     emitted = spark.read.schema(
         "msg_partition int, offset bigint, key string, value string, batch_id bigint"
     ).parquet(out)
@@ -112,10 +127,11 @@ def stream_play_messages(spark: SparkSession, root: str, output: str | None = No
 
 
 def stream_play_hourly_counts(spark: SparkSession, root: str, output: str | None = None,
-                              checkpoint: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                              checkpoint: str | None = None, max_files_per_trigger: int = 1,
+                              messages: DataFrame | None = None) -> DataFrame:
     """Running plays per title and report hour from the ``plays`` topic (malformed lines skipped)."""
     out, ckpt = R.stream_folders(spark, "stream_play_hourly_counts", output, checkpoint)
-    plays = parse_delimited(_topic(spark, root, "plays", max_files_per_trigger), PLAY, keep=()).rows
+    plays = parse_delimited(_topic(spark, root, "plays", max_files_per_trigger, messages), PLAY, keep=()).rows
     counts = plays.groupBy("mediaId", "mediaName", hour_of("month", "month").alias("hour")).agg(
         F.count("*").alias("count")
     )
@@ -125,10 +141,12 @@ def stream_play_hourly_counts(spark: SparkSession, root: str, output: str | None
 
 
 def stream_url_hits(spark: SparkSession, root: str, output: str | None = None,
-                    checkpoint: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                    checkpoint: str | None = None, max_files_per_trigger: int = 1,
+                    lines: DataFrame | None = None) -> DataFrame:
     """Running hits per URL from access lines as they are delivered; hosts parsed at the end."""
     out, ckpt = R.stream_folders(spark, "stream_url_hits", output, checkpoint)
-    lines = stream_table(spark, f"{root.rstrip('/')}/web_hits.parquet", max_files_per_trigger)
+    if lines is None:
+        lines = stream_table(spark, f"{root.rstrip('/')}/web_hits.parquet", max_files_per_trigger)
     text = decode_body("value", lines.schema["value"].dataType)
     urls = lines.select(field(split_fields(text, "\t"), 2).alias("url")).where(F.col("url").isNotNull())
     counts = urls.groupBy("url").agg(F.count("*").alias("hits"))

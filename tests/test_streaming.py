@@ -150,3 +150,13 @@ def test_stream_equals_batch_across_restart(spark, scratch):
     streamed = jobs.stream_running_word_count(spark, root, out, ckpt)
     batch = text.word_count_batch(spark, data_dir("sf0.01"), f"{root}/batch-words")
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_jobs_take_another_message_stream(spark, scratch):
+    from logstats.streaming.sources import stream_table
+
+    root = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    stage(spark, f"{root}/elsewhere", [msg(0, "x y"), msg(1, "x")])
+    messages = stream_table(spark, f"{root}/elsewhere/topic_messages.parquet")
+    got = {r.word: r["count"] for r in jobs.stream_running_word_count(spark, root, messages=messages).collect()}
+    assert got == {"x": 2, "y": 1}
