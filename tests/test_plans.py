@@ -55,3 +55,14 @@ def test_global_rank_is_exact(spark):
     assert keys == sorted(keys)
     top = playback.rank_media_by_plays(spark, data_dir("sf0.01"), n=5).collect()
     assert sorted((r["rank"], r.mediaId) for r in top) == [(r["rank"], r.mediaId) for r in rows[:5]]
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    import tempfile
+
+    from logstats.__main__ import available_jobs, main
+
+    assert {"hotel_rate_bands", "stream_url_hits", "top_n_plays"} <= set(available_jobs())
+    out = tempfile.mkdtemp(prefix="run-", dir=scratch) + "/top"
+    main(["top_n_plays", data_dir("sf0.01"), "--output", out, "--param", "n=3"])
+    assert spark.read.parquet(out).count() == 3
