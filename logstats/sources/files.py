@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logstats.sources.delimited import LAUNCH, PLAY, PLAY_LEGACY, Layout, Parsed, parse_delimited
 from logstats.sources.launch_json import parse_launch_json
@@ -68,3 +69,16 @@ def read_log_period(spark: SparkSession, root: str, kind: str, period: str) -> P
     """One period's playback (``kind="play"``) or power-on (``kind="launch"``) log."""
     path = log_period_path(root, kind, period)
     return read_play_log(spark, path) if kind == "play" else read_launch_log(spark, path)
+
+
+LAUNCH_PARQUET_SCHEMA = "mac string, version string, sp string, region string, area string, date string, month string"
+
+
+def read_launch_parquet(spark: SparkSession, path: str, months: Sequence[str] | None = None) -> DataFrame:
+    """Power-on rows from the month-partitioned Parquet written by the compaction job.
+
+    With ``months`` only those month folders are listed and read (partition pruning), so a
+    monthly report over years of history touches one month of files.
+    """
+    df = spark.read.schema(LAUNCH_PARQUET_SCHEMA).parquet(path)
+    return df.where(F.col("month").isin(list(months))) if months else df

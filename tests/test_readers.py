@@ -65,3 +65,15 @@ def test_generic_delimited(spark, scratch):
     write(folder, "person.txt", ["1,jimi,22", "2,kafka,23", "x,bad,1"])
     parsed = files.read_delimited(spark, f"{folder}/person.txt", ",", [("id", "bigint"), ("name", "string"), ("age", "int")])
     assert sorted((r.id, r.name, r.age) for r in parsed.rows.collect()) == [(1, "jimi", 22), (2, "kafka", 23)]
+
+
+def test_compacted_launches_read_by_month(spark, scratch):
+    from conftest import data_dir
+    from logstats.plans import usage
+
+    target = tempfile.mkdtemp(prefix="run-", dir=scratch) + "/launch"
+    usage.launch_log_compaction(spark, data_dir("sf0.01"), target)
+    june = files.read_launch_parquet(spark, target, ["202406"])
+    plan = june._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "202406" in plan
+    assert {r.month for r in june.select("month").distinct().collect()} == {"202406"}
