@@ -17,6 +17,15 @@ def url_hits(urls: DataFrame) -> DataFrame:
     return counts.select("url", url_host("url").alias("host"), "hits")
 
 
+def daily_host_hits(dated_urls: DataFrame) -> DataFrame:
+    """``day, host, hits``: lines per day and host (NULL host for URLs without a scheme).
+
+    Lines are counted per ``(day, url)`` first, so each distinct URL's host is parsed once a day.
+    """
+    per_url = dated_urls.groupBy("day", "url").agg(F.count("*").alias("n"))
+    return per_url.groupBy("day", url_host("url").alias("host")).agg(F.sum("n").cast("bigint").alias("hits"))
+
+
 def top_urls_per_host(hits: DataFrame, k: int = 3) -> DataFrame:
     """``host, url, hits, rank`` with ``rank <= k`` by hits descending, ties by URL.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logstats.config import materialize, run_folder
 from logstats.operators import traffic as T
 from logstats.sinks.files import write_per_key
-from logstats.sources.logs import url_log
+from logstats.sources.logs import dated_url_log, url_log
 from logstats.sources.tables import read_table
 
 
@@ -23,6 +23,13 @@ def url_hits(spark: SparkSession, root: str) -> DataFrame:
     return _hits(spark, root)
 
 
+def host_daily_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Hits per day and host, to follow how traffic to each site changes (lines without a date
+    in their time field are left out)."""
+    dated = dated_url_log(read_table(spark, root, "web_hits")).where(F.col("day").isNotNull())
+    return T.daily_host_hits(dated)
+
+
 def host_top_urls(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The ``k`` most visited URLs of each host."""
     return T.top_urls_per_host(_hits(spark, root), k)
