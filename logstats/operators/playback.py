@@ -31,6 +31,19 @@ def media_hourly_profile(play: DataFrame, source: str = "startPlayTime") -> Data
     )
 
 
+def daily_watch_time(play: DataFrame) -> DataFrame:
+    """``day, mediaName, plays, watch_seconds`` per report day and title name.
+
+    The day is the date in the first eight characters of the report time; records whose report
+    time does not start with a real date are left out. Negative lengths are summed as they are.
+    """
+    day = F.when(F.col("month").rlike("^[0-9]{8}"), F.try_to_date(F.substring("month", 1, 8), "yyyyMMdd"))
+    rows = play.select(day.alias("day"), "mediaName", "playTimeLength").where(F.col("day").isNotNull())
+    return rows.groupBy("day", "mediaName").agg(
+        F.count("*").alias("plays"), F.sum("playTimeLength").cast("bigint").alias("watch_seconds")
+    )
+
+
 def play_totals(play: DataFrame) -> DataFrame:
     """``plays, devices``: plays (repeats counted) and distinct boxes that played anything."""
     return play.agg(F.count("*").alias("plays"), F.count_distinct("mac").alias("devices"))

@@ -120,6 +120,11 @@ def media_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
     return P.media_hourly_profile(inputs.play(spark, root))
 
 
+def title_daily_watch_time(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and watch seconds per report day and title name (the daily form of the ranking)."""
+    return P.daily_watch_time(inputs.play(spark, root))
+
+
 def play_totals(spark: SparkSession, root: str) -> DataFrame:
     """Number of plays and of distinct boxes that played anything."""
     return P.play_totals(inputs.play(spark, root))
