@@ -31,8 +31,8 @@ def test_ip_lookup_is_an_equi_join(spark):
 
 
 def test_top_k_limits_groups_before_the_shuffle(spark):
-    text = plan(traffic.host_top_urls(spark, data_dir("sf0.01")))
-    assert "WindowGroupLimit" in text
+    for df in (traffic.host_top_urls(spark, data_dir("sf0.01")), location.top_stations(spark, data_dir("sf0.01"))):
+        assert "WindowGroupLimit" in plan(df)
 
 
 def test_hotel_grid_uses_no_cross_join(spark):
