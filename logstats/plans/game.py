@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logstats.config import run_folder
@@ -34,16 +34,14 @@ def game_events_in_window(spark: SparkSession, root: str, types: Sequence[str] =
                           start: str | None = None, end: str | None = None) -> DataFrame:
     """Events of the given types with ``start <= event_time < end``.
 
-    Without bounds the window is the first seven days of the log.
+    A missing bound leaves that side open, so without bounds every event of the types is kept.
     """
-    events = _events(spark, root)
-    first: Column = events.select(F.to_date(F.min("event_time"))).scalar().cast("timestamp_ntz")
-    lo = F.lit(start).cast("timestamp_ntz") if start is not None else first
-    hi = F.lit(end).cast("timestamp_ntz") if end is not None else F.timestamp_add("DAY", F.lit(7), first)
-    chosen = K.filter_event_types(events, *types)
-    return chosen.where((F.col("event_time") >= lo) & (F.col("event_time") < hi)).select(
-        "event_type", "event_time", "account"
-    )
+    chosen = K.filter_event_types(_events(spark, root), *types)
+    if start is not None:
+        chosen = chosen.where(F.col("event_time") >= F.lit(start).cast("timestamp_ntz"))
+    if end is not None:
+        chosen = chosen.where(F.col("event_time") < F.lit(end).cast("timestamp_ntz"))
+    return chosen.select("event_type", "event_time", "account")
 
 
 def daily_new_users(spark: SparkSession, root: str) -> DataFrame:

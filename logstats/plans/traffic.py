@@ -36,7 +36,7 @@ def host_top_urls(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 
 
 def busiest_hosts(hits: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` hosts with the most hits (a top-n report used as a default host list)."""
+    """The ``n`` hosts with the most hits (a top-n report, e.g. to choose hosts to follow)."""
     return (
         hits.where(F.col("host").isNotNull()).groupBy("host").agg(F.sum("hits").alias("total"))
         .orderBy(F.desc("total"), F.asc("host")).limit(n)
@@ -45,9 +45,14 @@ def busiest_hosts(hits: DataFrame, n: int = 5) -> DataFrame:
 
 def selected_hosts_top_urls(spark: SparkSession, root: str, hosts: Sequence[str] | None = None,
                             k: int = 3) -> DataFrame:
-    """Top URLs of each listed host (default: the five busiest hosts)."""
+    """Top URLs of each listed host; without a list, of every host seen in the log.
+
+    A list is matched exactly and case-sensitively, so a URL without a host never qualifies.
+    """
     hits = _hits(spark, root)
-    return T.top_urls_for_hosts(hits, hosts if hosts is not None else busiest_hosts(hits), k)
+    if hosts is None:
+        return T.top_urls_per_host(hits.where(F.col("host").isNotNull()), k)
+    return T.top_urls_for_hosts(hits, hosts, k)
 
 
 def host_partitioned_top_urls(spark: SparkSession, root: str, k: int = 2, target: str | None = None) -> DataFrame:

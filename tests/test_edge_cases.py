@@ -298,3 +298,15 @@ def test_shift_days_and_loose_ip(spark):
     rows = df.select(shift_days("t", 2).alias("s"), ipv4_number_loose("ip").alias("n")).collect()
     assert rows[0].s == dt.datetime(2024, 3, 1, 23, 10) and rows[1].s is None
     assert rows[0].n == 16909060 and rows[1].n == 16909056 | 300
+
+
+def test_selected_hosts_match_the_full_ranking(spark):
+    from conftest import data_dir
+    from logstats.plans import traffic
+
+    root = data_dir("sf0.01")
+    hosts = [r.host for r in traffic.busiest_hosts(traffic.url_hits(spark, root), 3).collect()] + ["no-such-host.test"]
+    chosen = traffic.selected_hosts_top_urls(spark, root, hosts=hosts)
+    full = traffic.host_top_urls(spark, root).where(F.col("host").isin(hosts))
+    assert sorted(map(tuple, chosen.collect())) == sorted(map(tuple, full.collect()))
+    assert chosen.select("host").distinct().count() == 3
