@@ -1,7 +1,7 @@
 """Column expressions used by the readers and operators. All are built-in Spark expressions."""
 
 from logstats.functions.fields import field, is_eight_digits, is_int32, is_int64, split_fields
-from logstats.functions.hashing import murmur3_32
+from logstats.functions.hashing import murmur3_32, with_murmur3
 from logstats.functions.net import ipv4_number, ipv4_number_loose, url_host
 from logstats.functions.text import tokens
 from logstats.functions.time import (
@@ -28,4 +28,5 @@ __all__ = [
     "split_fields",
     "tokens",
     "url_host",
+    "with_murmur3",
 ]

@@ -1,104 +1,118 @@
-"""32-bit Murmur3 (x86 variant) of a string's UTF-8 bytes, as a native Spark expression.
+"""32-bit Murmur3 (x86 variant) of a string's UTF-8 bytes, from native Spark expressions.
 
 Spark's own ``hash`` is Murmur3 x86_32 with seed 42, but it mixes the last one to three bytes
-of a string one byte at a time, so it agrees with the standard algorithm only when the byte
-length is a multiple of four. This column uses ``hash`` on that fast path and spells out the
-standard tail handling with higher-order functions for the other lengths. Arithmetic runs on
-unsigned 32-bit values held in BIGINT, so nothing overflows under ANSI mode.
+of its input one byte at a time, so it agrees with the standard algorithm only when the byte
+length is a multiple of four. For other lengths we hash the four-byte-aligned prefix with
+``hash``, undo its final avalanche step (a bijection) to recover the running state, and finish
+with the standard tail and avalanche. The arithmetic runs on unsigned 32-bit values held in
+BIGINT, so nothing overflows.
+
+Each step uses its inputs several times, so the steps are evaluated one after another rather
+than nested into one expression: ``with_murmur3`` adds them as successive projections (kept in
+generated code), ``murmur3_32`` binds them inside a single column expression.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logstats.functions.fields import ColumnOrName, _col
 
-# Murmur3 x86_32 constants.
+# Murmur3 x86_32 constants, and the inverses of the two avalanche multipliers modulo 2^32.
 _C1 = 0xCC9E2D51
 _C2 = 0x1B873593
-_N = 0xE6546B64
 _F1 = 0x85EBCA6B
 _F2 = 0xC2B2AE35
+_F1_INV = pow(_F1, -1, 2**32)
+_F2_INV = pow(_F2, -1, 2**32)
 _MASK = 0xFFFFFFFF
 
 
-def _lit(v: int) -> Column:
+def _u(v: int) -> Column:
     return F.lit(v).cast("bigint")
 
 
-def _let(expr: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``expr`` once and pass it to ``body``."""
-    return F.element_at(F.transform(F.array(expr), body), 1)
-
-
 def _mul32(a: Column, c: int) -> Column:
-    """(a * c) mod 2^32 for 0 <= a < 2^32."""
+    """(a * c) mod 2^32 for 0 <= a < 2^32, split so that no product exceeds 2^48."""
     lo, hi = c & 0xFFFF, c >> 16
-    return (a * lo + (a * hi).bitwiseAND(_lit(0xFFFF)) * 65536).bitwiseAND(_lit(_MASK))
+    return (a * lo + (a * hi).bitwiseAND(_u(0xFFFF)) * 65536).bitwiseAND(_u(_MASK))
 
 
 def _rotl(x: Column, r: int) -> Column:
-    return F.shiftleft(x, r).bitwiseOR(F.shiftright(x, 32 - r)).bitwiseAND(_lit(_MASK))
-
-
-def _mix_k(k: Column) -> Column:
-    return _let(_mul32(k, _C1), lambda a: _let(_rotl(a, 15), lambda b: _mul32(b, _C2)))
-
-
-def _mix_h(h: Column, k: Column) -> Column:
-    return _let(
-        h.bitwiseXOR(k),
-        lambda x: _let(_rotl(x, 13), lambda y: (_mul32(y, 5) + _N).bitwiseAND(_lit(_MASK))),
-    )
-
-
-def _le_value(hexstr: Column, byte_start: Column, nbytes: int) -> Column:
-    """Little-endian unsigned value of ``nbytes`` bytes of a hex string from a 0-based byte index."""
-    pairs = [F.substring(hexstr, byte_start * 2 + (2 * i + 1), 2) for i in range(nbytes)]
-    return F.conv(F.concat(*reversed(pairs)), 16, 10).cast("bigint")
-
-
-def _fmix(h: Column) -> Column:
-    def step(x: Column, shift: int, mult: int | None) -> Column:
-        y = x.bitwiseXOR(F.shiftright(x, shift))
-        return _mul32(y, mult) if mult is not None else y
-
-    return _let(
-        step(h, 16, _F1),
-        lambda a: _let(step(a, 13, _F2), lambda b: step(b, 16, None)),
-    )
-
-
-def _standard(hexstr: Column, n: Column, seed: int) -> Column:
-    nblocks = F.floor(n / 4).cast("int")
-    blocks = F.when(
-        nblocks > 0,
-        F.transform(F.sequence(F.lit(0), nblocks - 1), lambda j: _mix_k(_le_value(hexstr, j * 4, 4))),
-    ).otherwise(F.array().cast("array<bigint>"))
-    body = F.aggregate(blocks, _lit(seed), _mix_h)
-    tail_len = n % 4
-    tail_start = nblocks * 4
-    tail = (
-        F.when(tail_len == 1, _le_value(hexstr, tail_start, 1))
-        .when(tail_len == 2, _le_value(hexstr, tail_start, 2))
-        .when(tail_len == 3, _le_value(hexstr, tail_start, 3))
-    )
-    with_tail = F.when(tail_len == 0, body).otherwise(body.bitwiseXOR(_mix_k(tail)))
-    unsigned = _fmix(with_tail.bitwiseXOR(n.cast("bigint")))
-    return _let(
-        unsigned,
-        lambda u: F.when(u >= 2147483648, u - 4294967296).otherwise(u).cast("int"),
-    )
-
-
-def murmur3_32(c: ColumnOrName, seed: int = 42) -> Column:
-    """Signed 32-bit Murmur3 x86 hash of the UTF-8 bytes of ``c``; NULL stays NULL."""
-    col = _col(c)
-    encoded = F.encode(col, "UTF-8")
-    standard = _standard(F.hex(encoded), F.octet_length(encoded), seed)
-    if seed == 42:
-        standard = F.when(F.octet_length(encoded) % 4 == 0, F.hash(col)).otherwise(standard)
-    return F.when(col.isNotNull(), standard)
+    return F.shiftleft(x, r).bitwiseOR(F.shiftright(x, 32 - r)).bitwiseAND(_u(_MASK))
+
+
+def _xorshift(x: Column, s: int) -> Column:
+    return x.bitwiseXOR(F.shiftright(x, s))
+
+
+def _tail_value(data: Column, start: Column, length: Column) -> Column:
+    """Little-endian value of ``length`` (0..3) bytes of ``data`` from 1-based ``start``."""
+    hexed = F.hex(F.substring(data, start, length))
+    pairs = [F.substring(hexed, 2 * i + 1, 2) for i in range(3)]
+    return F.coalesce(F.conv(F.concat(*reversed(pairs)), 16, 10).cast("bigint"), _u(0))
+
+
+Step = tuple[str, Callable[[dict[str, Column]], Column]]
+
+# The computation, one named value per step, each a function of the values before it.
+STEPS: list[Step] = [
+    ("data", lambda v: F.encode(v["input"], "UTF-8")),
+    ("n", lambda v: F.octet_length(v["data"]).cast("bigint")),
+    ("aligned", lambda v: v["n"] - v["n"] % 4),
+    # Spark's hash of the aligned prefix, as an unsigned value.
+    ("h", lambda v: F.hash(F.substring(v["data"], 1, v["aligned"])).cast("bigint").bitwiseAND(_u(_MASK))),
+    ("tail", lambda v: _tail_value(v["data"], v["aligned"] + 1, v["n"] % 4)),
+    # Undo the avalanche: x ^= x>>16; x *= F2^-1; x ^= x>>13 ^ x>>26; x *= F1^-1; x ^= x>>16.
+    ("u1", lambda v: _mul32(_xorshift(v["h"], 16), _F2_INV)),
+    ("u2", lambda v: v["u1"].bitwiseXOR(F.shiftright(v["u1"], 13)).bitwiseXOR(F.shiftright(v["u1"], 26))),
+    ("u3", lambda v: _mul32(v["u2"], _F1_INV)),
+    ("state", lambda v: _xorshift(v["u3"], 16).bitwiseXOR(v["aligned"])),
+    # Standard tail: mix the remaining bytes as one word.
+    ("k1", lambda v: _mul32(v["tail"], _C1)),
+    ("k2", lambda v: _mul32(_rotl(v["k1"], 15), _C2)),
+    ("f0", lambda v: v["state"].bitwiseXOR(v["k2"]).bitwiseXOR(v["n"])),
+    # Avalanche.
+    ("f1", lambda v: _mul32(_xorshift(v["f0"], 16), _F1)),
+    ("f2", lambda v: _mul32(_xorshift(v["f1"], 13), _F2)),
+    ("f3", lambda v: _xorshift(v["f2"], 16)),
+    ("out", lambda v: F.when(v["input"].isNull(), F.lit(None).cast("int"))
+        .when(v["n"] % 4 == 0, F.hash(v["input"]))
+        .otherwise(F.when(v["f3"] >= 2**31, v["f3"] - 2**32).otherwise(v["f3"]).cast("int"))),
+]
+
+
+def with_murmur3(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Adds ``name``: the signed 32-bit Murmur3 (seed 42) of the UTF-8 bytes of ``column``.
+
+    The steps become successive projections that Spark keeps apart (each step's value is used
+    more than once) and compiles together into one stage.
+    """
+    values: dict[str, Column] = {"input": F.col(column)}
+    temps = []
+    for step, fn in STEPS:
+        temp = f"_murmur3_{step}"
+        df = df.withColumn(temp, fn(values))
+        values[step] = F.col(temp)
+        temps.append(temp)
+    return df.withColumn(name, F.col(temps[-1])).drop(*temps)
+
+
+def murmur3_32(c: ColumnOrName) -> Column:
+    """Signed 32-bit Murmur3 (seed 42) of the UTF-8 bytes of ``c`` as one column; NULL stays NULL.
+
+    Each step is bound once inside the expression; prefer ``with_murmur3`` on large inputs,
+    which keeps the work in generated code.
+    """
+
+    def bind(values: dict[str, Column], index: int) -> Column:
+        step, fn = STEPS[index]
+        value = fn(values)
+        if index == len(STEPS) - 1:
+            return value
+        return F.element_at(F.transform(F.array(value), lambda x: bind({**values, step: x}, index + 1)), 1)
+
+    return bind({"input": _col(c)}, 0)

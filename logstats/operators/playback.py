@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logstats.functions.hashing import murmur3_32
+from logstats.functions.hashing import with_murmur3
 from logstats.functions.time import hour_of
 from logstats.operators.ranking import top_ranked
 from logstats.operators.relational import filter_equals
@@ -77,9 +77,9 @@ def top_n_plays(play: DataFrame, n: int = 2, min_seconds: int = 20) -> DataFrame
     return rows.orderBy(*order).limit(n)
 
 
-def with_device_hash(play: DataFrame, seed: int = 42) -> DataFrame:
-    """``mac, mediaId, mac_hash``: a 32-bit Murmur3 of the box address, for bucketing boxes."""
-    return play.select("mac", "mediaId", murmur3_32("mac", seed).alias("mac_hash"))
+def with_device_hash(play: DataFrame) -> DataFrame:
+    """``mac, mediaId, mac_hash``: a 32-bit Murmur3 (seed 42) of the box address, for bucketing boxes."""
+    return with_murmur3(play.select("mac", "mediaId"), "mac", "mac_hash")
 
 
 def most_played_title(play: DataFrame) -> Column:

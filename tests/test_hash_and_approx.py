@@ -68,3 +68,13 @@ def test_approx_daily_accounts(spark):
         exact = {r.day: r.active_users for r in game.daily_active_users(spark, root).collect()}
         assert approx.keys() == exact.keys()
         assert all(_within(approx[k], exact[k]) for k in exact)
+
+
+def test_staged_and_single_column_forms_agree(spark):
+    from logstats.functions.hashing import with_murmur3
+
+    values = ["", "a", "ab", "abc", "abcd", "abcde", "归途x", None]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    staged = with_murmur3(df, "s", "h").withColumn("single", murmur3_32("s")).collect()
+    assert all(r.h == r.single for r in staged)
+    assert [r.h for r in staged] == [plain_murmur3(v.encode("utf-8")) if v is not None else None for v in values]
