@@ -1,6 +1,6 @@
 """Streaming jobs over the message topic and the web log, each run to completion.
 
-Each job reads its table as a stream (one file per batch by default), runs until everything
+Each job reads its table as a stream (at most 16 files per batch by default), runs until everything
 available is processed and returns its final result, read back from the job's output folder.
 Given the same ``output`` and ``checkpoint`` folders, a later call continues where the last one
 stopped: new input is consumed once and totals carry on.
@@ -37,7 +37,7 @@ def _topic(spark: SparkSession, root: str, topic: str, max_files: int,
 
 
 def stream_running_word_count(spark: SparkSession, root: str, output: str | None = None,
-                              checkpoint: str | None = None, max_files_per_trigger: int = 1,
+                              checkpoint: str | None = None, max_files_per_trigger: int = 16,
                               messages: DataFrame | None = None) -> DataFrame:
     """Running total per word over the ``words`` topic, kept in checkpointed state.
 
@@ -53,7 +53,7 @@ def stream_running_word_count(spark: SparkSession, root: str, output: str | None
 
 def stream_message_word_count(spark: SparkSession, root: str, topic: str = "words", field: str = "value",
                               starting: str | Mapping[int, int] = "earliest", output: str | None = None,
-                              checkpoint: str | None = None, max_files_per_trigger: int = 1,
+                              checkpoint: str | None = None, max_files_per_trigger: int = 16,
                               messages: DataFrame | None = None) -> DataFrame:
     """Word counts over the key or value of a topic's messages from chosen starting offsets.
 
@@ -88,7 +88,7 @@ def _window_partials(spark: SparkSession, root: str, job: str, size: str, slide:
 
 
 def stream_batch_word_count(spark: SparkSession, root: str, output: str | None = None,
-                            checkpoint: str | None = None, max_files_per_trigger: int = 1,
+                            checkpoint: str | None = None, max_files_per_trigger: int = 16,
                             messages: DataFrame | None = None) -> DataFrame:
     """Word counts per five-second window of message time; each batch's counts are emitted."""
     return _window_partials(spark, root, "stream_batch_word_count", "5 seconds", "5 seconds", "0 seconds",
@@ -96,7 +96,7 @@ def stream_batch_word_count(spark: SparkSession, root: str, output: str | None =
 
 
 def stream_sliding_word_count(spark: SparkSession, root: str, output: str | None = None,
-                              checkpoint: str | None = None, max_files_per_trigger: int = 1,
+                              checkpoint: str | None = None, max_files_per_trigger: int = 16,
                               messages: DataFrame | None = None) -> DataFrame:
     """Word counts over fifteen-second windows every ten seconds (starting at 10k + 5 s)."""
     return _window_partials(spark, root, "stream_sliding_word_count", "15 seconds", "10 seconds", "5 seconds",
@@ -104,7 +104,7 @@ def stream_sliding_word_count(spark: SparkSession, root: str, output: str | None
 
 
 def stream_window_word_share(spark: SparkSession, root: str, output: str | None = None,
-                             checkpoint: str | None = None, max_files_per_trigger: int = 1,
+                             checkpoint: str | None = None, max_files_per_trigger: int = 16,
                              messages: DataFrame | None = None) -> DataFrame:
     """Each word's share of all words in its sliding window."""
     counts = stream_sliding_word_count(spark, root, output, checkpoint, max_files_per_trigger, messages)
@@ -112,7 +112,7 @@ def stream_window_word_share(spark: SparkSession, root: str, output: str | None
 
 
 def stream_play_messages(spark: SparkSession, root: str, output: str | None = None,
-                         checkpoint: str | None = None, max_files_per_trigger: int = 1,
+                         checkpoint: str | None = None, max_files_per_trigger: int = 16,
                          messages: DataFrame | None = None) -> DataFrame:
     """Every ``plays`` message exactly once, as consumed batch by batch: partition, offset, key, value."""
     out, ckpt = R.stream_folders(spark, "stream_play_messages", output, checkpoint)
@@ -127,7 +127,7 @@ def stream_play_messages(spark: SparkSession, root: str, output: str | None = No
 
 
 def stream_play_hourly_counts(spark: SparkSession, root: str, output: str | None = None,
-                              checkpoint: str | None = None, max_files_per_trigger: int = 1,
+                              checkpoint: str | None = None, max_files_per_trigger: int = 16,
                               messages: DataFrame | None = None) -> DataFrame:
     """Running plays per title and report hour from the ``plays`` topic (malformed lines skipped)."""
     out, ckpt = R.stream_folders(spark, "stream_play_hourly_counts", output, checkpoint)
@@ -141,7 +141,7 @@ def stream_play_hourly_counts(spark: SparkSession, root: str, output: str | None
 
 
 def stream_url_hits(spark: SparkSession, root: str, output: str | None = None,
-                    checkpoint: str | None = None, max_files_per_trigger: int = 1,
+                    checkpoint: str | None = None, max_files_per_trigger: int = 16,
                     lines: DataFrame | None = None) -> DataFrame:
     """Running hits per URL from access lines as they are delivered; hosts parsed at the end."""
     out, ckpt = R.stream_folders(spark, "stream_url_hits", output, checkpoint)

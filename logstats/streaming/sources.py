@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 
-def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int = 16) -> DataFrame:
     """A folder (or file) of Parquet files read as a stream, ``max_files_per_trigger`` per batch.
 
     New files that appear later are picked up by later batches; the checkpoint remembers which

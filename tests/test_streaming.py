@@ -36,7 +36,7 @@ def test_batches_counted_once_over_several_files(spark, scratch):
     root = tempfile.mkdtemp(prefix="run-", dir=scratch)
     for i in range(3):
         stage(spark, root, [msg(10 * i + j, f"p{i} line{j}", topic="plays") for j in range(4)])
-    got = jobs.stream_play_messages(spark, root, f"{root}/out", f"{root}/ckpt")
+    got = jobs.stream_play_messages(spark, root, f"{root}/out", f"{root}/ckpt", max_files_per_trigger=1)
     assert got.count() == 12
     assert spark.read.parquet(f"{root}/out").select("batch_id").distinct().count() == 3
 
