@@ -64,6 +64,25 @@ def daily_launch_counts(launch: DataFrame) -> DataFrame:
     return launch.groupBy("date").agg(F.count("*").alias("launches"))
 
 
+def day_masks(launch: DataFrame) -> DataFrame:
+    """``mac, month, lo, hi``: the set of days each box was on in each month, as a bitmap.
+
+    Dates are ``yyyyMMdd`` (eight digits, as the launch layout guarantees), so within a month a
+    date is fixed by its last two digits, 00 to 99: bit ``d`` of ``lo`` (d < 64) or bit
+    ``d - 64`` of ``hi``. Bitmaps combine with ``bit_or`` map-side, so the log is reduced to one
+    row per box and month before the only shuffle, and distinct dates are bit counts.
+    """
+    rows = with_month(launch.select("mac", "date")).withColumn("_d", F.substring("date", 7, 2).cast("int"))
+    return rows.groupBy("mac", "month").agg(
+        F.bit_or(F.expr("if(_d < 64, shiftleft(1L, _d), 0L)")).alias("lo"),
+        F.bit_or(F.expr("if(_d >= 64, shiftleft(1L, _d - 64), 0L)")).alias("hi"),
+    )
+
+
+def _days(lo: Column, hi: Column) -> Column:
+    return (F.bit_count(lo) + F.bit_count(hi)).cast("bigint")
+
+
 def device_month_rates(launch: DataFrame, per_month: bool = True) -> DataFrame:
     """``mac, month, powerOnDayNum, observedDays, powerOnRate`` for each box and month.
 
@@ -72,16 +91,16 @@ def device_month_rates(launch: DataFrame, per_month: bool = True) -> DataFrame:
     so a box that is on every day of two months gets two rates that sum to about 1.
     The rate is rounded half-up to three decimals.
 
-    A single distinct count per group is planned as a map-side reduction to distinct
-    ``(mac, month, date)`` followed by one shuffle on ``(mac, month)``.
+    Observed days are the union of the boxes' day bitmaps of a month, computed from the same
+    per-box aggregate, so the raw log is scanned, parsed and shuffled once.
     """
-    rows = with_month(launch.select("mac", "date"))
-    per_box = box_month_days(launch)
+    masks = day_masks(launch)
+    per_box = masks.select("mac", "month", _days(F.col("lo"), F.col("hi")).alias("powerOnDayNum"))
+    observed = masks.groupBy("month").agg(_days(F.bit_or("lo"), F.bit_or("hi")).alias("observedDays"))
     if per_month:
-        observed = rows.groupBy("month").agg(F.count_distinct("date").alias("observedDays"))
         joined = per_box.join(F.broadcast(observed), "month")
     else:
-        joined = per_box.withColumn("observedDays", rows.select(F.count_distinct("date")).scalar())
+        joined = per_box.withColumn("observedDays", observed.select(F.sum("observedDays")).scalar())
     return joined.select(
         "mac", "month", "powerOnDayNum", "observedDays",
         F.round(F.col("powerOnDayNum") / F.col("observedDays"), 3).alias("powerOnRate"),
@@ -90,8 +109,12 @@ def device_month_rates(launch: DataFrame, per_month: bool = True) -> DataFrame:
 
 def box_month_days(launch: DataFrame) -> DataFrame:
     """``mac, month, powerOnDayNum``: distinct power-on dates of each box in each month."""
-    rows = with_month(launch.select("mac", "date"))
-    return rows.groupBy("mac", "month").agg(F.count_distinct("date").alias("powerOnDayNum"))
+    return day_masks(launch).select("mac", "month", _days(F.col("lo"), F.col("hi")).alias("powerOnDayNum"))
+
+
+def months_of(figures: DataFrame) -> DataFrame:
+    """``month``: the distinct months of a frame of box-month figures (no rescan of the log)."""
+    return figures.select("month").distinct()
 
 
 def device_period_rates(launch: DataFrame, ordered: bool = True) -> DataFrame:

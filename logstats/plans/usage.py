@@ -201,9 +201,8 @@ def registry_rate_listing(spark: SparkSession, root: str) -> DataFrame:
 
 def registry_activity(spark: SparkSession, root: str) -> DataFrame:
     """Every registry row in every month with its box's days and rate, 0 for silent boxes."""
-    launch = inputs.launch(spark, root)
-    rates = U.device_month_rates(launch, per_month=True)
-    return U.registry_activity(inputs.registry(spark, root), rates, U.months_present(launch))
+    rates = U.device_month_rates(inputs.launch(spark, root), per_month=True)
+    return U.registry_activity(inputs.registry(spark, root), rates, U.months_of(rates))
 
 
 def hotel_daily_active_boxes(spark: SparkSession, root: str) -> DataFrame:
@@ -213,9 +212,8 @@ def hotel_daily_active_boxes(spark: SparkSession, root: str) -> DataFrame:
 
 def hotel_silent_boxes(spark: SparkSession, root: str) -> DataFrame:
     """Per hotel and month: registered boxes and how many never powered on, for device checks."""
-    launch = inputs.launch(spark, root)
-    rates = U.device_month_rates(launch, per_month=True)
-    return U.hotel_silent_boxes(U.registry_activity(inputs.registry(spark, root), rates, U.months_present(launch)))
+    rates = U.device_month_rates(inputs.launch(spark, root), per_month=True)
+    return U.hotel_silent_boxes(U.registry_activity(inputs.registry(spark, root), rates, U.months_of(rates)))
 
 
 # --------------------------------------------------------------------------------------------
@@ -228,8 +226,8 @@ def _device_bands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _hotel_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    launch = inputs.launch(spark, root)
-    return inputs.registry(spark, root), U.box_month_days(launch), U.months_present(launch)
+    box_days = U.box_month_days(inputs.launch(spark, root))
+    return inputs.registry(spark, root), box_days, U.months_of(box_days)
 
 
 def device_rate_bands(spark: SparkSession, root: str) -> DataFrame:

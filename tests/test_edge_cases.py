@@ -310,3 +310,9 @@ def test_selected_hosts_match_the_full_ranking(spark):
     full = traffic.host_top_urls(spark, root).where(F.col("host").isin(hosts))
     assert sorted(map(tuple, chosen.collect())) == sorted(map(tuple, full.collect()))
     assert chosen.select("host").distinct().count() == 3
+
+
+def test_day_bitmaps_cover_every_two_digit_day(spark):
+    df = launches(spark, [("A", "20240500"), ("A", "20240599"), ("B", "20240599"), ("B", "20240563"), ("B", "20240564")])
+    got = {r.mac: (r.powerOnDayNum, r.observedDays) for r in U.device_month_rates(df).collect()}
+    assert got == {"A": (2, 4), "B": (3, 4)}

@@ -66,3 +66,11 @@ def test_command_line_runs_a_job(spark, scratch):
     out = tempfile.mkdtemp(prefix="run-", dir=scratch) + "/top"
     main(["top_n_plays", data_dir("sf0.01"), "--output", out, "--param", "n=3"])
     assert spark.read.parquet(out).count() == 3
+
+
+def test_box_rates_scan_the_log_once(spark):
+    df = usage.device_month_rates(spark, data_dir("sf0.01"))
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    final = text.split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
