@@ -5,11 +5,11 @@ A box's rate in a month is the share of the month's *observed* days (dates that
 log at all) on which it powered on. Bands split rates into ``zero``, ``three`` (0, 0.3),
 ``six`` [0.3, 0.6) and ``one`` (>= 0.6).
 
-Scale notes. Every per-box figure starts from distinct ``(mac, date)`` pairs, which Spark
-collapses map-side before the shuffle, so a box that boots thousands of times a day costs no
-more than one that boots once. Tables with one row per month are broadcast: months are six
-digits, so such a table has at most 10^6 rows and in practice a few dozen. The registry is
-never broadcast; it is joined by hash partitioning on ``mac``.
+Scale notes. Monthly box figures start from one day bitmap per box and month, reduced
+map-side before the only shuffle, so a box that boots thousands of times a day costs no more
+than one that boots once and the log is read once. Tables with one row per month are
+broadcast: months are six digits, so such a table has at most 10^6 rows and in practice a few
+dozen. The registry is never broadcast; it is joined by hash partitioning on ``mac``.
 """
 
 from __future__ import annotations
