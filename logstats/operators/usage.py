@@ -112,6 +112,19 @@ def box_month_days(launch: DataFrame) -> DataFrame:
     return day_masks(launch).select("mac", "month", _days(F.col("lo"), F.col("hi")).alias("powerOnDayNum"))
 
 
+def launch_period_rates(launch: DataFrame, ordered: bool = True) -> DataFrame:
+    """``device_period_rates`` for launches with ``yyyyMMdd`` dates, from the day bitmaps.
+
+    A box's days over the period are the sum of its monthly bit counts, and the observed days
+    the sum of the months' unions, so the log is scanned and shuffled once.
+    """
+    masks = day_masks(launch)
+    per_box = masks.groupBy("mac").agg(F.sum(_days(F.col("lo"), F.col("hi"))).cast("bigint").alias("count"))
+    observed = masks.groupBy("month").agg(_days(F.bit_or("lo"), F.bit_or("hi")).alias("d"))
+    rates = per_box.withColumn("rate", F.col("count") / observed.select(F.sum("d")).scalar())
+    return rates.orderBy(F.desc("count"), F.asc("mac")) if ordered else rates
+
+
 def months_of(figures: DataFrame) -> DataFrame:
     """``month``: the distinct months of a frame of box-month figures (no rescan of the log)."""
     return figures.select("month").distinct()

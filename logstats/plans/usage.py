@@ -82,7 +82,7 @@ def device_month_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def device_period_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per box over the whole input: distinct days and the unrounded share of observed days."""
-    return U.device_period_rates(inputs.launch(spark, root))
+    return U.launch_period_rates(inputs.launch(spark, root))
 
 
 def daily_launch_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -195,7 +195,7 @@ def registry_range_read(spark: SparkSession, root: str, lo: int = 0, hi: int = 2
 
 def registry_rate_listing(spark: SparkSession, root: str) -> DataFrame:
     """Registry rows left-joined to each box's figures over the whole period."""
-    period = U.device_period_rates(inputs.launch(spark, root), ordered=False)
+    period = U.launch_period_rates(inputs.launch(spark, root), ordered=False)
     return U.registry_rates(inputs.registry(spark, root), period)
 
 
