@@ -316,3 +316,14 @@ def test_day_bitmaps_cover_every_two_digit_day(spark):
     df = launches(spark, [("A", "20240500"), ("A", "20240599"), ("B", "20240599"), ("B", "20240563"), ("B", "20240564")])
     got = {r.mac: (r.powerOnDayNum, r.observedDays) for r in U.device_month_rates(df).collect()}
     assert got == {"A": (2, 4), "B": (3, 4)}
+
+
+def test_game_event_time_column(spark):
+    from logstats.functions.time import game_event_time
+
+    df = spark.createDataFrame(
+        [("2024年5月1日,星期三,02:21:58",), ("2024年12月31日,x,23:59:59",), ("2024年2月30日,星期五,01:00:00",), ("2024-05-01",)],
+        "t string",
+    )
+    got = [r.ts for r in df.select(game_event_time("t").alias("ts")).collect()]
+    assert got == [dt.datetime(2024, 5, 1, 2, 21, 58), dt.datetime(2024, 12, 31, 23, 59, 59), None, None]
