@@ -142,19 +142,27 @@ def multi_month_device_rates(spark: SparkSession, root: str, target: str | None
     return spark.read.parquet(target)
 
 
+def _json_period_rates(rows: DataFrame) -> DataFrame:
+    """Box day counts and rates from dated JSON rows, parsing the JSON log once.
+
+    Parsing JSON is the costly step, so the distinct ``(mac, date)`` pairs (far fewer than the
+    lines) are stored once and both the per-box counts and the observed days read them.
+    """
+    pairs = materialize(rows.select("mac", "date").distinct(), "launch_json_days")
+    return U.device_period_rates(pairs, ordered=False)
+
+
 def launch_json_device_rates(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
     """Box day counts and rates from JSON lines all dated by one run date (so each rate is 1)."""
     import datetime as dt
 
     day = run_date or dt.date.today().strftime("%Y%m%d")
-    rows = parse_launch_json(read_table(spark, root, "launch_json"), day).rows
-    return U.device_period_rates(rows, ordered=False)
+    return _json_period_rates(parse_launch_json(read_table(spark, root, "launch_json"), day).rows)
 
 
 def launch_json_by_file_rates(spark: SparkSession, root: str) -> DataFrame:
     """Box day counts and unrounded rates from JSON lines dated by their file names."""
-    rows = parse_launch_json(read_table(spark, root, "launch_json")).rows
-    return U.device_period_rates(rows, ordered=False)
+    return _json_period_rates(parse_launch_json(read_table(spark, root, "launch_json")).rows)
 
 
 # --------------------------------------------------------------------------------------------
