@@ -146,7 +146,7 @@ def find_personal_data(
     occur with several texts keep their own spans. A null text counts as empty and has no spans.
     """
     found = materialize(find_identifiers(docs, id_col, text_col), "identifiers")
-    beside = _terms_beside(found)
+    beside = materialize(_terms_beside(found), "words_beside_identifiers")
     disclosing = disclosing_terms(docs, beside, threshold, min_texts, text_col)
     terms = beside.join(disclosing, ["value", "term"]).groupBy("id", "text_key").agg(
         F.array_sort(F.collect_set(F.struct(F.lit(TERM).alias("kind"), "start", "end"))).alias("terms"))
