@@ -221,15 +221,29 @@ def test_near_duplicates_match_all_pairs(spark, folder):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
-def test_large_groups_of_near_copies_are_linked(spark):
+def near_copies():
+    """700 edited copies of one text and 50 other texts, made up at random."""
     rng = np.random.default_rng(1)
     words = [f"w{i}" for i in range(300)]
     edited = lambda n: " ".join(f"n{rng.integers(1 << 40)}" if i in set(rng.integers(0, 300, n).tolist()) else w for i, w in enumerate(words))
-    texts = {i: edited(int(rng.integers(0, 12))) for i in range(700)} | {700 + i: " ".join(f"u{rng.integers(1 << 40)}" for _ in range(40)) for i in range(50)}
+    return {i: edited(int(rng.integers(0, 12))) for i in range(700)} | {700 + i: " ".join(f"u{rng.integers(1 << 40)}" for _ in range(40)) for i in range(50)}
+
+
+def test_large_groups_of_near_copies_are_linked(spark):
+    texts = near_copies()
     rows = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
     assert {r.doc_id: r.component_id for r in rows} == {i: c for i, (_, c) in components(texts).items()}
 
 
+def test_nodes_beyond_the_limit_branch(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE", 128)
+    monkeypatch.setattr(near_duplicates, "UNIT", 64)
+    texts = near_copies()
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    want = {i: c for i, (_, c) in components(texts).items()}
+    assert np.mean([r.component_id == want[r.doc_id] for r in rows]) > 0.98
+
+
 def test_near_duplicates_of_odd_texts(spark):
     docs = odd_docs(spark)
     rows, found = by_id(near_duplicates.near_duplicates(docs))
