@@ -1,4 +1,4 @@
-"""Session-level settings shared by the jobs: where outputs go and how small tables are joined."""
+"""Session-level settings shared by the jobs: where outputs go."""
 
 from __future__ import annotations
 
@@ -6,15 +6,11 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 #: Session setting naming the shared folder for job outputs (reports, snapshots, quarantines).
 OUTPUT_DIR_CONF = "spark.logstats.outputDir"
 #: Session setting with the JDBC URL of the statistics database.
 JDBC_URL_CONF = "spark.logstats.jdbcUrl"
-#: Session setting with the most rows a dimension may have to be broadcast to every task.
-BROADCAST_ROWS_CONF = "spark.logstats.broadcastMaxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -35,8 +31,7 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder under which jobs write when the caller gives no explicit target.
 
     Order of preference: ``spark.logstats.outputDir``, then a ``logstats`` folder in the
-    session's checkpoint folder, then one in the SQL warehouse folder. All three are
-    cluster-wide locations, never a machine-local temporary folder.
+    session's checkpoint folder, then, in local mode only, one in the SQL warehouse folder.
     """
     explicit = _conf(spark, OUTPUT_DIR_CONF)
     if explicit:
@@ -44,9 +39,17 @@ def output_root(spark: SparkSession) -> str:
     ckpt = checkpoint_dir(spark)
     if ckpt:
         return ckpt.rstrip("/") + "/logstats"
+    if not is_local(spark):
+        raise ValueError(f"name a shared folder for outputs in {OUTPUT_DIR_CONF} or spark.checkpoint.dir")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/logstats"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, where local folders and embedded databases can be used."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; each call returns a new, unused path."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
@@ -62,23 +65,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def broadcast_max_rows(spark: SparkSession) -> int:
-    value = _conf(spark, BROADCAST_ROWS_CONF)
-    return int(value) if value else DEFAULT_BROADCAST_ROWS
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of the (small) side. Beyond the bound the
-    frame is returned unmarked, so Spark plans a shuffled join, with adaptive execution
-    splitting skewed partitions.
-    """
-    limit = max_rows if max_rows is not None else broadcast_max_rows(df.sparkSession)
-    rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
-
-
 def materialize(df: DataFrame, job: str = "materialized") -> DataFrame:
     """Compute ``df`` once, store it and cut its lineage: a reliable checkpoint in the cluster's checkpoint
     folder when the session names one, else a Parquet table in a fresh run folder."""

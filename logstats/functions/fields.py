@@ -25,11 +25,11 @@ def field(fields: ColumnOrName, position: int) -> Column:
 
 
 def is_eight_digits(c: ColumnOrName) -> Column:
-    return F.coalesce(_col(c).rlike("^[0-9]{8}$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^[0-9]{8}\z"), F.lit(False))
 
 
 def _is_integer(c: Column, type_name: str) -> Column:
-    text_ok = c.rlike("^-?[0-9]+$")
+    text_ok = c.rlike(r"^-?[0-9]+\z")
     return F.coalesce(text_ok & c.try_cast(type_name).isNotNull(), F.lit(False))
 
 

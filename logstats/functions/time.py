@@ -12,7 +12,7 @@ HOUR_POSITIONS = {"month": 9, "startPlayTime": 12, "endPlayTime": 12}
 
 # Game event time: 'yyyy年M月d日,<weekday>,H:m:s', month, day and clock parts one or two digits.
 GAME_TIME_PATTERN = (
-    "^([0-9]{4})年([0-9]{1,2})月([0-9]{1,2})日,[^,]*,([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+    r"^([0-9]{4})年([0-9]{1,2})月([0-9]{1,2})日,[^,]*,([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])\z"
 )
 
 

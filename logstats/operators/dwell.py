@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from logstats.config import broadcast_if_small
 
 ENTER = "1"
 
@@ -37,10 +36,9 @@ def rank_stations(dwell: DataFrame, k: int | None = None) -> DataFrame:
 def dwell_with_coordinates(dwell: DataFrame, stations: DataFrame) -> DataFrame:
     """Inner join with station coordinates; pairs at unknown stations are dropped.
 
-    The station table is broadcast when its row count passes the size check, otherwise both
-    sides are shuffled on ``station``.
+    Spark broadcasts the station table if it measures small enough, else shuffles both sides.
     """
-    coords = broadcast_if_small(stations.select("station", "lon", "lat"))
+    coords = stations.select("station", "lon", "lat")
     return dwell.join(coords, "station").select("mobile", "station", "dwell", "lon", "lat")
 
 

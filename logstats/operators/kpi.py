@@ -58,9 +58,12 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 
 
 def approx_daily_active_users(events: DataFrame, lg_k: int = 14) -> DataFrame:
-    """``day, active_users`` from mergeable HLL sketches; exact while a day's count is small."""
+    """``day, active_users`` from mergeable HLL sketches; exact while a day's count is small.
+
+    The sketch ignores empty strings, so every account goes in with a prefix.
+    """
     active = F.when(F.col("event_type").isin(REGISTER, LOGIN), F.col("account"))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(active, lg_k))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), active), lg_k))
     return with_day(events).groupBy("day").agg(
         F.coalesce(F.round(estimate), F.lit(0)).cast("bigint").alias("active_users")
     )

@@ -111,7 +111,7 @@ def approx_monthly_active_devices(spark: SparkSession, root: str, lg_k: int = 14
     """
     rows = U.with_month(inputs.launch(spark, root))
     return rows.groupBy("month", "region").agg(
-        F.round(F.hll_sketch_estimate(F.hll_sketch_agg("mac", lg_k))).cast("bigint").alias("active_devices")
+        F.round(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "mac"), lg_k))).cast("bigint").alias("active_devices")
     )
 
 
@@ -188,17 +188,24 @@ def devices_of_hotel(spark: SparkSession, root: str, customer_id: str | None = N
     return U.devices_of_hotel(reg, customer_id if customer_id is not None else largest_hotel(reg))
 
 
-def registry_range_read(spark: SparkSession, root: str, lo: int = 0, hi: int = 2**62) -> DataFrame:
-    """Registry rows whose numeric id lies in ``[lo, hi]`` (both ends included).
+def registry_range_read(spark: SparkSession, root: str, lo: int | None = None, hi: int | None = None,
+                        partitions: int | None = None) -> DataFrame:
+    """Registry rows whose numeric id lies in ``[lo, hi]`` (both ends included; None leaves an end open).
+
+    ``partitions`` sets how many partitions the rows are dealt into by id.
 
     The Parquet snapshot is scanned in parallel file splits; for the live database view use
     ``logstats.sources.registry.read_jdbc_range``, which splits the id range over a chosen
     number of queries. Ids that are not all digits are excluded.
     """
     reg = inputs.registry(spark, root).select("id", "customerId", "mac")
-    num = F.when(F.col("id").rlike("^[0-9]+$"), F.col("id").try_cast("decimal(38,0)"))
-    in_range = reg.where(num.between(F.lit(lo).cast("decimal(38,0)"), F.lit(hi).cast("decimal(38,0)")))
-    return in_range
+    num = F.when(F.col("id").rlike(r"^[0-9]+\z"), F.col("id").try_cast("decimal(38,0)"))
+    in_range = reg.where(num.isNotNull())
+    if lo is not None:
+        in_range = in_range.where(num >= F.lit(str(lo)).cast("decimal(38,0)"))
+    if hi is not None:
+        in_range = in_range.where(num <= F.lit(str(hi)).cast("decimal(38,0)"))
+    return in_range.repartition(partitions, "id") if partitions else in_range
 
 
 def registry_rate_listing(spark: SparkSession, root: str) -> DataFrame:

@@ -62,8 +62,9 @@ def write_partitions_replacing(df: DataFrame, path: str, partition_by: list[str]
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Header-less CSV export."""
-    df.write.mode(mode).option("header", "false").csv(path)
+    """Header-less CSV export; values keep their leading and trailing spaces."""
+    keep = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df.write.mode(mode).options(header="false", **keep).csv(path)
 
 
 def band_report_lines(shares: DataFrame, unit: str) -> DataFrame:

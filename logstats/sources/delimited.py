@@ -90,7 +90,7 @@ def line_pattern(layout: Layout) -> str:
     parts = []
     for name, type_name in layout.fields:
         parts.append(f"(?:{explicit.get(name) or _TYPE_PATTERNS.get(type_name) or other})")
-    return "(?s)^" + sep.join(parts) + f"(?:{sep}.*)?$"
+    return "(?s)^" + sep.join(parts) + rf"(?:{sep}.*)?\z"
 
 
 class Parsed(NamedTuple):

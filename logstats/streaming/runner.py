@@ -19,11 +19,16 @@ from logstats.config import run_folder
 
 
 def stream_folders(spark: SparkSession, job: str, output: str | None, checkpoint: str | None) -> tuple[str, str]:
-    """Output and checkpoint folders; a fresh pair under the output root when not given."""
+    """Output and checkpoint folders; a fresh pair under the output root when neither is given.
+
+    One without the other cannot continue a stopped query: its totals would be wrong.
+    """
+    if bool(output) != bool(checkpoint):
+        raise ValueError("give both output and checkpoint, or neither")
     if output and checkpoint:
         return output, checkpoint
     base = run_folder(spark, job)
-    return output or f"{base}/output", checkpoint or f"{base}/checkpoint"
+    return f"{base}/output", f"{base}/checkpoint"
 
 
 def append_batches(output: str, per_batch: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
