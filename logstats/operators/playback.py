@@ -31,6 +31,17 @@ def media_hourly_profile(play: DataFrame, source: str = "startPlayTime") -> Data
     )
 
 
+def completion_rates(play: DataFrame) -> DataFrame:
+    """``mediaId, mediaName, plays, completed, completion_rate`` per title as written.
+
+    A play is completed if it lasted at least the show's length; plays of shows without a positive length are left out.
+    """
+    judged = play.where(F.col("showTimeLength") > 0)
+    counts = judged.groupBy("mediaId", "mediaName").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_if(F.col("playTimeLength") >= F.col("showTimeLength")).alias("completed"))
+    return counts.withColumn("completion_rate", F.col("completed") / F.col("plays"))
+
+
 def daily_watch_time(play: DataFrame) -> DataFrame:
     """``day, mediaName, plays, watch_seconds`` per report day and title name.
 

@@ -107,6 +107,18 @@ def device_month_rates(launch: DataFrame, per_month: bool = True) -> DataFrame:
     )
 
 
+def region_month_rates(launch: DataFrame) -> DataFrame:
+    """``month, sp, region, boxes, mean_rate, stddev_rate``: how box power-on rates spread in each region.
+
+    Every box counts once with its rate of the whole month, in each region where it was on.
+    """
+    seen = with_month(launch).select("month", "sp", "region", "mac").distinct()
+    rates = device_month_rates(launch, per_month=True).select("month", "mac", "powerOnRate")
+    return seen.join(rates, ["month", "mac"]).groupBy("month", "sp", "region").agg(
+        F.count(F.lit(1)).alias("boxes"), F.round(F.avg("powerOnRate"), 6).alias("mean_rate"),
+        F.round(F.stddev_pop("powerOnRate"), 6).alias("stddev_rate"))
+
+
 def box_month_days(launch: DataFrame) -> DataFrame:
     """``mac, month, powerOnDayNum``: distinct power-on dates of each box in each month."""
     return day_masks(launch).select("mac", "month", _days(F.col("lo"), F.col("hi")).alias("powerOnDayNum"))

@@ -125,6 +125,11 @@ def title_daily_watch_time(spark: SparkSession, root: str) -> DataFrame:
     return P.daily_watch_time(inputs.play(spark, root))
 
 
+def media_completion_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per title, the share of plays watched to the end, to spot titles that viewers abandon."""
+    return P.completion_rates(inputs.play(spark, root))
+
+
 def play_totals(spark: SparkSession, root: str) -> DataFrame:
     """Number of plays and of distinct boxes that played anything."""
     return P.play_totals(inputs.play(spark, root))

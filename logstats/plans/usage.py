@@ -80,6 +80,11 @@ def device_month_rates(spark: SparkSession, root: str) -> DataFrame:
     return U.device_month_rates(inputs.launch(spark, root), per_month=True)
 
 
+def region_month_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per operator and region, mean and spread of box power-on rates in each month, to compare regions."""
+    return U.region_month_rates(inputs.launch(spark, root))
+
+
 def device_period_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per box over the whole input: distinct days and the unrounded share of observed days."""
     return U.launch_period_rates(inputs.launch(spark, root))

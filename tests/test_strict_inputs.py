@@ -9,6 +9,7 @@ from logstats.functions.fields import is_eight_digits, is_int32
 from logstats.functions.net import ipv4_number
 from logstats.functions.time import game_event_time
 from logstats.operators.kpi import approx_daily_active_users
+from logstats.operators.playback import completion_rates
 from logstats.plans import usage
 from logstats.sinks.files import write_csv
 from logstats.sources.logs import parse_game_events
@@ -57,3 +58,9 @@ def test_stream_folders_come_in_pairs(spark):
     for folders in (("out", None), (None, "checkpoint")):
         with pytest.raises(ValueError):
             stream_folders(spark, "job", *folders)
+
+
+def test_plays_to_the_end(spark):
+    plays = [(1, "a", 10, 10), (1, "a", 10, 9), (1, "a", 10, -5), (1, "A ", 10, 12), (2, "b", 0, 5)]
+    found = completion_rates(spark.createDataFrame(plays, "mediaId int, mediaName string, showTimeLength bigint, playTimeLength bigint"))
+    assert sorted(map(tuple, found.collect())) == [(1, "A ", 1, 1, 1.0), (1, "a", 3, 1, 1 / 3)]
