@@ -3,19 +3,16 @@
 Event types: ``"1"`` register, ``"2"`` login, ``"3"`` logout, ``"4"`` upgrade. Registrations are
 not deduplicated: an account that registers twice counts twice, in new users and in its
 cohort. Only a login counts as a return. Every figure is computed for all days in one plan;
-retention joins per-(day, account) aggregates, so an account with many events contributes a
-single row to the join.
+retention comes from the same per-(day, account) aggregate as the counts, without a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logstats.config import materialize
-
 REGISTER, LOGIN, LOGOUT, UPGRADE = "1", "2", "3", "4"
 
 
@@ -70,34 +67,38 @@ def approx_daily_active_users(events: DataFrame, lg_k: int = 14) -> DataFrame:
 
 
 def daily_accounts(events: DataFrame) -> DataFrame:
-    """``day, account, registrations, logged_in, active``: one row per account and day with an event.
+    """``day, account, active``: one row per account and day with an event."""
+    return with_day(events).groupBy("day", "account").agg(F.max(F.col("event_type").isin(REGISTER, LOGIN)).alias("active"))
+
+
+def _daily_figures(events: DataFrame, lags: Sequence[int]) -> DataFrame:
+    """``day, dnu, dau, cohort_<lag>…, returned_<lag>…`` for every day with an event.
 
-    Every daily figure below derives from this one aggregate, shuffled once on
-    ``(day, account)`` after a map-side reduction, so the event log is read and moved once.
+    A registration counts on its own day and once more ``lag`` days later, as a member of that day's cohort. There it meets
+    the account's logins in the same group, so the events are read once and joined with nothing.
     """
-    t = F.col("event_type")
-    return with_day(events).groupBy("day", "account").agg(
-        F.count_if(t == REGISTER).alias("registrations"),
-        F.max(t == LOGIN).alias("logged_in"),
-        F.max(t.isin(REGISTER, LOGIN)).alias("active"),
+    t, own = F.col("event_type"), F.col("place") == 0
+    shifts = F.when(t == REGISTER, F.array(*map(F.lit, (0, *lags)))).otherwise(F.array(F.lit(0)))
+    counted = with_day(events).select("day", "account", "event_type", F.posexplode(shifts).alias("place", "shift"))
+    per_account = counted.groupBy(F.date_add("day", F.col("shift")).alias("day"), "account").agg(
+        F.max(own).alias("seen"),
+        F.count_if(own & (t == REGISTER)).alias("registrations"),
+        F.max(own & (t == LOGIN)).alias("logged_in"),
+        F.max(own & t.isin(REGISTER, LOGIN)).alias("active"),
+        *[F.count_if(F.col("place") == i).alias(f"cohort_{lag}") for i, lag in enumerate(lags, 1)],
     )
+    back = F.col("logged_in") & F.col("account").isNotNull()
+    return per_account.groupBy("day").agg(
+        F.max("seen").alias("seen"),
+        F.sum("registrations").cast("bigint").alias("dnu"),
+        F.count_if(F.col("active")).alias("dau"),
+        *[F.sum(f"cohort_{lag}").alias(f"cohort_{lag}") for lag in lags],
+        *[F.sum(F.when(back, F.col(f"cohort_{lag}")).otherwise(0)).alias(f"returned_{lag}") for lag in lags],
+    ).where("seen").drop("seen")
 
 
-def _retention(per_account: DataFrame, lag: int) -> DataFrame:
-    days = per_account.select("day").distinct()
-    shifted = per_account.where(F.col("registrations") > 0).select(
-        F.date_add("day", lag).alias("day"), "account", F.col("registrations").alias("n")
-    )
-    logins = per_account.where(F.col("logged_in")).select("day", "account")
-    cohort = shifted.groupBy("day").agg(F.sum("n").alias("cohort"))
-    returned = shifted.join(logins, ["day", "account"]).groupBy("day").agg(F.sum("n").alias("returned"))
-    out = days.join(cohort, "day", "left").join(returned, "day", "left")
-    c = F.coalesce(F.col("cohort"), F.lit(0)).cast("bigint")
-    r = F.coalesce(F.col("returned"), F.lit(0)).cast("bigint")
-    return out.select(
-        "day", c.alias("cohort"), r.alias("returned"),
-        F.when(c > 0, r.cast("double") / c).alias("rate"),
-    )
+def _rate(lag: int) -> Column:
+    return F.when(F.col(f"cohort_{lag}") > 0, F.col(f"returned_{lag}").cast("double") / F.col(f"cohort_{lag}"))
 
 
 def retention(events: DataFrame, lag: int = 1) -> DataFrame:
@@ -106,20 +107,10 @@ def retention(events: DataFrame, lag: int = 1) -> DataFrame:
     ``cohort`` is the registrations on ``day - lag`` (repeats counted), ``returned`` those whose
     account logs in on ``day``, and ``rate`` their share, NULL for an empty cohort.
     """
-    return _retention(materialize(daily_accounts(events), "daily_accounts"), lag)
+    return _daily_figures(events, [lag]).select(
+        "day", F.col(f"cohort_{lag}").alias("cohort"), F.col(f"returned_{lag}").alias("returned"), _rate(lag).alias("rate"))
 
 
 def game_kpi_table(events: DataFrame, lags: Sequence[int] = (1, 7)) -> DataFrame:
-    """``day, dnu, dau, d<lag>rr…``: one row per day with new, active and retained users.
-
-    The per-account daily aggregate feeds every figure, so it is computed once and stored.
-    """
-    per_account = materialize(daily_accounts(events), "daily_accounts")
-    out = per_account.groupBy("day").agg(
-        F.sum("registrations").cast("bigint").alias("dnu"),
-        F.count_if(F.col("active")).alias("dau"),
-    )
-    for lag in lags:
-        r = _retention(per_account, lag).select("day", F.col("rate").alias(f"d{lag}rr"))
-        out = out.join(r, "day", "left")
-    return out
+    """``day, dnu, dau, d<lag>rr…``: one row per day with new, active and retained users."""
+    return _daily_figures(events, lags).select("day", "dnu", "dau", *[_rate(lag).alias(f"d{lag}rr") for lag in lags])
