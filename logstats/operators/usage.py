@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logstats.config import materialize
 from logstats.functions.json import compact_json
 from logstats.functions.time import month_of
 from logstats.operators.ranking import global_rank
@@ -34,21 +35,11 @@ def with_month(launch: DataFrame, date: str = "date") -> DataFrame:
     return launch.withColumn("month", month_of(date))
 
 
-def tag_period(df: DataFrame, month: str, name: str = "month") -> DataFrame:
-    """Adds a constant period label."""
-    return df.withColumn(name, F.lit(month))
-
-
 def distinct_rows(df: DataFrame, *columns: str) -> DataFrame:
     """Distinct combinations of ``columns`` (all columns when none are named)."""
     return (df.select(*columns) if columns else df).distinct()
 
 
-def device_days(launch: DataFrame) -> DataFrame:
-    """Distinct ``(mac, date, month)``: the days each box powered on."""
-    return distinct_rows(with_month(launch.select("mac", "date")), "mac", "date", "month")
-
-
 def months_present(launch: DataFrame) -> DataFrame:
     """``month``: the months that have at least one launch."""
     return with_month(launch.select("date")).select("month").distinct()
@@ -64,19 +55,21 @@ def daily_launch_counts(launch: DataFrame) -> DataFrame:
     return launch.groupBy("date").agg(F.count("*").alias("launches"))
 
 
-def day_masks(launch: DataFrame) -> DataFrame:
-    """``mac, month, lo, hi``: the set of days each box was on in each month, as a bitmap.
+def day_masks(launch: DataFrame, *groups: str) -> DataFrame:
+    """``mac, month, lo, hi``: the set of days each box was on in each month, as a bitmap; per value of ``groups`` too.
 
     Dates are ``yyyyMMdd`` (eight digits, as the launch layout guarantees), so within a month a
     date is fixed by its last two digits, 00 to 99: bit ``d`` of ``lo`` (d < 64) or bit
     ``d - 64`` of ``hi``. Bitmaps combine with ``bit_or`` map-side, so the log is reduced to one
     row per box and month before the only shuffle, and distinct dates are bit counts.
+
+    The bitmaps are stored, so that months, rates and sums taken from them never read the log again.
     """
-    rows = with_month(launch.select("mac", "date")).withColumn("_d", F.substring("date", 7, 2).cast("int"))
-    return rows.groupBy("mac", "month").agg(
+    rows = with_month(launch.select("mac", "date", *groups)).withColumn("_d", F.substring("date", 7, 2).cast("int"))
+    return materialize(rows.groupBy("mac", "month", *groups).agg(
         F.bit_or(F.expr("if(_d < 64, shiftleft(1L, _d), 0L)")).alias("lo"),
         F.bit_or(F.expr("if(_d >= 64, shiftleft(1L, _d - 64), 0L)")).alias("hi"),
-    )
+    ), "power_on_days")
 
 
 def _days(lo: Column, hi: Column) -> Column:
@@ -91,10 +84,13 @@ def device_month_rates(launch: DataFrame, per_month: bool = True) -> DataFrame:
     so a box that is on every day of two months gets two rates that sum to about 1.
     The rate is rounded half-up to three decimals.
 
-    Observed days are the union of the boxes' day bitmaps of a month, computed from the same
-    per-box aggregate, so the raw log is scanned, parsed and shuffled once.
+    Observed days are the union of the boxes' day bitmaps of a month, taken from the same stored
+    bitmaps, so the raw log is scanned, parsed and shuffled once.
     """
-    masks = day_masks(launch)
+    return _month_rates(day_masks(launch), per_month)
+
+
+def _month_rates(masks: DataFrame, per_month: bool) -> DataFrame:
     per_box = masks.select("mac", "month", _days(F.col("lo"), F.col("hi")).alias("powerOnDayNum"))
     observed = masks.groupBy("month").agg(_days(F.bit_or("lo"), F.bit_or("hi")).alias("observedDays"))
     if per_month:
@@ -112,8 +108,9 @@ def region_month_rates(launch: DataFrame) -> DataFrame:
 
     Every box counts once with its rate of the whole month, in each region where it was on.
     """
-    seen = with_month(launch).select("month", "sp", "region", "mac").distinct()
-    rates = device_month_rates(launch, per_month=True).select("month", "mac", "powerOnRate")
+    seen = day_masks(launch, "sp", "region")
+    boxes = seen.groupBy("mac", "month").agg(F.bit_or("lo").alias("lo"), F.bit_or("hi").alias("hi"))
+    rates = _month_rates(boxes, per_month=True).select("month", "mac", "powerOnRate")
     return seen.join(rates, ["month", "mac"]).groupBy("month", "sp", "region").agg(
         F.count(F.lit(1)).alias("boxes"), F.round(F.avg("powerOnRate"), 6).alias("mean_rate"),
         F.round(F.stddev_pop("powerOnRate"), 6).alias("stddev_rate"))

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import data_dir
 from jobs import job
-from logstats.plans import location, playback, traffic, usage
+from logstats.plans import game, inputs, location, playback, traffic, usage
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -68,9 +68,25 @@ def test_command_line_runs_a_job(spark, scratch):
     assert spark.read.parquet(out).count() == 3
 
 
-def test_box_rates_scan_the_log_once(spark):
-    df = usage.device_month_rates(spark, data_dir("sf0.01"))
-    df.collect()
-    text = df._jdf.queryExecution().executedPlan().toString()
-    final = text.split("== Initial Plan ==")[0]
-    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
+@pytest.mark.parametrize("name", [
+    "device_month_rates", "region_month_rates", "registry_activity", "hotel_silent_boxes", "registry_rate_listing", "hotel_month_rates",
+    "hotel_rate_bands", "hotel_day_ranking", "hotel_rates_with_names", "hotel_power_on_report", "hotel_band_report",
+    "multi_month_band_publish", "device_power_on_report", "launch_log_compaction",
+])
+def test_power_on_jobs_read_the_log_once(spark, name):
+    """Every row of the log passes a counter, once for each time that the job reads it."""
+    rows = inputs.launch(spark, data_dir("sf0.001"))
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    job(name)(spark, data_dir("sf0.001"), launch=rows.mapInArrow(count, rows.schema)).collect()
+    assert read.value == rows.count()
+
+
+def test_retention_needs_no_join(spark):
+    text = plan(game.game_daily_kpis(spark, data_dir("sf0.001")))
+    assert "Join" not in text and text.count("FileScan") == 1
