@@ -47,14 +47,14 @@ def find_overlaps(
     their places, as in an edited copy. There is one row for each row of ``docs``; ``text_key`` tells texts with the same id
     apart. Null and empty texts have no words, and items without words match nothing.
     """
-    texts = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
-    texts = texts.select("id", F.xxhash64("text").alias("text_key"), text_words(F.col("text")).alias("words"))
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text")).withColumn("text_key", F.xxhash64("text"))
+    split = texts.select("id", "text_key", text_words(F.col("text")).alias("words"))
     items = benchmark.select(F.coalesce(benchmark[item_col].cast("string"), F.lit("")).alias("item"), text_words(benchmark[item_text_col]).alias("item_words"))
     items = items.where(F.size("item_words") > 0).withColumn("item_key", F.xxhash64("item", "item_words")).dropDuplicates(["item_key"])
     items = store_table(items, "benchmark_items")
-    anchors = store_table(_anchors(texts, items, width).coalesce(1), "benchmark_anchors")
+    anchors = store_table(_anchors(split, items, width).coalesce(1), "benchmark_anchors")
 
-    tokens = texts.select("id", "text_key", F.posexplode("words").alias("pos", "term"))
+    tokens = split.select("id", "text_key", F.posexplode("words").alias("pos", "term"))
     postings = store_table(
         tokens.join(anchors, "term").select("id", "text_key", "item_key", "item_pos", (F.col("pos") - F.col("item_pos")).alias("shift")), "benchmark_postings")
 
@@ -75,7 +75,9 @@ def find_overlaps(
     found = found.groupBy(F.col("id").alias("found_id"), F.col("text_key").alias("found_key")).agg(
         F.first("places", ignorenulls=True).alias("places"), F.first("near_items", ignorenulls=True).alias("near_items"))
 
+    # Texts are split again after the join: moved whole, they take less room than as arrays of words.
     joined = texts.join(found, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key")), "left")
+    joined = joined.withColumn("words", text_words(F.col("text")))
 
     def occurrences(place: Column) -> Column:
         """First words, in the text, of the item's windows that occur at this place."""
