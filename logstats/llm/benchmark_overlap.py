@@ -19,13 +19,17 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 def text_words(text: Column) -> Column:
     """Words of a text: runs of ASCII letters, digits and characters beyond ASCII, with A-Z as a-z. Null has none."""
-    lower = F.translate(F.coalesce(text.cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    # ``lower`` is much faster than ``translate``, but would also change letters beyond ASCII.
+    lower = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
     return F.array_remove(F.split(lower, _SEPARATORS), "")
 
 
 def _anchors(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """The two rarest words of each window of each item: ``(item_key, item_pos, term)``."""
-    counts = docs.select(F.explode("words").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    vocabulary = store_table(items.select(F.explode("item_words").alias("term")).distinct().coalesce(1), "benchmark_words")
+    counts = docs.select(F.explode("words").alias("term")).join(vocabulary, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     places = items.select("item_key", F.posexplode("item_words").alias("item_pos", "term"))
     ranked = places.join(counts, "term", "left").groupBy("item_key").agg(
         F.array_sort(F.collect_list(F.struct("item_pos", F.coalesce("n", F.lit(0)).alias("n"), "term"))).alias("all"))
