@@ -11,16 +11,23 @@ from logstats.operators.ranking import top_ranked
 from logstats.operators.relational import filter_equals
 
 
-def hourly_plays(play: DataFrame, media_id: int | Column, source: str = "month") -> DataFrame:
+def hourly_plays(play: DataFrame, media_id: int | None = None, source: str = "month") -> DataFrame:
     """``mediaId, mediaName, hour, count`` of one title, latest hour first.
 
     ``source`` picks the time field the hour is cut from: ``month`` (the report time),
-    ``startPlayTime`` or ``endPlayTime``. Hours without plays are absent.
+    ``startPlayTime`` or ``endPlayTime``. Hours without plays are absent. Without ``media_id``
+    the title with the most plays is taken (ties: smallest id), from the same counts.
     """
-    rows = filter_equals(play, "mediaId", media_id)
+    rows = play if media_id is None else filter_equals(play, "mediaId", media_id)
     counts = rows.groupBy("mediaId", "mediaName", hour_of(source, source).alias("hour")).agg(
         F.count("*").alias("count")
     )
+    if media_id is None:
+        titles = counts.groupBy("mediaId").agg(
+            F.sum("count").alias("plays"), F.collect_list(F.struct("mediaName", "hour", "count")).alias("hours")
+        )
+        top = titles.orderBy(F.desc("plays"), F.asc("mediaId")).limit(1)
+        counts = top.select("mediaId", F.inline("hours"))
     return counts.orderBy(F.desc("hour"), F.asc("mediaName"))
 
 
@@ -91,11 +98,3 @@ def top_n_plays(play: DataFrame, n: int = 2, min_seconds: int = 20) -> DataFrame
 def with_device_hash(play: DataFrame) -> DataFrame:
     """``mac, mediaId, mac_hash``: a 32-bit Murmur3 (seed 42) of the box address, for bucketing boxes."""
     return with_murmur3(play.select("mac", "mediaId"), "mac", "mac_hash")
-
-
-def most_played_title(play: DataFrame) -> Column:
-    """The title id with the most plays (ties: smallest id), as a scalar column."""
-    return (
-        play.groupBy("mediaId").count().orderBy(F.desc("count"), F.asc("mediaId"))
-        .limit(1).select("mediaId").scalar()
-    )

@@ -68,10 +68,6 @@ def play_first_records(spark: SparkSession, root: str, day: str | None = None, n
     return P.first_plays(play_log_for_day(spark, root, day), n)
 
 
-def _title(play: DataFrame, media_id: int | None) -> Column:
-    return F.lit(media_id) if media_id is not None else P.most_played_title(play)
-
-
 def media_hourly_track(spark: SparkSession, root: str, media_id: int | None = None,
                        client_factory: Callable[[], KeyValueClient] | None = None,
                        outbox: str | None = None) -> DataFrame:
@@ -82,7 +78,7 @@ def media_hourly_track(spark: SparkSession, root: str, media_id: int | None = No
     its list is deleted. Default title: the most played one.
     """
     play = inputs.play(spark, root)
-    hourly = P.hourly_plays(play, _title(play, media_id), "month")
+    hourly = P.hourly_plays(play, media_id, "month")
     hourly = materialize(hourly.withColumn(
         "item", F.concat_ws(",", F.col("mediaName"), F.col("hour"), F.col("count").cast("string"))
     ))
@@ -104,7 +100,7 @@ def media_hourly_export(spark: SparkSession, root: str, media_id: int | None = N
                         target: str | None = None) -> DataFrame:
     """Plays of one title per hour of the end time, exported as header-less CSV (overwrite)."""
     play = inputs.play(spark, root)
-    hourly = materialize(P.hourly_plays(play, _title(play, media_id), "endPlayTime"))
+    hourly = materialize(P.hourly_plays(play, media_id, "endPlayTime"))
     write_csv(hourly, target or run_folder(spark, "media_hourly_export"), mode="overwrite")
     return hourly
 
@@ -112,7 +108,7 @@ def media_hourly_export(spark: SparkSession, root: str, media_id: int | None = N
 def legacy_media_hourly(spark: SparkSession, root: str, media_id: int | None = None) -> DataFrame:
     """Plays of one title per hour of the start time, from the older log layout."""
     play = inputs.legacy_play_parsed(spark, root).rows
-    return P.hourly_plays(play, _title(play, media_id), "startPlayTime")
+    return P.hourly_plays(play, media_id, "startPlayTime")
 
 
 def media_hourly_profile(spark: SparkSession, root: str) -> DataFrame:

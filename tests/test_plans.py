@@ -90,3 +90,7 @@ def test_power_on_jobs_read_the_log_once(spark, name):
 def test_retention_needs_no_join(spark):
     text = plan(game.game_daily_kpis(spark, data_dir("sf0.001")))
     assert "Join" not in text and text.count("FileScan") == 1
+
+
+def test_most_played_title_needs_no_second_scan(spark):
+    assert plan(playback.legacy_media_hourly(spark, data_dir("sf0.001"))).count("FileScan") == 1
