@@ -1,9 +1,9 @@
 """Finds and masks personal data: identifiers by their form, and words that give a masked identifier away.
 
-Mail addresses, IP addresses, card and phone numbers are found by pattern. Once such an identifier is masked, words beside it
-may still reveal it. How much they do is estimated from the whole corpus: a word that stands by an identifier in most of the
-texts that hold the word discloses a large share of the information the identifier carries. Words above a threshold
-are masked too, beside that identifier only. Everything is built from DataFrame functions.
+Mail addresses, IP addresses, card and phone numbers are found by pattern. Once such an identifier is masked, other words of its
+text may still reveal it. How much they do is estimated from the whole corpus: a word whose texts mostly hold the identifier
+discloses a large share of the information the identifier carries. Words above a threshold are masked too, wherever they
+stand in a text with that identifier. Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -26,10 +26,7 @@ _HINTS = {"email": "@", "phone": "+"}
 KINDS = tuple(PATTERNS)
 TERM = "term"
 _PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])?"
-#: A word between white space, with at most one punctuation mark after it.
-_WORD = r"(?<=\s)\p{L}+(?=[.,;:!?)]?(?:\s|\z))"
-#: Characters on either side of an identifier in which words can give it away.
-_REACH = 64
+_WORD, _NO_WORD = r"[\p{L}\p{M}]+", r"[^\p{L}\p{M}]+"
 _BLOCK = 256
 
 
@@ -68,20 +65,21 @@ def _running_totals(numbers: Column) -> Column:
         F.transform(w["blocks"], lambda b, i: F.transform(F.slice(b, 1, F.size(b) - 1), lambda n: n + F.get(w["offsets"], i))))))
 
 
-def _words(text: Column, origin: Column) -> Column:
-    """Lower-cased words of a short text with their places, counted from ``origin``."""
-    values, gaps = F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), F.split(text, _WORD, -1)
-    before = _running_totals(F.transform(values, lambda v, i: F.length(F.get(gaps, i)) + F.length(v)))
-    return F.transform(values, lambda v, i: F.struct(
-        F.lower(v).alias("term"), (origin + F.get(before, i) + F.length(F.get(gaps, i))).alias("start"),
-        (origin + F.get(before, i) + F.length(F.get(gaps, i)) + F.length(v)).alias("end")))
+def _words(texts: DataFrame) -> DataFrame:
+    """``(text_key, term, start, end)``: the lower-cased words of ``texts (text_key, rest)`` with their places."""
+    # Each step is a column of its own: within a lambda it would be computed again for every word.
+    split = texts.select("text_key", F.regexp_extract_all("rest", F.lit(_WORD), F.lit(0)).alias("values"), F.split("rest", _WORD, -1).alias("gaps"))
+    split = split.withColumn("lengths", F.transform("values", lambda v, i: F.length(F.get("gaps", i)) + F.length(v)))
+    split = split.withColumn("ends", _running_totals(F.col("lengths")))
+    place = lambda v, i: F.struct(F.lower(v).alias("term"), (F.get("ends", i + 1) - F.length(v)).alias("start"), F.get("ends", i + 1).alias("end"))
+    return split.select("text_key", F.explode(F.transform("values", place)).alias("w")).select("text_key", "w.*")
 
 
 def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, text_key, identifiers)`` of every whole text; null texts count as empty.
+    """``(id, text_key, identifiers, rest)`` of every whole text; null texts count as empty.
 
-    ``identifiers`` holds ``(kind, start, end, value, before, after)`` by kind as listed in ``KINDS``, then by start, in code
-    points; ``before`` and ``after`` are the text next to the identifier.
+    ``identifiers`` holds ``(kind, start, end, value)`` by kind as listed in ``KINDS``, then by start, in code points. ``rest`` is the
+    text with blanks in place of mail addresses, the only identifiers with letters; it is null in texts without identifiers.
     """
     found = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
     arrays = {}
@@ -99,42 +97,57 @@ def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     def identifiers(kind: str) -> Column:
         def one(value: Column, i: Column) -> Column:
-            gap = F.get(f"{kind}_gaps", i)
-            start = F.get(f"{kind}_at", i) + F.length(gap)
+            start = F.get(f"{kind}_at", i) + F.length(F.get(f"{kind}_gaps", i))
             return F.struct(
-                F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"),
-                F.right(gap, F.lit(_REACH)).alias("before"), F.left(F.get(f"{kind}_gaps", i + 1), F.lit(_REACH)).alias("after"))
-        none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,value:string,before:string,after:string>>)")
+                F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
+        none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,value:string>>)")
         return F.when(F.size(f"{kind}_values") > 0, F.filter(F.transform(f"{kind}_values", one), lambda p: _valid(kind, p.value))).otherwise(none)
 
-    return found.select("id", F.xxhash64("text").alias("text_key"), F.concat(*map(identifiers, KINDS)).alias("identifiers"))
+    blank = lambda gap, i: F.concat(gap, F.repeat(F.lit(" "), F.coalesce(F.length(F.get("email_values", i)), F.lit(0))))
+    rest = F.when(F.size("email_values") > 0, F.array_join(F.transform("email_gaps", blank), "")).otherwise(F.col("text"))
+    found = found.select("id", F.xxhash64("text").alias("text_key"), F.concat(*map(identifiers, KINDS)).alias("identifiers"), rest.alias("rest"))
+    return found.withColumn("rest", F.when(F.size("identifiers") > 0, F.col("rest")))
 
 
-def _terms_beside(found: DataFrame) -> DataFrame:
-    """One row for each word beside an identifier: ``(id, text_key, value, term, start, end)``."""
-    one = found.select("id", "text_key", F.explode("identifiers").alias("i"))
-    words = F.concat(_words(F.col("i.before"), F.col("i.start") - F.length("i.before")), _words(F.col("i.after"), F.col("i.end")))
-    return one.select("id", "text_key", F.col("i.value").alias("value"), F.explode(words).alias("w")).select("id", "text_key", "value", "w.*")
+def _holders(held: DataFrame) -> DataFrame:
+    """``(text_key, holder, with_holder)``: what each text holds that words can disclose, and in how many texts that stands.
+
+    A holder is an identifier; identifiers that stand in the very same texts have the same counts and are one holder.
+    """
+    values = materialize(held.select("text_key", F.explode("identifiers").alias("i")).select("text_key", "i.kind", "i.value").distinct(), "identifier_texts")
+    texts = values.groupBy("kind", "value").agg(
+        F.count(F.lit(1)).alias("with_holder"), F.bit_xor("text_key").alias("one"), F.bit_xor(F.xxhash64("text_key")).alias("two"))
+    texts = texts.select("kind", "value", "with_holder", F.xxhash64("with_holder", "one", "two").alias("holder"))
+    single = materialize(values.join(texts, ["kind", "value"]), "identifier_counts")
+    return single.select("text_key", "holder", "with_holder").distinct()
+
+
+def _word_counts(docs: DataFrame, text_col: str) -> DataFrame:
+    """``(term, with_term)``: in how many texts each word stands outside mail addresses."""
+    texts = docs.select(F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
+    rest = F.when(F.col("text").contains(_HINTS["email"]), F.regexp_replace("text", PATTERNS["email"], " ")).otherwise(F.col("text"))
+    return texts.select(F.explode(F.array_distinct(F.split(F.lower(rest), _NO_WORD))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
 
 
-def disclosing_terms(docs: DataFrame, beside: DataFrame, threshold: float, min_texts: int, text_col: str = "text") -> DataFrame:
-    """Pairs ``(value, term)`` where the word discloses at least ``threshold`` of the identifier's information.
+def disclosing_terms(docs: DataFrame, found: DataFrame, words: DataFrame, threshold: float, min_texts: int, text_col: str = "text") -> DataFrame:
+    """``(text_key, term)``: the words of each text that disclose at least ``threshold`` of the information of an identifier in it.
 
     With counts of different texts, the share is ``ln(n(t, v) N / n(t) n(v)) / ln(N / n(v))``: the pointwise mutual information of
-    word and identifier over the identifier's information content. It is 1 if the word occurs beside the identifier only.
-    Pairs seen in fewer than ``min_texts`` texts say too little and are left out.
+    word and identifier over the identifier's information content. It is 1 if the word occurs in texts with the identifier only.
+    ``found`` has the identifiers of all texts, ``words`` the ``(text_key, term)`` of texts that hold some.
     """
-    texts = docs.select(F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
-    total = texts.agg(F.approx_count_distinct(F.xxhash64("text"), 0.01).alias("texts"))
-    pairs = beside.groupBy("value", "term", "text_key").agg(F.lit(1).alias("one")).groupBy("value", "term").agg(F.count("one").alias("both"))
-    pairs = pairs.where(F.col("both") >= min_texts)
-    values = beside.groupBy("value", "text_key").agg(F.lit(1).alias("one")).groupBy("value").agg(F.count("one").alias("with_value"))
-    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    words = words.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    counts = pairs.join(values, "value").join(words, "term").crossJoin(F.broadcast(total))  # total is a single row
-    information = F.ln(F.greatest("texts", F.col("with_value") + 1) / F.col("with_value"))
-    share = 1 - F.ln(F.greatest(F.col("with_term"), F.col("both")) / F.col("both")) / information
-    return counts.where(share >= threshold).select("value", "term")
+    total = found.select("text_key").distinct().agg(F.count(F.lit(1)).alias("texts"))
+    holders = _holders(found.where(F.size("identifiers") > 0)).crossJoin(F.broadcast(total))  # total is a single row
+    information = F.ln(F.greatest("texts", F.col("with_holder") + 1) / F.col("with_holder"))
+    # A word in more texts than this can't reach the threshold, even if it stands in all texts of the holder.
+    most = F.col("with_holder") * F.exp(information * (1 - threshold)) * (1 + 1e-9)
+    holders = holders.select("text_key", "holder", information.alias("information"), most.alias("most"))
+    counted = words.distinct().join(_word_counts(docs, text_col), "term")
+    pairs = materialize(counted.join(holders, "text_key").where("with_term <= most").drop("most"), "words_and_holders")
+    both = pairs.groupBy("holder", "term").agg(F.count(F.lit(1)).alias("both"), F.first("with_term").alias("with_term"), F.first("information").alias("information"))
+    share = 1 - F.ln(F.greatest("with_term", "both") / F.col("both")) / F.col("information")
+    disclosing = both.where((share >= threshold) & (F.col("both") >= min_texts)).select("holder", "term")
+    return pairs.join(disclosing, ["holder", "term"]).select("text_key", "term").distinct()
 
 
 def find_personal_data(
@@ -143,18 +156,19 @@ def find_personal_data(
     """``(id, text_key, spans)`` of every text of ``docs``: its identifiers, then the words that give them away.
 
     ``spans`` holds ``(kind, start, end)`` in code points, ends exclusive. ``text_key`` is a hash of the text, so that ids that
-    occur with several texts keep their own spans. A null text counts as empty and has no spans.
+    occur with several texts keep their own spans. A null text counts as empty and has no spans. Words that
+    share fewer than ``min_texts`` texts with an identifier are left out.
     """
     found = materialize(find_identifiers(docs, id_col, text_col), "identifiers")
-    beside = materialize(_terms_beside(found), "words_beside_identifiers")
-    disclosing = disclosing_terms(docs, beside, threshold, min_texts, text_col)
-    terms = beside.join(disclosing, ["value", "term"]).groupBy("id", "text_key").agg(
-        F.array_sort(F.collect_set(F.struct(F.lit(TERM).alias("kind"), "start", "end"))).alias("terms"))
-    terms = terms.select(F.col("id").alias("term_id"), F.col("text_key").alias("term_key"), "terms")
+    holds = F.size("identifiers") > 0
+    places = materialize(_words(found.where(holds).select("text_key", "rest").dropDuplicates(["text_key"])), "words_near_identifiers")
+    disclosing = disclosing_terms(docs, found, places.select("text_key", "term"), threshold, min_texts, text_col)
+    terms = places.join(disclosing, ["text_key", "term"]).groupBy("text_key").agg(
+        F.array_sort(F.collect_list(F.struct(F.lit(TERM).alias("kind"), "start", "end"))).alias("terms"))
     spans = F.transform("identifiers", lambda i: F.struct(i.kind.alias("kind"), i.start.alias("start"), i.end.alias("end")))
     none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int>>)")
-    joined = found.join(terms, F.col("id").eqNullSafe(F.col("term_id")) & (F.col("text_key") == F.col("term_key")), "left")
-    return joined.select(F.col("id").alias(id_col), "text_key", F.concat(spans, F.coalesce("terms", none)).alias("spans"))
+    with_terms = found.where(holds).join(terms, "text_key", "left").select("id", "text_key", F.concat(spans, F.coalesce("terms", none)).alias("spans"))
+    return with_terms.unionByName(found.where(~holds).select("id", "text_key", none.alias("spans"))).withColumnRenamed("id", id_col)
 
 
 def masked(text: Column, spans: Column) -> Column:

@@ -88,7 +88,20 @@ def test_words_that_stand_by_one_identifier_only_are_masked_too(spark):
     rows = [(i, f"text {i} ask zorbax at zx@example.com today") for i in range(5)] + [(10 + i, f"we ask at the desk today number {i}") for i in range(60)]
     found = personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"))
     texts = {r.doc_id: r.text for r in found.collect()}
-    assert texts[0] == "text 0 ask [TERM] at [EMAIL] today" and texts[12] == rows[7][1]
+    assert texts[0] == "[TERM] 0 ask [TERM] at [EMAIL] today" and texts[12] == rows[7][1]
+
+
+def masked_texts(spark, texts):
+    found = personal_data.mask_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    return [r.text for r in found.orderBy("doc_id").collect()]
+
+
+def test_words_are_masked_wherever_they_stand_in_a_text_with_the_identifier(spark):
+    # Made up: a nickname far from its owner's address, first in the text, in quotes and by another address.
+    far = "we ask at the desk today " * 10
+    texts = [f"Zorbax {far}zx@example.com {far}'zorbax' {far}desk@example.com" for far in (far, far + "we ", far + "ask ")] + [f"{far}{i}" for i in range(60)]
+    found = masked_texts(spark, texts)
+    assert found[0] == f"[TERM] {far}[EMAIL] {far}'[TERM]' {far}[EMAIL]" and found[3:] == texts[3:]
 
 
 def test_tokens_are_counted_as_the_unigram_tokenizer_does(spark):
