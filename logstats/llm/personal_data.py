@@ -109,17 +109,21 @@ def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return found.withColumn("rest", F.when(F.size("identifiers") > 0, F.col("rest")))
 
 
-def _holders(held: DataFrame) -> DataFrame:
+def _holders(held: DataFrame, min_texts: int) -> DataFrame:
     """``(text_key, holder, with_holder)``: what each text holds that words can disclose, and in how many texts that stands.
 
-    A holder is an identifier; identifiers that stand in the very same texts have the same counts and are one holder.
+    A holder is an identifier; identifiers that stand in the very same texts have the same counts and are one holder. All identifiers
+    of a kind that stand in fewer than ``min_texts`` texts are a further holder, as words may go with many of them.
     """
     values = materialize(held.select("text_key", F.explode("identifiers").alias("i")).select("text_key", "i.kind", "i.value").distinct(), "identifier_texts")
     texts = values.groupBy("kind", "value").agg(
         F.count(F.lit(1)).alias("with_holder"), F.bit_xor("text_key").alias("one"), F.bit_xor(F.xxhash64("text_key")).alias("two"))
     texts = texts.select("kind", "value", "with_holder", F.xxhash64("with_holder", "one", "two").alias("holder"))
     single = materialize(values.join(texts, ["kind", "value"]), "identifier_counts")
-    return single.select("text_key", "holder", "with_holder").distinct()
+    pooled = single.where(F.col("with_holder") < min_texts).select("text_key", "kind").distinct()
+    kinds = pooled.groupBy("kind").agg(F.count(F.lit(1)).alias("with_holder"))
+    pooled = pooled.join(F.broadcast(kinds), "kind")  # one row for each kind
+    return single.select("text_key", "holder", "with_holder").distinct().unionByName(pooled.select("text_key", F.xxhash64("kind").alias("holder"), "with_holder"))
 
 
 def _word_counts(docs: DataFrame, text_col: str) -> DataFrame:
@@ -137,7 +141,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, words: DataFrame, thresh
     ``found`` has the identifiers of all texts, ``words`` the ``(text_key, term)`` of texts that hold some.
     """
     total = found.select("text_key").distinct().agg(F.count(F.lit(1)).alias("texts"))
-    holders = _holders(found.where(F.size("identifiers") > 0)).crossJoin(F.broadcast(total))  # total is a single row
+    holders = _holders(found.where(F.size("identifiers") > 0), min_texts).crossJoin(F.broadcast(total))  # total is a single row
     information = F.ln(F.greatest("texts", F.col("with_holder") + 1) / F.col("with_holder"))
     # A word in more texts than this can't reach the threshold, even if it stands in all texts of the holder.
     most = F.col("with_holder") * F.exp(information * (1 - threshold)) * (1 + 1e-9)
@@ -146,7 +150,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, words: DataFrame, thresh
     pairs = materialize(counted.join(holders, "text_key").where("with_term <= most").drop("most"), "words_and_holders")
     both = pairs.groupBy("holder", "term").agg(F.count(F.lit(1)).alias("both"), F.first("with_term").alias("with_term"), F.first("information").alias("information"))
     share = 1 - F.ln(F.greatest("with_term", "both") / F.col("both")) / F.col("information")
-    disclosing = both.where((share >= threshold) & (F.col("both") >= min_texts)).select("holder", "term")
+    disclosing = both.where(share >= threshold).select("holder", "term")
     return pairs.join(disclosing, ["holder", "term"]).select("text_key", "term").distinct()
 
 
@@ -156,8 +160,8 @@ def find_personal_data(
     """``(id, text_key, spans)`` of every text of ``docs``: its identifiers, then the words that give them away.
 
     ``spans`` holds ``(kind, start, end)`` in code points, ends exclusive. ``text_key`` is a hash of the text, so that ids that
-    occur with several texts keep their own spans. A null text counts as empty and has no spans. Words that
-    share fewer than ``min_texts`` texts with an identifier are left out.
+    occur with several texts keep their own spans. A null text counts as empty and has no spans. Words are judged for each
+    identifier, and for those in fewer than ``min_texts`` texts also by kind.
     """
     found = materialize(find_identifiers(docs, id_col, text_col), "identifiers")
     holds = F.size("identifiers") > 0

@@ -104,6 +104,14 @@ def test_words_are_masked_wherever_they_stand_in_a_text_with_the_identifier(spar
     assert found[0] == f"[TERM] {far}[EMAIL] {far}'[TERM]' {far}[EMAIL]" and found[3:] == texts[3:]
 
 
+def test_words_by_identifiers_that_occur_once_are_masked(spark):
+    # Made up: a caretaker with a new address in every text, and a visitor who is named once.
+    texts = [f"we ask zorbax at zx{i}@example.com today" for i in range(5)] + ["today we ask quillby at the desk +1 (202) 555-0100"]
+    texts += [f"we ask at the desk today {i}" for i in range(60)]
+    found = masked_texts(spark, texts)
+    assert found[:6] == ["we ask [TERM] at [EMAIL] today"] * 5 + ["today we ask [TERM] at the desk [PHONE]"] and found[6:] == texts[6:]
+
+
 def test_tokens_are_counted_as_the_unigram_tokenizer_does(spark):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
