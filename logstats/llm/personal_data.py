@@ -127,8 +127,9 @@ def _holders(held: DataFrame, min_texts: int) -> DataFrame:
 
 
 def _word_counts(docs: DataFrame, text_col: str) -> DataFrame:
-    """``(term, with_term)``: in how many texts each word stands outside mail addresses."""
+    """``(term, with_term)``: in how many different texts each word stands outside mail addresses."""
     texts = docs.select(F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
+    texts = texts.withColumn("text_key", F.xxhash64("text")).dropDuplicates(["text_key"])
     rest = F.when(F.col("text").contains(_HINTS["email"]), F.regexp_replace("text", PATTERNS["email"], " ")).otherwise(F.col("text"))
     return texts.select(F.explode(F.array_distinct(F.split(F.lower(rest), _NO_WORD))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
 

@@ -112,6 +112,13 @@ def test_words_by_identifiers_that_occur_once_are_masked(spark):
     assert found[:6] == ["we ask [TERM] at [EMAIL] today"] * 5 + ["today we ask [TERM] at the desk [PHONE]"] and found[6:] == texts[6:]
 
 
+def test_copies_of_a_text_do_not_hide_its_words(spark):
+    # Made up: a nickname in three texts, each of them copied a hundred times.
+    texts = [f"we ask zorbax at zx@example.com today {i % 3}" for i in range(300)] + [f"we ask at the desk today {i}" for i in range(300)]
+    found = masked_texts(spark, texts)
+    assert found[0] == "we ask [TERM] at [EMAIL] today 0" and found[300:] == texts[300:]
+
+
 def test_tokens_are_counted_as_the_unigram_tokenizer_does(spark):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
