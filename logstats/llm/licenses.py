@@ -8,7 +8,8 @@ licences it names and the ways in which they can be chosen.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import Any
 
 import ahocorasick
 from pyspark.sql import DataFrame
@@ -35,7 +36,7 @@ NOTICES = {
     "all rights reserved": "all-rights-reserved",
 }
 #: A tag's expression ends with its line; comment signs that close it are not part of it.
-_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]{1,1000})", re.IGNORECASE)
+_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]+)", re.IGNORECASE)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _MOST_CHOICES = 64
@@ -49,7 +50,37 @@ def parse_expression(text: str) -> set[frozenset[str]] | None:
     ``with`` binds closest, then ``and``, then ``or``. Returns None for malformed expressions and for those with over
     64 choices.
     """
-    output: list[set[frozenset[str]]] = []
+
+    def joined(operator: str, left: set, right: set) -> set | None:
+        if operator == "or":
+            found = left | right
+        elif operator == "and":
+            found = {a | b for a in left for b in right}
+        elif len(left) == len(right) == 1 and len(min(left)) == len(min(right)) == 1:
+            found = {frozenset([f"{min(min(left))} with {min(min(right))}"])}
+        else:
+            return None
+        return found if len(found) <= _MOST_CHOICES else None
+
+    return _parse(text, lambda name: {frozenset([name])}, joined)
+
+
+def expression_names(text: str) -> set[str] | None:
+    """The licences that an expression names, however many choices it offers; None for malformed expressions."""
+
+    def joined(operator: str, left: set, right: set) -> set | None:
+        if operator == "with":
+            return {f"{min(left)} with {min(right)}"} if len(left) == len(right) == 1 else None
+        small, large = sorted((left, right), key=len)
+        large |= small  # in place, so that long expressions take linear time
+        return large
+
+    return _parse(text, lambda name: {name}, joined)
+
+
+def _parse(text: str, single: Callable[[str], Any], joined: Callable[[str, Any, Any], Any]) -> Any:
+    """Evaluate an expression: ``single`` gives a name's value, ``joined`` that of an operator, or None if it has none."""
+    output: list = []
     operators: list[str] = []
 
     def apply() -> bool:
@@ -57,16 +88,8 @@ def parse_expression(text: str) -> set[frozenset[str]] | None:
         if operator == "(" or len(output) < 2:
             return False
         right, left = output.pop(), output.pop()
-        if operator == "or":
-            joined = left | right
-        elif operator == "and":
-            joined = {a | b for a in left for b in right}
-        elif len(left) == len(right) == 1 and len(min(left)) == len(min(right)) == 1:
-            joined = {frozenset([f"{min(min(left))} with {min(min(right))}"])}
-        else:
-            return False
-        output.append(joined)
-        return len(joined) <= _MOST_CHOICES
+        output.append(joined(operator, left, right))
+        return output[-1] is not None
 
     operand = True  # what may come next
     for token in _TOKEN.findall(text):
@@ -87,7 +110,7 @@ def parse_expression(text: str) -> set[frozenset[str]] | None:
             operators.append(word)
             operand = True
         elif word not in _PRECEDENCE and word not in "()" and operand:
-            output.append({frozenset([word])})
+            output.append(single(word))
             operand = False
         else:
             return None
@@ -135,10 +158,10 @@ class LicenceScanner:
         expressions = []
         for match in _TAG.finditer(text) if "icense-" in text or "ICENSE-" in text else ():
             expression = re.split(r"\*/|-->|#", match[1])[0].strip()
-            choices = parse_expression(expression)
-            if choices:
+            found = expression_names(expression)
+            if found:
                 expressions.append(expression)
-                labels.update(licence for choice in choices for licence in choice)
+                labels.update(found)
         score = 1.0 if expressions else 0.9 if notices else 0.6 if places else 0.0
         return len(words), len(places), min(places, default=None), max(places, default=None), sorted(named), sorted(labels), expressions, score
 

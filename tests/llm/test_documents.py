@@ -301,6 +301,14 @@ def test_licence_places_and_tags(spark):
     assert scan(None) == (0, 0, None, None, [], [], [], 0.0)
 
 
+def test_long_licence_expressions_keep_their_labels():
+    # Made-up names: 128 choices, and a line of over 1,000 characters.
+    scan = licenses.LicenceScanner().scan
+    for expression in (" AND ".join(f"(a{i} OR b{i})" for i in range(7)), " OR ".join(f"licence-{i}" for i in range(200))):
+        names = set(re.findall(r"[a-z0-9-]+", expression))
+        assert scan(f"SPDX-License-Identifier: {expression}\nnext line")[5:7] == (sorted(names), [expression])
+
+
 @pytest.mark.parametrize("text, choices", [
     ("MIT", [["mit"]]), ("MIT or Apache-2.0 and BSD", [["mit"], ["apache-2.0", "bsd"]]), ("(MIT or X) and Y", [["mit", "y"], ["x", "y"]]),
     ("GPL-2.0 WITH Classpath-exception-2.0 OR MIT", [["gpl-2.0 with classpath-exception-2.0"], ["mit"]]),
