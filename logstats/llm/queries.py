@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstats.llm import benchmark_overlap, language, licenses, near_duplicates, packing, personal_data, quality, token_counts
+from logstats.llm import benchmark_overlap, language, licenses, near_duplicates, packing, personal_data, quality, quality_rules, token_alignment, token_counts, whitening
+from logstats.llm.stored import store_table
 from logstats.sources.tables import read_table
 
 
@@ -72,3 +73,36 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("bigint").alias("n_near_items"))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents stay: neither very short nor mostly repeated, and not rejected by rules learned from the labelled ones."""
+    counts = store_table(quality_rules.document_counts(read_table(spark, folder, "documents")), "document_counts")
+    labels = read_table(spark, folder, "labels")
+    rules = quality_rules.train_rules(counts, labels, labels["quality"])
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return counts.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & quality_rules.accepted_by(rules)).alias("kept"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in whitened coordinates of the first eight principal components, as fixed-point numbers.
+
+    ``deviation`` is null where the exact number exceeds a bigint.
+    """
+    rows = whitening.complete_vectors(read_table(spark, folder, "embeddings"), "embedding")
+    rows = rows.select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000).alias("x"))
+    found = whitening.principal_components(rows, "x", 8)
+    sums = F.array(*(F.lit(int(s)) for s in found.sums)).cast("array<bigint>")
+    apart = F.transform("x", lambda x, i: F.try_subtract(F.try_multiply(x, F.lit(found.rows)), F.get(sums, i)))
+    deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*(F.lit(float(e)) for e in found.explained)).cast("array<double>")
+    rows = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(found.whiten(F.col("x"))).alias("place", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(found.rows).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(found.identity_error).alias("identity_error"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies go together in every document, to carry what was learned with one over to the other."""
+    return token_alignment.align_tokenizers(read_table(spark, folder, "documents"))
