@@ -1,32 +1,21 @@
 """Column expressions used by the readers and operators. All are built-in Spark expressions."""
 
 from logstats.functions.fields import field, is_eight_digits, is_int32, is_int64, split_fields
-from logstats.functions.hashing import murmur3_32, with_murmur3
-from logstats.functions.net import ipv4_number, ipv4_number_loose, url_host
+from logstats.functions.net import ipv4_number, url_host
 from logstats.functions.text import tokens
-from logstats.functions.time import (
-    game_event_time,
-    hour_of,
-    month_of,
-    shift_days,
-)
+from logstats.functions.time import hour_of, month_of
 from logstats.functions.json import compact_json
 
 __all__ = [
     "compact_json",
     "field",
-    "game_event_time",
     "hour_of",
     "ipv4_number",
-    "ipv4_number_loose",
     "is_eight_digits",
     "is_int32",
     "is_int64",
     "month_of",
-    "murmur3_32",
-    "shift_days",
     "split_fields",
     "tokens",
     "url_host",
-    "with_murmur3",
 ]

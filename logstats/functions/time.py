@@ -1,4 +1,4 @@
-"""Date and time columns: month and hour slices of log strings, game event times, day shifts."""
+"""Date and time columns: month and hour slices of log strings, playback times."""
 
 from __future__ import annotations
 
@@ -10,11 +10,6 @@ from logstats.functions.fields import ColumnOrName, _col
 #: Where the two-character hour sits in each playback time field (1-based start position).
 HOUR_POSITIONS = {"month": 9, "startPlayTime": 12, "endPlayTime": 12}
 
-# Game event time: 'yyyy年M月d日,<weekday>,H:m:s', month, day and clock parts one or two digits.
-GAME_TIME_PATTERN = (
-    r"^([0-9]{4})年([0-9]{1,2})月([0-9]{1,2})日,[^,]*,([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])\z"
-)
-
 
 def month_of(date: ColumnOrName) -> Column:
     """First six characters of a ``yyyyMMdd`` date: the ``yyyyMM`` month."""
@@ -30,21 +25,7 @@ def hour_of(c: ColumnOrName, source: str = "month") -> Column:
     return F.substring(_col(c), HOUR_POSITIONS[source], 2)
 
 
-def game_event_time(text: ColumnOrName) -> Column:
-    """Local timestamp of a game time field; NULL unless it names a real date and time."""
-    t = _col(text)
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, GAME_TIME_PATTERN, i)
-
-    canonical = F.concat(
-        part(1), F.lit("-"), F.lpad(part(2), 2, "0"), F.lit("-"), F.lpad(part(3), 2, "0"),
-        F.lit(" "), F.lpad(part(4), 2, "0"), F.lit(":"), F.lpad(part(5), 2, "0"),
-        F.lit(":"), F.lpad(part(6), 2, "0"),
-    )
-    return F.when(t.rlike(GAME_TIME_PATTERN), canonical.try_cast("timestamp_ntz"))
-
-
-def shift_days(text: ColumnOrName, days: int, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Parse ``text`` with ``fmt`` and move it by whole calendar days (time of day kept)."""
-    ts = F.try_to_timestamp(_col(text), F.lit(fmt)).cast("timestamp_ntz")
-    return F.timestamp_add("DAY", F.lit(days), ts)
+def play_time(c: ColumnOrName) -> Column:
+    """Local timestamp of a ``yyyy-MM-dd HH:mm:ss`` field; NULL unless it names a real date and time."""
+    t = _col(c)
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), t.try_cast("timestamp_ntz"))

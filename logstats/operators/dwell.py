@@ -1,4 +1,4 @@
-"""Base-station dwell time: how long subscribers stay at each station, and their top stations."""
+"""Base stations: how long subscribers stay at each of them, their top stations, and how they move between stations."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from logstats.operators.ranking import with_previous
 
 ENTER = "1"
 
@@ -45,3 +46,16 @@ def dwell_with_coordinates(dwell: DataFrame, stations: DataFrame) -> DataFrame:
 def top_located_stations(dwell: DataFrame, stations: DataFrame, k: int = 2) -> DataFrame:
     """Top ``k`` stations per subscriber among those with coordinates (joined before ranking)."""
     return rank_stations(dwell_with_coordinates(dwell, stations), k)
+
+
+def station_flows(station_log: DataFrame) -> DataFrame:
+    """``from_station, to_station, moves, subscribers``: how often subscribers went from one station to another.
+
+    A move is two neighbouring enters of a subscriber, by time and then station, at different stations. Repeated events count once.
+    Events are ordered over all subscribers at once, so one with very many events is spread over tasks.
+    """
+    enters = station_log.where(F.col("flag") == ENTER).select("mobile", "time", "station").distinct()
+    steps = with_previous(enters, ["mobile", "time", "station"])
+    moves = steps.where((F.col("previous.mobile") == F.col("mobile")) & (F.col("previous.station") != F.col("station")))
+    per_mobile = moves.groupBy(F.col("previous.station").alias("from_station"), F.col("station").alias("to_station"), "mobile").agg(F.count("*").alias("n"))
+    return per_mobile.groupBy("from_station", "to_station").agg(F.sum("n").cast("bigint").alias("moves"), F.count("*").alias("subscribers"))

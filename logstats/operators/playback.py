@@ -1,12 +1,12 @@
-"""Playback statistics: hourly profiles, rankings and totals of titles and plays."""
+"""Playback statistics: hourly profiles, rankings, totals, concurrent plays and titles watched together."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from logstats.functions.hashing import with_murmur3
-from logstats.functions.time import hour_of
+from logstats.functions.time import hour_of, play_time
 from logstats.operators.ranking import top_ranked
 from logstats.operators.relational import filter_equals
 
@@ -96,5 +96,71 @@ def top_n_plays(play: DataFrame, n: int = 2, min_seconds: int = 20) -> DataFrame
 
 
 def with_device_hash(play: DataFrame) -> DataFrame:
-    """``mac, mediaId, mac_hash``: a 32-bit Murmur3 (seed 42) of the box address, for bucketing boxes."""
-    return with_murmur3(play.select("mac", "mediaId"), "mac", "mac_hash")
+    """``mac, mediaId, mac_hash``: the 32-bit hash of the box address that Spark SQL's ``hash`` gives, for bucketing boxes."""
+    return play.select("mac", "mediaId", F.hash("mac").alias("mac_hash"))
+
+
+def timed_plays(play: DataFrame, line: str) -> DataFrame:
+    """``play`` with ``start`` and ``end`` as timestamps, once for each value of the column ``line``.
+
+    Plays whose times aren't real, or that don't end after their start and within 24 hours, are left out.
+    """
+    timed = play.withColumns({"start": play_time("startPlayTime"), "end": play_time("endPlayTime")})
+    day = F.expr("interval 24 hours")
+    return timed.where((F.col("end") > F.col("start")) & (F.col("end") <= F.col("start") + day)).dropDuplicates([line])
+
+
+def peak_concurrent_plays(plays: DataFrame) -> DataFrame:
+    """``day, peak, peak_time``: the most plays running at one moment of each day, and the first such moment.
+
+    ``plays`` has ``start`` and ``end``, which is excluded; a play across midnight runs on both days. Starts and ends are summed up per second
+    before the running sum, so a day has at most 86,400 rows to add, however many plays it has.
+    """
+    midnight = F.to_date("end").cast("timestamp_ntz")
+    next_day = (F.to_date("start") < F.to_date("end")) & (F.col("end") > midnight)
+    change = lambda at, by: F.struct(at.alias("at"), F.lit(by).alias("by"))
+    ends_same_day = F.to_date("start") == F.to_date("end")
+    changes = F.when(ends_same_day, F.array(change(F.col("start"), 1), change(F.col("end"), -1))).when(
+        next_day, F.array(change(F.col("start"), 1), change(midnight, 1), change(F.col("end"), -1))).otherwise(F.array(change(F.col("start"), 1)))
+    seconds = plays.select(F.inline(changes)).groupBy("at").agg(F.sum("by").alias("by"))
+    running = F.sum("by").over(Window.partitionBy("day").orderBy("at"))
+    counted = seconds.withColumn("day", F.to_date("at")).withColumn("running", running)
+    top = F.min(F.struct((-F.col("running")).alias("fewer"), "at")).alias("top")
+    return counted.groupBy("day").agg(top).select("day", (-F.col("top.fewer")).alias("peak"), F.col("top.at").alias("peak_time"))
+
+
+def also_watched(play: DataFrame, n: int = 10) -> DataFrame:
+    """``mediaId, also_mediaId, together, similarity, rank``: the ``n`` titles that share most viewers with each title.
+
+    A viewer is a box on one day of the start time. ``similarity`` is the share of viewers of both titles among those of either one; ties go by
+    ``together``, then by id. Viewers with the same titles are counted before titles are paired, and pairs are summed before they are shuffled.
+    """
+    titles = play.select("mac", F.substring("startPlayTime", 1, 10).alias("day"), "mediaId").distinct()
+    viewers = titles.groupBy("mediaId").agg(F.count("*").alias("viewers"))
+    baskets = titles.groupBy("mac", "day").agg(F.array_sort(F.collect_set("mediaId")).alias("titles")).where(F.size("titles") > 1)
+    baskets = baskets.groupBy("titles").agg(F.count("*").alias("times"))
+    first = baskets.select("times", "titles", F.posexplode("titles").alias("place", "a"))
+    pairs = first.select("times", "a", F.explode(F.slice("titles", F.col("place") + 2, F.size("titles"))).alias("b"))
+    pairs = pairs.groupBy("a", "b").agg(F.sum("times").cast("bigint").alias("together"))
+    of = lambda key: viewers.select(F.col("mediaId").alias(key), F.col("viewers").alias(f"of_{key}"))
+    either = F.col("of_a") + F.col("of_b") - F.col("together")
+    pairs = pairs.join(of("a"), "a").join(of("b"), "b").withColumn("similarity", F.col("together") / either)
+    ways = F.array(F.struct(F.col("a").alias("mediaId"), F.col("b").alias("also_mediaId")), F.struct(F.col("b").alias("mediaId"), F.col("a").alias("also_mediaId")))
+    both = pairs.select(F.inline(ways), "together", "similarity")
+    order = Window.partitionBy("mediaId").orderBy(F.desc("similarity"), F.desc("together"), F.asc("also_mediaId"))
+    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+
+
+#: Columns of the playback history, for both log layouts.
+HISTORY = (
+    "day date, mac string, version string, typecode string, sp string, region string, area string, mediaId int, mediaName string, columnId int, "
+    "columnName string, contentId int, contentName string, definition string, showTimeLength bigint, startPlayTime string, endPlayTime string, "
+    "playTimeLength bigint, playType int, chargeType int, month string")
+
+
+def history_rows(play: DataFrame) -> DataFrame:
+    """Plays of either layout in the columns of ``HISTORY``; ``day`` is the date of a real start time, and missing columns are null."""
+    day = F.to_date(play_time("startPlayTime"))
+    columns = {name: kind for name, kind in (c.split() for c in HISTORY.split(", "))}
+    return play.select(day.alias("day"), *(
+        (F.col(c) if c in play.columns else F.lit(None).cast(t)).alias(c) for c, t in columns.items() if c != "day"))

@@ -1,4 +1,4 @@
-"""Ranks over a total order, computed without moving all rows into one task."""
+"""Ranks and neighbours over a total order, computed without moving all rows of a group into one task."""
 
 from __future__ import annotations
 
@@ -45,3 +45,19 @@ def top_ranked(df: DataFrame, order: list[Column], n: int | None, name: str = "r
         return global_rank(df, order, name)
     top = df.orderBy(*order).limit(n)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def with_previous(df: DataFrame, order: list[str], name: str = "previous") -> DataFrame:
+    """Adds ``name``: the row before each row in ascending ``order``, as a struct; null for the first row of all.
+
+    The rows are range-partitioned by the whole order, so even the rows of one hot key are spread. Rows look back within their own
+    range, and the first row of a range takes the last one of the range before from a table with one row for each range.
+    """
+    row = F.struct(*df.columns)
+    ordered = df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos"))
+    ordered = materialize(ordered, "ordered")
+    last = ordered.groupBy("_part").agg(F.max_by(row, F.col("_pos")).alias("_row"))
+    carried = last.select("_part", F.lag("_row").over(Window.orderBy("_part")).alias("_carried"))  # as many rows as ranges
+    before = F.lag(row).over(Window.partitionBy("_part").orderBy("_pos"))
+    looked = ordered.withColumn(name, before).join(F.broadcast(carried), "_part")
+    return looked.select(*df.columns, F.coalesce(name, "_carried").alias(name))

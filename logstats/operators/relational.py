@@ -1,32 +1,18 @@
-"""General relational helpers: parameterised SQL over named frames, filters, sorts and top-n."""
+"""General relational helpers: filters and top-n."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def run_sql(spark: SparkSession, query: str, args: Mapping[str, Any] | None = None, **tables: DataFrame) -> DataFrame:
-    """Run ``query`` with values bound as named parameters (``:name``) and frames as ``{name}``.
-
-    Values are never spliced into the text, so a title or an id cannot change the query.
-    """
-    return spark.sql(query, args=dict(args or {}), **tables)
-
-
 def filter_equals(df: DataFrame, column: str, value: Any) -> DataFrame:
     """Rows whose ``column`` equals ``value`` (a literal or a column expression)."""
     return df.where(F.col(column) == (value if isinstance(value, Column) else F.lit(value)))
 
 
-def sort_by_keys(df: DataFrame, *order: Column | str) -> DataFrame:
-    """Global sort, e.g. ``sort_by_keys(df, F.desc("score"), F.asc("age"))``."""
-    return df.orderBy(*order)
-
-
 def top_n(df: DataFrame, predicate: Column, order: list[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows satisfying ``predicate`` in ``order`` (each task keeps only ``n``)."""
     return df.where(predicate).orderBy(*order).limit(n)

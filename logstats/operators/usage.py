@@ -35,11 +35,6 @@ def with_month(launch: DataFrame, date: str = "date") -> DataFrame:
     return launch.withColumn("month", month_of(date))
 
 
-def distinct_rows(df: DataFrame, *columns: str) -> DataFrame:
-    """Distinct combinations of ``columns`` (all columns when none are named)."""
-    return (df.select(*columns) if columns else df).distinct()
-
-
 def months_present(launch: DataFrame) -> DataFrame:
     """``month``: the months that have at least one launch."""
     return with_month(launch.select("date")).select("month").distinct()
@@ -407,3 +402,24 @@ def band_shares(bands: DataFrame) -> DataFrame:
         "month", "ordinal", "band", "count",
         (F.try_divide(F.col("count").cast("double"), F.col("total")) * 100).alias("percentage"),
     )
+
+
+def rate_band(rate: Column) -> Column:
+    """The band of a box rate; a missing rate is ``zero``."""
+    return F.when(rate.isNull(), "zero").when(rate < 0.3, "three").when(rate < 0.6, "six").otherwise("one")
+
+
+def band_changes(registry: DataFrame, rates: DataFrame, months: dict[str, str]) -> DataFrame:
+    """``month, from_band, to_band, boxes``: how many registered boxes went from one band to another.
+
+    ``months`` maps each month to report on to the earlier one that it is compared with. ``rates`` has ``mac, month, powerOnRate``. Boxes are the
+    distinct registry addresses.
+    """
+    boxes = normalize_registry(registry).where(F.col("mac").isNotNull()).select("mac").distinct()
+    rated = rates.where(F.col("month").isin([*months, *months.values()])).groupBy("mac").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "powerOnRate"))).alias("rates"))  # one entry for each month
+    pairs = F.array(*(F.struct(F.lit(m).alias("month"), F.lit(b).alias("before")) for m, b in sorted(months.items())))
+    pairs = pairs if months else F.array().cast("array<struct<month:string,before:string>>")
+    rows = boxes.join(rated, "mac", "left").select("rates", F.inline(pairs))
+    band = lambda month: rate_band(F.try_element_at("rates", F.col(month)))
+    return rows.groupBy("month", band("before").alias("from_band"), band("month").alias("to_band")).agg(F.count("*").alias("boxes"))

@@ -9,25 +9,19 @@ from pyspark.sql import functions as F
 
 from logstats.config import run_folder
 from logstats.operators import kpi as K
-from logstats.sinks.files import write_parquet
-from logstats.sources.delimited import Parsed
-from logstats.sources.logs import parse_game_events
+from logstats.sinks.files import store_parsed
+from logstats.sources.logs import parse_game_events, tag_game_events
 from logstats.sources.tables import read_table
 
 
-def _parsed(spark: SparkSession, root: str) -> Parsed:
-    return parse_game_events(read_table(spark, root, "game_lines"))
-
-
 def _events(spark: SparkSession, root: str) -> DataFrame:
-    return _parsed(spark, root).rows
+    return parse_game_events(read_table(spark, root, "game_lines")).rows
 
 
 def game_event_ingest(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Typed game events with a local timestamp; bad lines go to a quarantine table."""
-    parsed = _parsed(spark, root)
-    write_parquet(parsed.rejected, quarantine or run_folder(spark, "game_quarantine"), mode="append")
-    return parsed.rows
+    tagged = tag_game_events(read_table(spark, root, "game_lines"))
+    return store_parsed(tagged, run_folder(spark, "game_rows"), quarantine or run_folder(spark, "game_quarantine"))
 
 
 def game_events_in_window(spark: SparkSession, root: str, types: Sequence[str] = ("1", "2"),

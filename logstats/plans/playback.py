@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from logstats.config import materialize, run_folder
 from logstats.operators import playback as P
 from logstats.plans import inputs
-from logstats.sinks.files import write_csv, write_parquet
+from logstats.sinks.files import append_new_rows, store_parsed, write_csv
 from logstats.sinks.publish import KeyValueClient, apply_commands, list_commands
-from logstats.sources.delimited import PLAY, parse_delimited
+from logstats.sources.delimited import PLAY, PLAY_LEGACY, parse_delimited, tag_delimited
 from logstats.sources.tables import read_table
 
 #: Seconds a published hourly list lives (seven days).
@@ -21,16 +21,27 @@ TRACK_TTL = 604800
 
 def play_log_ingest(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Typed rows of the current 19-field playback layout; malformed lines are quarantined."""
-    parsed = inputs.play_parsed(spark, root)
-    write_parquet(parsed.rejected, quarantine or run_folder(spark, "play_quarantine"), mode="append")
-    return parsed.rows
+    tagged = tag_delimited(read_table(spark, root, "play_lines"), PLAY)
+    return store_parsed(tagged, run_folder(spark, "play_rows"), quarantine or run_folder(spark, "play_quarantine"))
 
 
 def legacy_play_log_ingest(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Typed rows of the older 19-field playback layout; malformed lines are quarantined."""
-    parsed = inputs.legacy_play_parsed(spark, root)
-    write_parquet(parsed.rejected, quarantine or run_folder(spark, "legacy_play_quarantine"), mode="append")
-    return parsed.rows
+    tagged = tag_delimited(read_table(spark, root, "legacy_play_lines"), PLAY_LEGACY)
+    return store_parsed(tagged, run_folder(spark, "legacy_play_rows"), quarantine or run_folder(spark, "legacy_play_quarantine"))
+
+
+def unified_play_history(spark: SparkSession, root: str, store: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """One typed history of the plays in both log layouts, stored by day.
+
+    Each distinct play is stored once, also if a run is repeated or its logs overlap with earlier ones. Malformed lines go to a quarantine table
+    with their file. Returns the whole stored history.
+    """
+    quarantine = quarantine or run_folder(spark, "history_quarantine")
+    plays = [
+        P.history_rows(store_parsed(tag_delimited(read_table(spark, root, table), layout), run_folder(spark, f"{table}_rows"), quarantine))
+        for table, layout in (("play_lines", PLAY), ("legacy_play_lines", PLAY_LEGACY))]
+    return append_new_rows(plays[0].unionByName(plays[1]), store or run_folder(spark, "play_history"), "day")
 
 
 def play_file(day: str) -> str:
@@ -126,6 +137,17 @@ def media_completion_rate(spark: SparkSession, root: str) -> DataFrame:
     return P.completion_rates(inputs.play(spark, root))
 
 
+def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the most plays running at the same moment and when that was reached, to size the video servers."""
+    lines = read_table(spark, root, "play_lines").withColumn("line", F.md5("value"))
+    return P.peak_concurrent_plays(P.timed_plays(parse_delimited(lines, PLAY, keep=("line",)).rows, "line").select("start", "end"))
+
+
+def also_watched_titles(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """For each title, the ``n`` titles most often watched by the same guests, for a suggestion row on the hotel screen."""
+    return P.also_watched(inputs.play(spark, root), n)
+
+
 def play_totals(spark: SparkSession, root: str) -> DataFrame:
     """Number of plays and of distinct boxes that played anything."""
     return P.play_totals(inputs.play(spark, root))
@@ -142,7 +164,7 @@ def rank_media_by_watch_time(spark: SparkSession, root: str, n: int | None = Non
 
 
 def play_device_hash(spark: SparkSession, root: str) -> DataFrame:
-    """Each play with a 32-bit Murmur3 hash (seed 42) of its box address."""
+    """Each play with a 32-bit hash of its box address."""
     return P.with_device_hash(inputs.play(spark, root))
 
 

@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from logstats.config import materialize, run_folder
 from logstats.functions.json import compact_json
 from logstats.functions.time import month_of
+from logstats.operators import audit as A
 from logstats.operators import usage as U
 from logstats.plans import inputs
 from logstats.plans.inputs import PowerOnSource
-from logstats.sinks.files import write_band_report, write_parquet, write_partitions_replacing
+from logstats.sinks.files import store_parsed, write_band_report, write_parquet, write_partitions_replacing
 from logstats.sinks.jdbc import jdbc_url, write_jdbc
 from logstats.sinks.publish import KeyValueClient, apply_commands, hash_commands, value_commands
 from logstats.sources.files import read_launch_parquet
-from logstats.sources.launch_json import parse_launch_json
+from logstats.sources.delimited import LAUNCH, tag_delimited
+from logstats.sources.launch_json import parse_launch_json, tag_launch_json
 from logstats.sources.registry import normalize_registry
 from logstats.sources.tables import read_table
 
@@ -37,9 +39,8 @@ def launch_log_ingest(spark: SparkSession, root: str, quarantine: str | None = N
     A line is valid with at least six ``\\x01`` fields (empty trailing fields count) and an
     eight-digit date in field six. Rejected lines keep their file, raw text and reason.
     """
-    parsed = inputs.launch_parsed(spark, root)
-    write_parquet(parsed.rejected, quarantine or run_folder(spark, "launch_quarantine"), mode="append")
-    return parsed.rows
+    tagged = tag_delimited(read_table(spark, root, "launch_lines"), LAUNCH)
+    return store_parsed(tagged, run_folder(spark, "launch_rows"), quarantine or run_folder(spark, "launch_quarantine"))
 
 
 def launch_log_compaction(spark: SparkSession, root: str, target: str | None = None, **source: Unpack[PowerOnSource]) -> DataFrame:
@@ -69,9 +70,29 @@ def launch_json_ingest(spark: SparkSession, root: str, run_date: str | None = No
 
     With ``run_date`` every line is dated by it, otherwise by the date in its file name.
     """
-    parsed = parse_launch_json(read_table(spark, root, "launch_json"), run_date)
-    write_parquet(parsed.rejected, quarantine or run_folder(spark, "launch_json_quarantine"), mode="append")
-    return parsed.rows
+    tagged = tag_launch_json(read_table(spark, root, "launch_json"), run_date)
+    return store_parsed(tagged, run_folder(spark, "launch_json_rows"), quarantine or run_folder(spark, "launch_json_quarantine"))
+
+
+def registry_audit(spark: SparkSession, root: str, **source: Unpack[PowerOnSource]) -> DataFrame:
+    """Registry entries that make the usage reports wrong: unusable addresses, boxes in several hotels, unregistered and misspelt boxes."""
+    return A.registry_audit(inputs.registry(spark, root, **source), inputs.launch(spark, root, **source))
+
+
+def monthly_usage_update(spark: SparkSession, root: str, store: str | None = None, **source: Unpack[PowerOnSource]) -> DataFrame:
+    """Add months to the stored box rates, and count the boxes that changed between usage bands since the month before.
+
+    The months of the log (or those named in ``months``) replace what ``store`` holds of them; its other months stay. Each is compared with
+    the latest earlier month of the store, so months can be added one by one or together. The first month has none and gives no rows.
+    """
+    store = store or run_folder(spark, "box_rates")
+    rates = U.device_month_rates(inputs.launch(spark, root, **source))
+    seen = Observation()
+    write_partitions_replacing(rates.observe(seen, F.collect_set("month").alias("months")), store, ["month"])
+    stored = spark.read.schema(rates.schema).parquet(store)
+    held = [r.month for r in stored.select("month").distinct().collect()]  # a few months a year
+    before = {m: max(h for h in held if h < m) for m in seen.get.get("months") or [] if min(held) < m}
+    return materialize(U.band_changes(inputs.registry(spark, root, **source), stored, before), "band_changes")
 
 
 # --------------------------------------------------------------------------------------------

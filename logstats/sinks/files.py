@@ -44,6 +44,19 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
     writer.parquet(path)
 
 
+def store_parsed(tagged: DataFrame, path: str, quarantine: str) -> DataFrame:
+    """Store the lines of a log in one pass over it, and return the valid ones as stored.
+
+    ``tagged`` has the fields of valid lines and ``value, reason`` of the others. Those are then added to ``quarantine``, with their file
+    where it is known, from the stored rows.
+    """
+    tagged.withColumn("rejected", F.col("reason").isNotNull()).write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("rejected").parquet(path)
+    stored = tagged.sparkSession.read.schema(tagged.schema.add("rejected", "boolean")).parquet(path)
+    reject = [c for c in ("file", "value", "reason") if c in tagged.columns]
+    write_parquet(stored.where("rejected").select(*reject), quarantine, mode="append")
+    return stored.where("not rejected").drop("value", "reason", "rejected")
+
+
 def write_partitions_replacing(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it contains.
 
@@ -61,6 +74,22 @@ def write_partitions_replacing(df: DataFrame, path: str, partition_by: list[str]
     )
 
 
+def append_new_rows(df: DataFrame, path: str, partition_by: str) -> DataFrame:
+    """Add the rows of ``df`` that the table at ``path`` doesn't hold yet, each once, and return the table.
+
+    Rows are compared in all columns, with those of the same partitions only. As nothing is rewritten, a repeated or resumed run adds nothing
+    twice, and other partitions aren't touched. One run at a time may write to a table.
+    """
+    spark = df.sparkSession
+    table = lambda: spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    df.limit(0).write.mode("append").partitionBy(partition_by).parquet(path)
+    touched = df.select(F.col(partition_by).alias("_touched")).distinct()
+    held = table().join(touched, F.col(partition_by).eqNullSafe(F.col("_touched")), "left_semi")
+    new = df.subtract(held).sortWithinPartitions(partition_by)
+    new.write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(partition_by).parquet(path)
+    return table()
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Header-less CSV export; values keep their leading and trailing spaces."""
     keep = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}

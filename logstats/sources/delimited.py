@@ -113,6 +113,25 @@ def _validity(fields: Column, layout: Layout) -> Column:
     return reason
 
 
+def _typed(fields: Column, layout: Layout, valid: Column | None = None) -> list[Column]:
+    """The layout's fields with their types; with ``valid``, null for other lines."""
+    values = [field(fields, pos) if t == "string" else field(fields, pos).cast(t) for pos, (_, t) in enumerate(layout.fields, start=1)]
+    return [(v if valid is None else F.when(valid, v)).alias(n) for v, n in zip(values, layout.names)]
+
+
+def tag_delimited(lines: DataFrame, layout: Layout, value: str = "value", keep: tuple[str, ...] = ("file",)) -> DataFrame:
+    """Valid and invalid lines in one table, so that both can be stored in one pass.
+
+    Valid lines have their typed fields, the others their raw ``value`` and the ``reason``; the other columns are null.
+    """
+    text = F.col(value)
+    valid = F.coalesce(text.rlike(line_pattern(layout)), F.lit(False))
+    fields = split_fields(text, layout.sep)
+    return lines.select(
+        *[c for c in keep if c in lines.columns], *_typed(fields, layout, valid),
+        F.when(~valid, text).alias("value"), F.when(~valid, _validity(fields, layout)).alias("reason"))
+
+
 def parse_delimited(
     lines: DataFrame,
     layout: Layout,
@@ -131,10 +150,7 @@ def parse_delimited(
     text = F.col(value)
     valid = F.coalesce(text.rlike(line_pattern(layout)), F.lit(False))
     fields = split_fields(text, layout.sep)
-    typed = [
-        (field(fields, pos) if t == "string" else field(fields, pos).cast(t)).alias(n)
-        for pos, (n, t) in enumerate(layout.fields, start=1)
-    ]
+    typed = _typed(fields, layout)
     if on_error == "fail":
         guard = F.when(
             ~valid, F.raise_error(F.concat(F.lit(f"malformed {layout.name} line: "), text))

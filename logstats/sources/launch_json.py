@@ -13,29 +13,30 @@ def file_date(file_col: str = "file") -> F.Column:
     return F.substring(F.substring_index(F.col(file_col), "/", -1), 1, 8)
 
 
-def parse_launch_json(lines: DataFrame, run_date: str | None = None) -> Parsed:
-    """``file, mac, date`` of each JSON line whose key ``mac`` (exact name) holds a string.
+def tag_launch_json(lines: DataFrame, run_date: str | None = None) -> DataFrame:
+    """``file, mac, date`` of each JSON line whose key ``mac`` (exact name) holds a string; ``value, reason`` of the others.
 
     Lines that are not JSON objects, or whose ``mac`` is missing, null or not a string, are
-    rejected. With ``run_date`` (``yyyyMMdd``) every row is stamped with it; otherwise the date
+    rejected, and so are objects that repeat a key, as it is open which of its values counts. With ``run_date`` (``yyyyMMdd``) every row is stamped with it; otherwise the date
     is taken from the file name, as the daily files are named ``yyyyMMdd…``.
     """
     doc = F.try_parse_json(F.col("value"))
     mac = F.variant_get(doc, "$.mac", "variant")
+    date = F.lit(run_date) if run_date is not None else file_date()
     staged = lines.select(
-        "file",
-        "value",
-        F.when(F.schema_of_variant(mac) == F.lit("STRING"), F.variant_get(doc, "$.mac", "string")).alias("_mac"),
+        "file", "value", date.alias("date"),
+        F.when(F.schema_of_variant(mac) == F.lit("STRING"), F.variant_get(doc, "$.mac", "string")).alias("mac"),
         F.when(doc.isNull(), F.lit("not JSON"))
         .when(~F.schema_of_variant(doc).startswith("OBJECT"), F.lit("not an object"))
         .when(F.coalesce(F.schema_of_variant(mac), F.lit("")) != F.lit("STRING"), F.lit("no string mac"))
-        .alias("_reason"),
-    )
-    date = F.lit(run_date) if run_date is not None else file_date()
-    rows = staged.where(F.col("_reason").isNull()).select(
-        "file", F.col("_mac").alias("mac"), date.alias("date")
+        .alias("reason"),
     )
-    rejected = staged.where(F.col("_reason").isNotNull()).select(
-        "file", "value", F.col("_reason").alias("reason")
-    )
-    return Parsed(rows, rejected)
+    valid = F.col("reason").isNull()
+    return staged.select("file", F.when(valid, F.col("mac")).alias("mac"), F.when(valid, F.col("date")).alias("date"), F.when(~valid, F.col("value")).alias("value"), "reason")
+
+
+def parse_launch_json(lines: DataFrame, run_date: str | None = None) -> Parsed:
+    """The two parts of ``tag_launch_json``: ``file, mac, date`` and ``file, value, reason``."""
+    tagged = tag_launch_json(lines, run_date)
+    valid = F.col("reason").isNull()
+    return Parsed(tagged.where(valid).select("file", "mac", "date"), tagged.where(~valid).select("file", "value", "reason"))

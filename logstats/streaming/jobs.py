@@ -16,13 +16,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logstats.functions.time import hour_of
 from logstats.functions.net import url_host
 from logstats.functions.fields import field, split_fields
 from logstats.sources.delimited import PLAY, parse_delimited
+from logstats.sources.registry import normalize_registry
+from logstats.sources.tables import read_table
 from logstats.streaming import runner as R
 from logstats.streaming import words as W
+from logstats.streaming.backlog import limited_stream
 from logstats.streaming.sources import decode_body, from_offsets, stream_table
 
 WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, word string, count bigint, batch_id bigint"
@@ -41,14 +45,13 @@ def stream_running_word_count(spark: SparkSession, root: str, output: str | None
                               messages: DataFrame | None = None) -> DataFrame:
     """Running total per word over the ``words`` topic, kept in checkpointed state.
 
-    Every batch emits the updated totals; the result is each word's latest total.
+    Every batch emits the updated totals; the result is read from the state.
     """
     out, ckpt = R.stream_folders(spark, "stream_running_word_count", output, checkpoint)
     words = W.stream_words(_topic(spark, root, "words", max_files_per_trigger, messages), time=None)
     counts = W.running_word_count(words)
     R.run_available(counts, out, ckpt, mode="update")
-    emitted = R.read_output(spark, out, "word string, count bigint, batch_id bigint")
-    return R.latest_per_key(emitted, ["word"])
+    return R.stored_totals(spark, ckpt)
 
 
 def stream_message_word_count(spark: SparkSession, root: str, topic: str = "words", field: str = "value",
@@ -63,8 +66,7 @@ def stream_message_word_count(spark: SparkSession, root: str, topic: str = "word
     chosen = from_offsets(_topic(spark, root, topic, max_files_per_trigger, messages), starting)
     counts = W.running_word_count(W.stream_words(chosen, field=field, time=None))
     R.run_available(counts, out, ckpt, mode="update")
-    emitted = R.read_output(spark, out, "word string, count bigint, batch_id bigint")
-    return R.latest_per_key(emitted, ["word"])
+    return R.stored_totals(spark, ckpt)
 
 
 def _window_partials(spark: SparkSession, root: str, job: str, size: str, slide: str, start: str,
@@ -111,33 +113,66 @@ def stream_window_word_share(spark: SparkSession, root: str, output: str | None
     return W.window_word_share(counts)
 
 
+def _limited_plays(spark: SparkSession, root: str, checkpoint: str, max_files: int, records: int, every: str | None,
+                   messages: DataFrame | None) -> tuple[DataFrame, StreamingQuery | None]:
+    """The ``plays`` topic, with at most ``records`` messages of each partition in a batch, and the query to stop in the end.
+
+    A stream given as ``messages`` keeps its own limit.
+    """
+    plays = _topic(spark, root, "plays", max_files, messages)
+    return (plays, None) if messages is not None else limited_stream(plays, checkpoint, records, every)
+
+
 def stream_play_messages(spark: SparkSession, root: str, output: str | None = None,
                          checkpoint: str | None = None, max_files_per_trigger: int = 16,
-                         messages: DataFrame | None = None) -> DataFrame:
-    """Every ``plays`` message exactly once, as consumed batch by batch: partition, offset, key, value."""
+                         messages: DataFrame | None = None, records_per_partition: int = 10_000, every: str | None = None) -> DataFrame:
+    """Every ``plays`` message exactly once, as consumed batch by batch: partition, offset, key, value.
+
+    A batch takes at most ``records_per_partition`` messages of each partition. With ``every`` the job runs one batch at that interval until its
+    queries are stopped, so ``every="1 second"`` makes this a limit for each second.
+    """
     out, ckpt = R.stream_folders(spark, "stream_play_messages", output, checkpoint)
-    plays = _topic(spark, root, "plays", max_files_per_trigger, messages).select(
-        "msg_partition", "offset", "key", "value"
-    )
-    R.run_available(plays, out, ckpt, mode="append")
+    plays, feeding = _limited_plays(spark, root, ckpt, max_files_per_trigger, records_per_partition, every, messages)
+    R.run_available(plays.select("msg_partition", "offset", "key", "value"), out, ckpt, mode="append", every=every)
+    if feeding:
+        feeding.stop()
     emitted = spark.read.schema(
         "msg_partition int, offset bigint, key string, value string, batch_id bigint"
     ).parquet(out)
     return emitted.dropDuplicates(["msg_partition", "offset"]).drop("batch_id")
 
 
+def stream_hotel_viewing(spark: SparkSession, root: str, output: str | None = None,
+                         checkpoint: str | None = None, max_files_per_trigger: int = 16,
+                         messages: DataFrame | None = None, registry: DataFrame | None = None,
+                         records_per_partition: int = 10_000, every: str | None = None) -> DataFrame:
+    """``window_start, customerId, plays, boxes``: plays and watching boxes per hotel and ten minutes, for an operations screen.
+
+    The state keeps the plays of every box and window, so messages count however late they are, and boxes are exact. A box counts for
+    each hotel that lists it, and for a null hotel if none does. ``records_per_partition`` and ``every`` work as in ``stream_play_messages``.
+    """
+    out, ckpt = R.stream_folders(spark, "stream_hotel_viewing", output, checkpoint)
+    lines, feeding = _limited_plays(spark, root, ckpt, max_files_per_trigger, records_per_partition, every, messages)
+    plays = parse_delimited(lines, PLAY, keep=("ts",)).rows
+    starts = plays.select(F.window("ts", "10 minutes")["start"].cast("timestamp_ntz").alias("window_start"), "mac")
+    R.run_available(starts.groupBy("window_start", "mac").agg(F.count("*").alias("plays")), out, ckpt, mode="update", every=every)
+    if feeding:
+        feeding.stop()
+    registry = read_table(spark, root, "hotel_devices") if registry is None else registry
+    listed = normalize_registry(registry).where("mac is not null").select("customerId", "mac").distinct()
+    return R.stored_totals(spark, ckpt, "plays").join(listed, "mac", "left").groupBy("window_start", "customerId").agg(
+        F.sum("plays").cast("bigint").alias("plays"), F.count("*").alias("boxes"))
+
+
 def stream_play_hourly_counts(spark: SparkSession, root: str, output: str | None = None,
                               checkpoint: str | None = None, max_files_per_trigger: int = 16,
                               messages: DataFrame | None = None) -> DataFrame:
     """Running plays per title and report hour from the ``plays`` topic (malformed lines skipped)."""
     out, ckpt = R.stream_folders(spark, "stream_play_hourly_counts", output, checkpoint)
     plays = parse_delimited(_topic(spark, root, "plays", max_files_per_trigger, messages), PLAY, keep=()).rows
-    counts = plays.groupBy("mediaId", "mediaName", hour_of("month", "month").alias("hour")).agg(
-        F.count("*").alias("count")
-    )
-    R.run_available(counts, out, ckpt, mode="update")
-    emitted = R.read_output(spark, out, "mediaId int, mediaName string, hour string, count bigint, batch_id bigint")
-    return R.latest_per_key(emitted, ["mediaId", "mediaName", "hour"])
+    hours = plays.select("mediaId", "mediaName", hour_of("month", "month").alias("hour"))
+    R.run_available(hours.groupBy("mediaId", "mediaName", "hour").agg(F.count("*").alias("count")), out, ckpt, mode="update")
+    return R.stored_totals(spark, ckpt)
 
 
 def stream_url_hits(spark: SparkSession, root: str, output: str | None = None,
@@ -151,6 +186,4 @@ def stream_url_hits(spark: SparkSession, root: str, output: str | None = None,
     urls = lines.select(field(split_fields(text, "\t"), 2).alias("url")).where(F.col("url").isNotNull())
     counts = urls.groupBy("url").agg(F.count("*").alias("hits"))
     R.run_available(counts, out, ckpt, mode="update")
-    emitted = R.read_output(spark, out, "url string, hits bigint, batch_id bigint")
-    latest = R.latest_per_key(emitted, ["url"])
-    return latest.select("url", url_host("url").alias("host"), "hits")
+    return R.stored_totals(spark, ckpt, "hits").select("url", url_host("url").alias("host"), "hits")

@@ -60,9 +60,9 @@ def start(df: DataFrame, output: str, checkpoint: str, mode: str = "update",
 
 
 def run_available(df: DataFrame, output: str, checkpoint: str, mode: str = "update",
-                  per_batch: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Process everything available now, then return."""
-    query = start(df, output, checkpoint, mode, per_batch)
+                  per_batch: Callable[[DataFrame], DataFrame] | None = None, every: str | None = None) -> None:
+    """Process everything available now, then return; with ``every`` (such as ``"1 second"``), go on at that interval until the query is stopped."""
+    query = start(df, output, checkpoint, mode, per_batch, every)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -73,15 +73,13 @@ def read_output(spark: SparkSession, output: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(output).dropDuplicates()
 
 
-def latest_per_key(emitted: DataFrame, keys: list[str]) -> DataFrame:
-    """For update-mode outputs: each key's values from the latest batch that emitted it.
+def stored_totals(spark: SparkSession, checkpoint: str, value: str = "count") -> DataFrame:
+    """The groups of a stopped query with one running total, as its state holds them after the last batch.
 
-    An aggregate (reduced map-side) rather than a window, so a key emitted by many batches
-    never has to be sorted in one task.
+    This reads one row for each group, however many batches have emitted it. The total is named ``value``.
     """
-    values = [c for c in emitted.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    return emitted.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.*", F.col("value")[state.schema["value"].dataType.names[0]].alias(value))
 
 
 def summed_per_key(emitted: DataFrame, keys: list[str], value: str = "count") -> DataFrame:

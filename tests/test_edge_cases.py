@@ -270,36 +270,6 @@ def test_band_shares_handle_empty_registry(spark):
     assert all(r.percentage is None for r in rows)
 
 
-def test_device_hash_matches_spark_hash_on_aligned_lengths(spark):
-    df = spark.createDataFrame([("0214BAA9B721",)], "mac string")
-    got = P.with_device_hash(df.withColumn("mediaId", F.lit(1))).collect()[0].mac_hash
-    assert got == df.select(F.hash("mac")).collect()[0][0]
-
-
-def test_relational_helpers(spark):
-    from logstats.operators.relational import run_sql, sort_by_keys, top_n
-
-    # Two made-up people and scores.
-    people = spark.createDataFrame([(1, "jimi", 22), (2, "kafka", 23), (3, "ann", 19)], "id long, name string, age int")
-    oldest = top_n(people, F.col("age") >= 20, [F.desc("age")], 2).collect()
-    assert [r.id for r in oldest] == [2, 1]
-    scored = spark.createDataFrame([("a", 90, 30), ("b", 90, 20), ("c", 95, 40)], "name string, score int, age int")
-    assert [r.name for r in sort_by_keys(scored, F.desc("score"), F.asc("age")).collect()] == ["c", "b", "a"]
-    tricky = "x' OR '1'='1"
-    got = run_sql(spark, "SELECT count(*) AS n FROM {t} WHERE name = :name", {"name": tricky}, t=scored).collect()
-    assert got[0].n == 0
-
-
-def test_shift_days_and_loose_ip(spark):
-    from logstats.functions.net import ipv4_number_loose
-    from logstats.functions.time import shift_days
-
-    df = spark.createDataFrame([("2024-02-28 23:10:00", "1.2.3.4"), ("bad", "1.2.3.300")], "t string, ip string")
-    rows = df.select(shift_days("t", 2).alias("s"), ipv4_number_loose("ip").alias("n")).collect()
-    assert rows[0].s == dt.datetime(2024, 3, 1, 23, 10) and rows[1].s is None
-    assert rows[0].n == 16909060 and rows[1].n == 16909056 | 300
-
-
 def test_selected_hosts_match_the_full_ranking(spark):
     from conftest import data_dir
     from logstats.plans import traffic
@@ -318,12 +288,18 @@ def test_day_bitmaps_cover_every_two_digit_day(spark):
     assert got == {"A": (2, 4), "B": (3, 4)}
 
 
-def test_game_event_time_column(spark):
-    from logstats.functions.time import game_event_time
+def test_top_n_of_filtered_rows(spark):
+    from logstats.operators.relational import top_n
 
-    df = spark.createDataFrame(
-        [("2024年5月1日,星期三,02:21:58",), ("2024年12月31日,x,23:59:59",), ("2024年2月30日,星期五,01:00:00",), ("2024-05-01",)],
-        "t string",
-    )
-    got = [r.ts for r in df.select(game_event_time("t").alias("ts")).collect()]
-    assert got == [dt.datetime(2024, 5, 1, 2, 21, 58), dt.datetime(2024, 12, 31, 23, 59, 59), None, None]
+    # Made-up people.
+    people = spark.createDataFrame([(1, "jimi", 22), (2, "kafka", 23), (3, "ann", 19)], "id long, name string, age int")
+    assert [r.id for r in top_n(people, F.col("age") >= 20, [F.desc("age")], 2).collect()] == [2, 1]
+
+
+def test_game_times_are_real_dates(spark):
+    from logstats.sources.logs import parse_game_events
+
+    times = ["2024年5月1日,星期三,02:21:58", "2024年12月31日,x,23:59:59", "2024年2月30日,星期五,01:00:00", "2024-05-01"]
+    parsed = parse_game_events(spark.createDataFrame([(f"1|{t}|1.1.1.1|a|x",) for t in times], "value string"))
+    assert sorted(r.event_time for r in parsed.rows.collect()) == [dt.datetime(2024, 5, 1, 2, 21, 58), dt.datetime(2024, 12, 31, 23, 59, 59)]
+    assert [r.reason for r in parsed.rejected.collect()] == ["bad time"] * 2

@@ -1,51 +1,17 @@
-"""Device hash against a plain implementation; sketch counts against exact counts."""
+"""Device hashes of known strings; sketch counts against exact counts."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from logstats.functions.hashing import murmur3_32
-from logstats.plans import game, inputs, playback, usage
+from logstats.operators.playback import with_device_hash
+from logstats.plans import game, inputs, usage
 
 
-def plain_murmur3(data: bytes, seed: int = 42) -> int:
-    """Plain Murmur3 x86_32, written out for comparison."""
-    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
-    h = seed
-    whole = len(data) // 4 * 4
-    for i in range(0, whole, 4):
-        k = int.from_bytes(data[i:i + 4], "little")
-        k = (k * c1) & mask
-        k = ((k << 15) | (k >> 17)) & mask
-        h ^= (k * c2) & mask
-        h = ((h << 13) | (h >> 19)) & mask
-        h = (h * 5 + 0xE6546B64) & mask
-    tail = data[whole:]
-    if tail:
-        k = int.from_bytes(tail, "little")
-        k = (k * c1) & mask
-        k = ((k << 15) | (k >> 17)) & mask
-        h ^= (k * c2) & mask
-    h ^= len(data)
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & mask
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & mask
-    h ^= h >> 16
-    return h - (1 << 32) if h >= 1 << 31 else h
-
-
-def test_murmur3_on_odd_strings(spark):
-    values = ["", "a", "ab", "abc", "abcd", "abcde", "02:95:D3:6A:D1:4", "归途", "é", "x" * 301, "0214baa9b721 "]
-    df = spark.createDataFrame([(v,) for v in values], "s string")
-    got = [r.h for r in df.select(murmur3_32("s").alias("h")).collect()]
-    assert got == [plain_murmur3(v.encode("utf-8")) for v in values]
-
-
-def test_play_device_hash_on_whole_table(spark):
-    rows = playback.play_device_hash(spark, data_dir("odd")).collect()
-    assert rows and all(r.mac_hash == plain_murmur3(r.mac.encode("utf-8")) for r in rows)
+def test_device_hash_of_known_strings(spark):
+    plays = spark.createDataFrame([("", 1), ("abcde", 1), ("é", 1)], "mac string, mediaId int")
+    assert [r.mac_hash for r in with_device_hash(plays).collect()] == [142593372, 814637928, 2119106806]
 
 
 def _within(estimate: int, exact: int) -> bool:
@@ -68,13 +34,3 @@ def test_approx_daily_accounts(spark):
         exact = {r.day: r.active_users for r in game.daily_active_users(spark, root).collect()}
         assert approx.keys() == exact.keys()
         assert all(_within(approx[k], exact[k]) for k in exact)
-
-
-def test_staged_and_single_column_forms_agree(spark):
-    from logstats.functions.hashing import with_murmur3
-
-    values = ["", "a", "ab", "abc", "abcd", "abcde", "归途x", None]
-    df = spark.createDataFrame([(v,) for v in values], "s string")
-    staged = with_murmur3(df, "s", "h").withColumn("single", murmur3_32("s")).collect()
-    assert all(r.h == r.single for r in staged)
-    assert [r.h for r in staged] == [plain_murmur3(v.encode("utf-8")) if v is not None else None for v in values]

@@ -160,3 +160,85 @@ def test_jobs_take_another_message_stream(spark, scratch):
     messages = stream_table(spark, f"{root}/elsewhere/topic_messages.parquet")
     got = {r.word: r["count"] for r in jobs.stream_running_word_count(spark, root, messages=messages).collect()}
     assert got == {"x": 2, "y": 1}
+
+
+def stage_plays(spark, root: str, first: int, count: int) -> None:
+    """One file with messages of two partitions (made up)."""
+    stage(spark, root, [msg(first + i, f"p{p} {first + i}", i, "plays", p) for p in (0, 1) for i in range(count)])
+
+
+def test_batches_hold_a_limited_number_of_records_of_each_partition(spark, scratch):
+    root = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    run = lambda: jobs.stream_play_messages(spark, root, f"{root}/out", f"{root}/ckpt", records_per_partition=4)
+    stage_plays(spark, root, 0, 10)
+    assert run().count() == 20
+    stage_plays(spark, root, 10, 7)
+    found = sorted((r.msg_partition, r.offset, r.value) for r in run().collect())
+    assert found == [(p, i, f"p{p} {i}") for p in (0, 1) for i in range(17)]
+    emitted = spark.read.parquet(f"{root}/out")
+    assert emitted.count() == 34 and max(r["count"] for r in emitted.groupBy("batch_id", "msg_partition").count().collect()) <= 4
+
+
+def test_totals_are_read_from_the_state(spark, scratch):
+    root = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    for i in range(4):
+        stage(spark, root, [msg(i, f"same word{i}")])
+        totals = jobs.stream_running_word_count(spark, root, f"{root}/out", f"{root}/ckpt")
+    assert {r.word: r["count"] for r in totals.collect()} == {"same": 4, "word0": 1, "word1": 1, "word2": 1, "word3": 1}
+    plan = totals._jdf.queryExecution().toString()
+    assert f"{root}/out" not in plan and spark.read.parquet(f"{root}/out").count() == 8
+
+
+def play_line(mac: str) -> str:
+    return "\x01".join([mac, "v", "t", "s", "r", "a", "1", "Title", "1", "c", "1", "n", "60", "e", "s", "60", "1", "1", "m"])
+
+
+def hotel_viewing(spark, root, lines, sizes, **options):
+    """Results after staging ``lines`` in files of the given sizes, with a run after each of them."""
+    registry = spark.createDataFrame([("h1", "A:A"), ("h1", "AA"), ("h2", "AA"), ("h2", "BB"), ("h3", None)], "customerId string, mac string")
+    registry = registry.selectExpr("'i' as id", "'' as provinceId", "'' as cityId", "'' as countyId", "'' as areaCode", "customerId", "'' as customerName", "mac", "1 as status")
+    at = 0
+    for size in sizes:
+        stage(spark, root, [msg(at + i, v, s, "plays") for i, (v, s) in enumerate(lines[at : at + size])])
+        at += size
+        found = jobs.stream_hotel_viewing(spark, root, f"{root}/out", f"{root}/ckpt", registry=registry, **options)
+    return sorted(((r.window_start - T0).seconds // 60, r.customerId or "", r.plays, r.boxes) for r in found.collect())
+
+
+def test_hotel_viewing_is_the_same_for_any_batches_and_restarts(spark, scratch):
+    lines = [(play_line("AA"), 0), (play_line("BB"), 5), ("junk", 6), (play_line("CC"), 700), (play_line("AA"), 1), (None, 2), (play_line("AA"), 599)]
+    want = [(0, "h1", 3, 1), (0, "h2", 4, 2), (10, "", 1, 1)]
+    for order, sizes, limit in ((lines, [7], 100), (lines[::-1], [3, 4], 2)):
+        root = tempfile.mkdtemp(prefix="run-", dir=scratch)
+        assert hotel_viewing(spark, root, order, sizes, records_per_partition=limit) == want
+
+
+def test_a_job_keeps_running_until_stopped(spark, scratch):
+    import threading
+    import time
+
+    root = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    stage_plays(spark, root, 0, 3)
+    found = []
+    run = lambda: found.extend(jobs.stream_play_messages(spark, root, f"{root}/out", f"{root}/ckpt", every="200 milliseconds").collect())
+    thread = threading.Thread(target=run)
+    thread.start()
+
+    def arrived(count: int) -> bool:
+        try:
+            return spark.read.parquet(f"{root}/out").count() >= count
+        except Exception:  # the first batch has not been written yet
+            return False
+
+    def wait_for(count: int) -> None:
+        end = time.monotonic() + 60
+        while not arrived(count) and time.monotonic() < end:
+            time.sleep(0.3)
+
+    wait_for(6)
+    stage_plays(spark, root, 3, 2)  # arrives while the job runs
+    wait_for(10)
+    for query in spark.streams.active:
+        query.stop()
+    thread.join(60)
+    assert len(found) == 10 and not spark.streams.active

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from logstats.functions.fields import is_eight_digits, is_int32
 from logstats.functions.net import ipv4_number
-from logstats.functions.time import game_event_time
 from logstats.operators.kpi import approx_daily_active_users
 from logstats.operators.playback import completion_rates
 from logstats.plans import usage
@@ -25,8 +24,6 @@ def test_a_line_break_at_the_end_is_not_ignored(spark, end):
 
 def test_second_sixty_is_no_time(spark):
     times = {s: f"2024年5月1日,星期三,23:59:{s}" for s in ("59", "60")}
-    found = {s: spark.range(1).select(game_event_time(F.lit(t)).alias("t")).first().t for s, t in times.items()}
-    assert found["59"] is not None and found["60"] is None
     parsed = parse_game_events(spark.createDataFrame([(f"1|{t}|1.1.1.1|a|x",) for t in times.values()], "value string"))
     assert (parsed.rows.count(), parsed.rejected.count()) == (1, 1)
 
