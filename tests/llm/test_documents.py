@@ -263,13 +263,44 @@ def test_large_groups_of_near_copies_are_linked(spark):
     assert {r.doc_id: r.component_id for r in rows} == {i: c for i, (_, c) in components(texts).items()}
 
 
-def test_nodes_beyond_the_limit_branch(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "NODE", 128)
+def test_nodes_far_beyond_the_limit_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "UNIT", 64)
     texts = near_copies()
     rows = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
     want = {i: c for i, (_, c) in components(texts).items()}
-    assert np.mean([r.component_id == want[r.doc_id] for r in rows]) > 0.98
+    assert np.mean([r.component_id == want[r.doc_id] for r in rows]) > 0.99
+
+
+def boilerplate(pairs: int):
+    """Texts that share half of their words with all others, and the rest with one other text (made up at random)."""
+    rng = np.random.default_rng(3)
+    common = " ".join(f"c{i}" for i in range(60))
+    texts = {}
+    for i in range(pairs):
+        own = [f"o{rng.integers(1 << 40)}" for _ in range(60)]
+        texts[2 * i] = f"{common} {' '.join(own)}"
+        texts[2 * i + 1] = f"{common} {' '.join(own[:57])} e{i} f{i} g{i}"
+    return texts
+
+
+def test_pairs_are_found_behind_a_passage_that_all_texts_share(spark):
+    texts = boilerplate(1500)
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    assert np.mean([r.component_id == r.doc_id // 2 * 2 for r in rows]) > 0.99
+
+
+def test_units_grow_in_proportion_to_a_group(spark):
+    # Sketches made up at random: sets that agree in nine of ten hashes.
+    def units(n):
+        rng = np.random.default_rng(n)
+        base = rng.integers(0, 256, (near_duplicates.HASHES, 8), np.uint8)
+        sketches = [np.where(rng.random((near_duplicates.HASHES, 1)) < 0.05, rng.integers(0, 256, base.shape, np.uint8), base).tobytes() for _ in range(n)]
+        sets = spark.createDataFrame([(i.to_bytes(4), s) for i, s in enumerate(sketches)], "set_id binary, sketch binary")
+        found = near_duplicates._units(sets).groupBy("unit").count().toPandas()["count"]
+        assert found.max() < 1.3 * near_duplicates.UNIT
+        return found.sum()
+
+    assert units(6000) < 2.4 * units(3000) < 2.4 * 3000 * 2 * near_duplicates.TREES
 
 
 def test_near_duplicates_of_odd_texts(spark):
