@@ -8,7 +8,6 @@ minimum, kept in a monotone queue, so the work grows linearly with the text.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections import deque
 from collections.abc import Iterator
@@ -19,8 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-#: How the byte-level vocabulary splits a text before merging, as published with it.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from logstats.llm.vocabularies import ByteLevelTokenizer
+
 END_OF_DOCUMENT = 1
 #: Penalties in tokens of padding.
 SENTENCE_CUT, FORCED_CUT = 4, 16
@@ -30,17 +29,6 @@ _BLOCK = 1 << 19
 _SENTENCE_ENDS = (b".", b"!", b"?", b"\n", "。".encode(), "！".encode(), "？".encode())
 
 
-def load_encoding(rank_file: str):
-    """The byte-level tokenizer of ``rank_file`` and, for each id, whether the token ends a sentence."""
-    import tiktoken
-
-    with open(rank_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines)}
-    ends = np.zeros(max(ranks.values()) + 1, bool)
-    ends[[rank for token, rank in ranks.items() if token.endswith(_SENTENCE_ENDS)]] = True
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), ends
-
-
 def cut_points(ids: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where a document may be cut (tokens before the cut) and what each cut costs; its end is last and free."""
     sentence = np.flatnonzero(ends_sentence[ids[:-1]]) + 1
@@ -127,7 +115,7 @@ class _Packer:
 
 
 def pack(
-    docs: DataFrame, rank_file: str | None = None, length: int = 2048, id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, folder: str | None = None, length: int = 2048, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Pieces of documents as they lie in sequences of at most ``length`` tokens.
 
@@ -135,15 +123,16 @@ def pack(
     little-endian unsigned 32-bit numbers, ``start`` counts the document's tokens before it and ``offset`` those before
     it in its sequence. Every document ends with id 1, so null and empty texts give one piece of one token.
     Documents keep the order in which their partition holds them, no text is shuffled, and only the last
-    sequence of each partition may be short. ``rank_file`` is at the same path on every machine, by default
-    the byte-level 50k vocabulary in the folder that TOKENIZER_DIR names.
+    sequence of each partition may be short. ``folder`` holds the byte-level 50k vocabulary at the same path on every machine; by default
+    TOKENIZER_DIR names it. The string of a special token becomes that token.
     """
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
     schema = StructType.fromDDL("start bigint, length bigint, tokens binary, doc_tokens bigint, sequence_id bigint, offset bigint")
     names = [id_col, *schema.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, ends = load_encoding(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        tokenizer = ByteLevelTokenizer(folder or os.environ["TOKENIZER_DIR"])
+        ends = np.array([token.endswith(_SENTENCE_ENDS) for token in tokenizer.tokens])
         packer = _Packer(length, TaskContext.get().partitionId() << 36, ends)
         id_type = None
 
@@ -157,7 +146,7 @@ def pack(
         for batch in batches:
             id_type = batch.schema.field(0).type
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoding.encode_ordinary(text.as_py() or "")
+                ids = tokenizer.encode(text.as_py() or "")
                 ids.append(END_OF_DOCUMENT)
                 if pieces := list(packer.add(doc_id, np.array(ids, "<u4"))):
                     yield record(pieces)

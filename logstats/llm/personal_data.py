@@ -3,7 +3,8 @@
 Mail addresses, IP addresses, card and phone numbers are found by pattern. Once such an identifier is masked, other words of its
 text may still reveal it. How much they do is estimated from the whole corpus: a word whose texts mostly hold the identifier
 discloses a large share of the information the identifier carries. Words above a threshold are masked too, wherever they
-stand in a text with that identifier. Everything is built from DataFrame functions.
+stand in a text with that identifier. As few texts are weak evidence, the share is a lower confidence bound, and a single common text is none:
+words that occur in one text only stay readable. Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ TERM = "term"
 _PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])?"
 _WORD, _NO_WORD = r"[\p{L}\p{M}]+", r"[^\p{L}\p{M}]+"
 _BLOCK = 256
+#: What every identifier holds: an at sign, or four digits with nothing but blanks, dots, dashes and brackets between them.
+_POSSIBLE = r"@|[0-9](?:[\x20().-]*+[0-9]){3}"
+#: Standard score of the one-sided 90% confidence bound.
+_Z = 1.28
 
 
 def _digits(value: Column) -> Column:
@@ -70,8 +75,9 @@ def _words(texts: DataFrame) -> DataFrame:
     # Each step is a column of its own: within a lambda it would be computed again for every word.
     split = texts.select("text_key", F.regexp_extract_all("rest", F.lit(_WORD), F.lit(0)).alias("values"), F.split("rest", _WORD, -1).alias("gaps"))
     split = split.withColumn("lengths", F.transform("values", lambda v, i: F.length(F.get("gaps", i)) + F.length(v)))
-    split = split.withColumn("ends", _running_totals(F.col("lengths")))
-    place = lambda v, i: F.struct(F.lower(v).alias("term"), (F.get("ends", i + 1) - F.length(v)).alias("start"), F.get("ends", i + 1).alias("end"))
+    split = split.withColumn("before", _running_totals(F.col("lengths")))
+    start = lambda i: F.get("before", i) + F.length(F.get("gaps", i))
+    place = lambda v, i: F.struct(F.lower(v).alias("term"), start(i).alias("start"), (start(i) + F.length(v)).alias("end"))
     return split.select("text_key", F.explode(F.transform("values", place)).alias("w")).select("text_key", "w.*")
 
 
@@ -127,18 +133,29 @@ def _holders(held: DataFrame, min_texts: int) -> DataFrame:
 
 
 def _word_counts(docs: DataFrame, text_col: str) -> DataFrame:
-    """``(term, with_term)``: in how many different texts each word stands outside mail addresses."""
-    texts = docs.select(F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
-    texts = texts.withColumn("text_key", F.xxhash64("text")).dropDuplicates(["text_key"])
-    rest = F.when(F.col("text").contains(_HINTS["email"]), F.regexp_replace("text", PATTERNS["email"], " ")).otherwise(F.col("text"))
-    return texts.select(F.explode(F.array_distinct(F.split(F.lower(rest), _NO_WORD))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    """``(term_key, with_term)``: in how many different texts each word stands outside mail addresses.
+
+    Only hashes of texts and words are moved; copies of a text share theirs.
+    """
+    text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
+    rest = F.when(text.contains(_HINTS["email"]), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    words = docs.select(F.xxhash64(text).alias("text_key"), F.explode(F.array_distinct(F.split(F.lower(rest), _NO_WORD))).alias("term"))
+    pairs = words.select("text_key", F.xxhash64("term").alias("term_key")).distinct()
+    return pairs.groupBy("term_key").agg(F.count(F.lit(1)).alias("with_term")).where("with_term > 1")
+
+
+def _least_share(part: Column, whole: Column) -> Column:
+    """Lower confidence bound (Wilson's) of a share that is seen as ``part`` of ``whole``."""
+    p = part / whole
+    spread = _Z * F.sqrt(p * (1 - p) / whole + _Z**2 / (4 * whole * whole))
+    return (p + _Z**2 / (2 * whole) - spread) / (1 + _Z**2 / whole)
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame, words: DataFrame, threshold: float, min_texts: int, text_col: str = "text") -> DataFrame:
     """``(text_key, term)``: the words of each text that disclose at least ``threshold`` of the information of an identifier in it.
 
-    With counts of different texts, the share is ``ln(n(t, v) N / n(t) n(v)) / ln(N / n(v))``: the pointwise mutual information of
-    word and identifier over the identifier's information content. It is 1 if the word occurs in texts with the identifier only.
+    With counts of different texts, the share is ``ln(p N / n(v)) / ln(N / n(v))``: the pointwise mutual information of word and identifier over the
+    identifier's information content, where ``p`` is the lower confidence bound of ``n(t, v) / n(t)``. Both must share two texts or more.
     ``found`` has the identifiers of all texts, ``words`` the ``(text_key, term)`` of texts that hold some.
     """
     total = found.select("text_key").distinct().agg(F.count(F.lit(1)).alias("texts"))
@@ -146,13 +163,14 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, words: DataFrame, thresh
     information = F.ln(F.greatest("texts", F.col("with_holder") + 1) / F.col("with_holder"))
     # A word in more texts than this can't reach the threshold, even if it stands in all texts of the holder.
     most = F.col("with_holder") * F.exp(information * (1 - threshold)) * (1 + 1e-9)
-    holders = holders.select("text_key", "holder", information.alias("information"), most.alias("most"))
-    counted = words.distinct().join(_word_counts(docs, text_col), "term")
-    pairs = materialize(counted.join(holders, "text_key").where("with_term <= most").drop("most"), "words_and_holders")
-    both = pairs.groupBy("holder", "term").agg(F.count(F.lit(1)).alias("both"), F.first("with_term").alias("with_term"), F.first("information").alias("information"))
-    share = 1 - F.ln(F.greatest("with_term", "both") / F.col("both")) / F.col("information")
-    disclosing = both.where(share >= threshold).select("holder", "term")
-    return pairs.join(disclosing, ["holder", "term"]).select("text_key", "term").distinct()
+    holders = holders.where("with_holder > 1").select("text_key", "holder", information.alias("information"), most.alias("most"))
+    counted = words.distinct().withColumn("term_key", F.xxhash64("term")).join(_word_counts(docs, text_col), "term_key")
+    pairs = materialize(counted.join(holders, "text_key").where("with_term <= most").drop("most", "term"), "words_and_holders")
+    both = pairs.groupBy("holder", "term_key").agg(F.count(F.lit(1)).alias("both"), F.first("with_term").alias("with_term"), F.first("information").alias("information"))
+    share = 1 + F.ln(_least_share(F.col("both"), F.greatest("with_term", "both"))) / F.col("information")
+    disclosing = both.where((F.col("both") > 1) & (share >= threshold)).select("holder", "term_key")
+    keys = pairs.join(disclosing, ["holder", "term_key"]).select("text_key", "term_key").distinct()
+    return words.distinct().withColumn("term_key", F.xxhash64("term")).join(keys, ["text_key", "term_key"]).select("text_key", "term")
 
 
 def find_personal_data(
@@ -191,9 +209,14 @@ def masked(text: Column, spans: Column) -> Column:
 
 
 def mask_personal_data(docs: DataFrame, threshold: float = 0.8, min_texts: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with its personal data masked in ``text_col``; all rows and other columns stay as they are."""
+    """``docs`` with its personal data masked in ``text_col``; all rows and other columns stay as they are, and so do null and empty texts.
+
+    Only texts that can hold an identifier are moved.
+    """
     spans = find_personal_data(docs, threshold, min_texts, id_col, text_col).where(F.size("spans") > 0)
     spans = spans.select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans")).dropDuplicates(["_id", "_key"])
-    joined = docs.join(spans, docs[id_col].eqNullSafe(spans["_id"]) & (F.xxhash64(docs[text_col].cast("string")) == spans["_key"]), "left")
-    text = F.when(F.col("_spans").isNull(), docs[text_col]).otherwise(masked(docs[text_col], F.col("_spans")))
-    return joined.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])
+    possible = F.coalesce(docs[text_col].cast("string").rlike(_POSSIBLE), F.lit(False))
+    some, others = docs.where(possible), docs.where(~possible)
+    joined = some.join(spans, some[id_col].eqNullSafe(spans["_id"]) & (F.xxhash64(some[text_col].cast("string")) == spans["_key"]), "left")
+    text = F.when(spans["_spans"].isNull(), some[text_col]).otherwise(masked(some[text_col], spans["_spans"]))
+    return joined.select(*[text.alias(c) if c == text_col else some[c] for c in docs.columns]).union(others)

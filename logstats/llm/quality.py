@@ -177,7 +177,7 @@ def rate_quality(
 def keep_good(docs: DataFrame, labels: DataFrame, label: Column, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose score reaches ``threshold``, after training on the labelled ones.
 
-    The rows are scored where they lie, so no text is moved.
+    The rows are scored where they lie, so no text is moved. Null and empty texts are scored like any other text.
     """
     features = materialize(document_statistics(docs, id_col, text_col), "quality_statistics")
     model = train_quality(features, labels, label, id_col)

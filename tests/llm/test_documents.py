@@ -105,11 +105,65 @@ def test_words_are_masked_wherever_they_stand_in_a_text_with_the_identifier(spar
 
 
 def test_words_by_identifiers_that_occur_once_are_masked(spark):
-    # Made up: a caretaker with a new address in every text, and a visitor who is named once.
+    # Made up: a caretaker with a new address in every text, and a visitor who is named once, which is no evidence.
     texts = [f"we ask zorbax at zx{i}@example.com today" for i in range(5)] + ["today we ask quillby at the desk +1 (202) 555-0100"]
     texts += [f"we ask at the desk today {i}" for i in range(60)]
     found = masked_texts(spark, texts)
-    assert found[:6] == ["we ask [TERM] at [EMAIL] today"] * 5 + ["today we ask [TERM] at the desk [PHONE]"] and found[6:] == texts[6:]
+    assert found[:6] == ["we ask [TERM] at [EMAIL] today"] * 5 + ["today we ask quillby at the desk [PHONE]"] and found[6:] == texts[6:]
+
+
+def plain_disclosing(texts, threshold=0.8, min_texts=3, z=1.28):
+    """The disclosing words of each text, by counting directly."""
+    texts = sorted(set(texts))
+    words = [set(re.findall(r"[^\W\d_]+", re.sub(personal_data.PATTERNS["email"].replace(r"\G|", ""), " ", t).lower())) for t in texts]
+    held = [{(k, t[a:b]) for k, a, b in spans_of(t)} for t in texts]
+    holders = {h: {i for i, own in enumerate(held) if h in own} for own in held for h in own}
+    for kind in {k for k, _ in holders}:
+        holders[kind, None] = set().union(*(at for (k, v), at in list(holders.items()) if k == kind and v and len(at) < min_texts))
+    found = defaultdict(set)
+    for at in holders.values():
+        for word in set().union(*(words[i] for i in at)) if len(at) > 1 else ():
+            n, both = sum(word in own for own in words), sum(word in words[i] for i in at)
+            p = both / n
+            least = (p + z * z / 2 / n - z * (p * (1 - p) / n + z * z / 4 / n / n) ** 0.5) / (1 + z * z / n)
+            if both > 1 and 1 + np.log(least) / np.log(max(len(texts), len(at) + 1) / len(at)) >= threshold:
+                for i in at:
+                    found[texts[i]] |= {word} & words[i]
+    return found
+
+
+def test_disclosing_words_match_a_plain_count(spark):
+    # Made up at random: names that mostly stand by one of a few addresses or numbers.
+    rng = np.random.default_rng(8)
+    texts = []
+    for i in range(400):
+        words = [f"w{chr(97 + int(c))}" for c in rng.integers(0, 20, 12)]
+        if rng.random() < 0.3:
+            k = int(rng.integers(0, 12))
+            words += [f"name{chr(97 + k)}", f"box{k % 5}@example.com" if k < 8 else f"+1 202 555 {1000 + i}"]
+        elif rng.random() < 0.1:
+            words.append(f"name{chr(97 + int(rng.integers(0, 12)))}")
+        texts.append(" ".join(words))
+    texts += texts[:50]
+    want = plain_disclosing(texts)
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert sum(map(len, want.values())) > 50
+    for r in found:
+        assert {texts[r.doc_id][s.start : s.end].lower() for s in r.spans if s.kind == "term"} == want[texts[r.doc_id]]
+
+
+def test_few_words_are_masked(spark):
+    docs = read_table(spark, data_dir("sf0.1"), "documents")
+    found = personal_data.find_personal_data(docs).where(F.size("spans") > 0).join(docs, "doc_id")
+    terms = F.size(F.filter("spans", lambda s: s.kind == "term"))
+    share = found.agg(F.sum(terms) / F.sum(F.size(F.split("text", r"\s+")))).first()[0]
+    print(f"share of words masked in texts with identifiers: {share:.4f}")
+    assert share < 0.02
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "a@example.com", "x", "y", "z")], "doc_id bigint, text string, _spans string, _id string, _key string")
+    assert tuple(personal_data.mask_personal_data(docs).first()) == (1, "[EMAIL]", "x", "y", "z")
 
 
 def test_copies_of_a_text_do_not_hide_its_words(spark):
@@ -146,7 +200,6 @@ def test_packing_round_trip(spark, folder):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     docs = read_table(spark, data_dir(folder), "documents") if folder != "odd" else odd_docs(spark).where("doc_id is not null")
     texts = [(r.doc_id, r.text or "") for r in docs.select("doc_id", "text").distinct().collect()]
     want = {i: [*e.ids, 1] for (i, _), e in zip(texts, tokenizer.encode_batch([t for _, t in texts], add_special_tokens=False))}
@@ -168,6 +221,16 @@ def test_packing_round_trip(spark, folder):
         assert sum(map(len, want.values())) / (2048 * len(sequences)) > 0.99
 
 
+def test_long_white_space_is_packed(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [f"a{' ' * 1_000_000}b", "\n" * 1_000_000 + "<|endoftext|>"]
+    rows = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id", "start").collect()
+    for i, text in enumerate(texts):
+        assert np.frombuffer(b"".join(bytes(r.tokens) for r in rows if r.doc_id == i), "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_cuts_are_the_cheapest():
     rng = np.random.default_rng(3)
     for _ in range(50):
