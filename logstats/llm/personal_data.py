@@ -9,6 +9,8 @@ words that occur in one text only stay readable. Everything is built from DataFr
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,16 +134,41 @@ def _holders(held: DataFrame, min_texts: int) -> DataFrame:
     return single.select("text_key", "holder", "with_holder").distinct().unionByName(pooled.select("text_key", F.xxhash64("kind").alias("holder"), "with_holder"))
 
 
-def _word_counts(docs: DataFrame, text_col: str) -> DataFrame:
-    """``(term_key, with_term)``: in how many different texts each word stands outside mail addresses.
+def _possible_copies(texts: DataFrame) -> Callable[[Column], Column]:
+    """A test of text keys that all keys which occur in several rows of ``texts`` pass, and few others.
+
+    It looks up one bit in a filter of at most 8 MB. With hundreds of millions of copied texts most bits are set and more keys pass.
+    """
+    copied = materialize(texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("text_key"), "copied_texts")
+    bits = min(1 << 26, max(1 << 10, 1 << (16 * copied.count()).bit_length()))
+    place = lambda key: F.pmod(key, F.lit(bits))
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("place") % 64).cast("int")))
+    found = bytearray(bits // 8)
+    for slot in copied.select(place(F.col("text_key")).alias("place")).groupBy(F.floor(F.col("place") / 64).alias("at")).agg(mask.alias("mask")).toLocalIterator():
+        found[8 * slot["at"] : 8 * slot["at"] + 8] = slot["mask"].to_bytes(8, "little", signed=True)
+
+    def test(key: Column) -> Column:
+        byte = F.substr(F.lit(bytes(found)), (F.floor(place(key) / 8) + 1).cast("int"), F.lit(1))
+        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("bigint"), (place(key) % 8).cast("int")) == 1
+
+    return test
+
+
+def _word_counts(docs: DataFrame, found: DataFrame, text_col: str) -> DataFrame:
+    """``(term_key, with_term)``: in how many different texts each word stands outside mail addresses, if in more than one.
 
-    Only hashes of texts and words are moved; copies of a text share theirs.
+    Words of texts without copies are counted where the texts lie. Only for texts that may have copies, hashes of text and word are moved to
+    count each of them once. ``found`` has the ``text_key`` of every row of ``docs``.
     """
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     rest = F.when(text.contains(_HINTS["email"]), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
-    words = docs.select(F.xxhash64(text).alias("text_key"), F.explode(F.array_distinct(F.split(F.lower(rest), _NO_WORD))).alias("term"))
-    pairs = words.select("text_key", F.xxhash64("term").alias("term_key")).distinct()
-    return pairs.groupBy("term_key").agg(F.count(F.lit(1)).alias("with_term")).where("with_term > 1")
+    keyed = docs.select(F.xxhash64(text).alias("text_key"), rest.alias("rest"))
+    copied = _possible_copies(found)(F.col("text_key"))
+    words = lambda rows: rows.select("text_key", F.explode(F.array_distinct(F.split(F.lower("rest"), _NO_WORD))).alias("term")).select(
+        "text_key", F.xxhash64("term").alias("term_key"))
+    once = words(keyed.where(~copied)).select("term_key")
+    counted = once.unionByName(words(keyed.where(copied)).distinct().select("term_key"))
+    return counted.groupBy("term_key").agg(F.count(F.lit(1)).alias("with_term")).where("with_term > 1")
 
 
 def _least_share(part: Column, whole: Column) -> Column:
@@ -164,7 +191,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, words: DataFrame, thresh
     # A word in more texts than this can't reach the threshold, even if it stands in all texts of the holder.
     most = F.col("with_holder") * F.exp(information * (1 - threshold)) * (1 + 1e-9)
     holders = holders.where("with_holder > 1").select("text_key", "holder", information.alias("information"), most.alias("most"))
-    counted = words.distinct().withColumn("term_key", F.xxhash64("term")).join(_word_counts(docs, text_col), "term_key")
+    counted = words.distinct().withColumn("term_key", F.xxhash64("term")).join(_word_counts(docs, found, text_col), "term_key")
     pairs = materialize(counted.join(holders, "text_key").where("with_term <= most").drop("most", "term"), "words_and_holders")
     both = pairs.groupBy("holder", "term_key").agg(F.count(F.lit(1)).alias("both"), F.first("with_term").alias("with_term"), F.first("information").alias("information"))
     share = 1 + F.ln(_least_share(F.col("both"), F.greatest("with_term", "both"))) / F.col("information")
