@@ -28,7 +28,7 @@ def text_words(text: Column) -> Column:
 
 def _anchors(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """The two rarest words of each window of each item: ``(item_key, item_pos, term)``."""
-    vocabulary = store_table(items.select(F.explode("item_words").alias("term")).distinct().coalesce(1), "benchmark_words")
+    vocabulary = store_table(items.select(F.explode("item_words").alias("term")).distinct(), "benchmark_words")
     counts = docs.select(F.explode("words").alias("term")).join(vocabulary, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     places = items.select("item_key", F.posexplode("item_words").alias("item_pos", "term"))
     ranked = places.join(counts, "term", "left").groupBy("item_key").agg(
@@ -56,7 +56,7 @@ def find_overlaps(
     items = benchmark.select(F.coalesce(benchmark[item_col].cast("string"), F.lit("")).alias("item"), text_words(benchmark[item_text_col]).alias("item_words"))
     items = items.where(F.size("item_words") > 0).withColumn("item_key", F.xxhash64("item", "item_words")).dropDuplicates(["item_key"])
     items = store_table(items, "benchmark_items")
-    anchors = store_table(_anchors(split, items, width).coalesce(1), "benchmark_anchors")
+    anchors = store_table(_anchors(split, items, width), "benchmark_anchors")
 
     tokens = split.select("id", "text_key", F.posexplode("words").alias("pos", "term"))
     postings = store_table(
@@ -102,7 +102,7 @@ def find_overlaps(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text repeats no window of a benchmark item."""
+    """The rows of ``docs`` whose text repeats no window of a benchmark item; null and empty texts stay."""
     found = find_overlaps(docs, benchmark, width, id_col=id_col, text_col=text_col).where("n_hit > 0")
     found = found.select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).distinct()
     same = docs[id_col].eqNullSafe(found["_id"]) & (F.xxhash64(docs[text_col].cast("string")) == found["_key"])

@@ -34,35 +34,42 @@ NOTICES = {
     "creative commons attribution": "cc-by",
     "released into the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
+    "bsd 2 clause license": "bsd",
+    "bsd 3 clause license": "bsd",
+    "isc license": "isc",
+    "zlib license": "zlib",
+    "boost software license": "boost",
+    "eclipse public license": "epl",
+    "artistic license": "artistic",
+    "gnu free documentation license": "gfdl",
+    "creative commons zero": "cc0",
+    "cc0 1 0 universal": "cc0",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "server side public license": "sspl",
+    "business source license": "busl",
 }
 #: A tag's expression ends with its line; comment signs that close it are not part of it.
 _TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]+)", re.IGNORECASE)
-_TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+_TOKEN = re.compile(r"[()]|[A-Za-z0-9+:-]+(?:\.[A-Za-z0-9+:-]+)*")
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
-_MOST_CHOICES = 64
 
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
-def parse_expression(text: str) -> set[frozenset[str]] | None:
-    """The choices a licence expression offers, each a set of licences that apply together.
-
-    ``with`` binds closest, then ``and``, then ``or``. Returns None for malformed expressions and for those with over
-    64 choices.
-    """
-
-    def joined(operator: str, left: set, right: set) -> set | None:
-        if operator == "or":
-            found = left | right
-        elif operator == "and":
-            found = {a | b for a in left for b in right}
-        elif len(left) == len(right) == 1 and len(min(left)) == len(min(right)) == 1:
-            found = {frozenset([f"{min(min(left))} with {min(min(right))}"])}
-        else:
-            return None
-        return found if len(found) <= _MOST_CHOICES else None
-
-    return _parse(text, lambda name: {frozenset([name])}, joined)
+def expression_start(text: str) -> str:
+    """The longest start of ``text`` that can be an expression, as other words may follow it on its line."""
+    end, depth, operand = 0, 0, True
+    for token in _TOKEN.finditer(text):
+        word = token[0].lower()
+        if operand != (word == "(" or word not in _PRECEDENCE and word != ")"):
+            break
+        depth += (word == "(") - (word == ")")
+        if depth < 0:
+            break
+        operand = word == "(" or word in _PRECEDENCE
+        if not operand and depth == 0:
+            end = token.end()
+    return text[:end]
 
 
 def expression_names(text: str) -> set[str] | None:
@@ -143,21 +150,26 @@ class LicenceScanner:
         words = text.encode("utf-8", "replace").translate(_WORD_BYTES).split()
         # One character for each byte; the automaton then sees phrases between single spaces.
         line = b" ".join([b"", *words, b""]).decode("latin-1")
-        places, named, labels, notices = [], set(), set(), 0
+        places, named, labels, notices = [], set(), set(), []
         counted, at = 0, 0
         for end, (length, found) in self._automaton.iter(line):
             start = end - length
             for kind, label in found:
-                labels.add(label)
                 if kind == "name":
+                    labels.add(label)
                     counted, at = (counted + line.count(" ", at, start), start) if start >= at else (line.count(" ", 0, start), start)
                     places.append(counted)
                     named.add(label)
                 else:
-                    notices += 1
+                    notices.append((start, -end, label))
+        reached = 0
+        for start, end, label in sorted(notices):
+            if -end > reached:  # else a longer notice says more precisely what this one does
+                labels.add(label)
+                reached = -end
         expressions = []
         for match in _TAG.finditer(text) if "icense-" in text or "ICENSE-" in text else ():
-            expression = re.split(r"\*/|-->|#", match[1])[0].strip()
+            expression = expression_start(re.split(r"\*/|-->|#", match[1])[0].strip())
             found = expression_names(expression)
             if found:
                 expressions.append(expression)

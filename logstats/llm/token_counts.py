@@ -8,6 +8,7 @@ the rule of the unigram model of the ``tokenizers`` library.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 
@@ -85,14 +86,23 @@ class UnigramCounter:
 
 
 def load_pieces(model_file: str) -> dict[str, float]:
-    """Pieces and scores of a SentencePiece model, without its control, unknown and byte pieces."""
+    """Pieces of a SentencePiece model with their log probabilities, without its control, unknown and byte pieces.
+
+    A model of merges scores its pieces by minus their rank, most frequent first. Frequencies of pieces about follow Zipf's law, so the piece
+    of rank r gets a probability in proportion to 1 / (r + 1). The scores of a unigram model are log probabilities already.
+    """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    return {
+    scores = {
         model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size())
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))
     }
+    if not all(score.is_integer() for score in scores.values()):
+        return scores
+    ranks = {piece: min(-score, len(scores)) for piece, score in scores.items()}  # pieces that are never merged have a huge rank
+    total = sum(1 / (rank + 1) for rank in ranks.values())
+    return {piece: -math.log((rank + 1) * total) for piece, rank in ranks.items()}
 
 
 def count_tokens(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -187,6 +187,20 @@ def test_tokens_are_counted_as_the_unigram_tokenizer_does(spark):
     assert whole.count("a b") == 2 and counter.count(None) == counter.count("") == 0
 
 
+def test_counts_are_close_to_those_of_the_model_itself(spark):
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, counter = sentencepiece.SentencePieceProcessor(model_file=path), token_counts.UnigramCounter(token_counts.load_pieces(path))
+    assert counter.count("understanding the international organization") == 4
+    own, counted = defaultdict(int), defaultdict(int)
+    for r in read_table(spark, data_dir("sf0.01"), "documents").select("lang", "text").where("text is not null").collect():
+        own[r.lang] += len(model.encode(r.text))
+        counted[r.lang] += counter.count(r.text)
+    print("tokens against the model's own, by language:", {k: round(counted[k] / own[k], 3) for k in own})
+    assert all(abs(counted[k] / own[k] - 1) < 0.04 for k in own)
+
+
 @pytest.mark.parametrize("byte_fallback", [True, False])
 def test_best_segmentation_is_found(byte_fallback):
     pieces = {"▁": -2.0, "a": -1.0, "ab": -1.5, "b": -1.0, "▁a": -2.0, "ba": -2.5, "abba": -3.0}
@@ -409,7 +423,16 @@ def test_long_licence_expressions_keep_their_labels():
     ("", None), ("MIT or", None), ("(MIT", None), ("MIT)", None), ("A B", None), ("()", None), ("(A or B) with C", None),
 ])
 def test_licence_expressions(text, choices):
-    assert licenses.parse_expression(text) == (None if choices is None else {frozenset(c) for c in choices})
+    assert licenses.expression_names(text) == (None if choices is None else set().union(*choices))
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("licensed under CC BY-NC 4.0", ["cc-by-nc"]), ("licensed under CC BY 4.0", ["cc-by"]), ("SPDX-License-Identifier: MIT. See LICENSE", ["mit"]),
+    ("SPDX-License-Identifier: (MIT OR Apache-2.0), see the file", ["apache-2.0", "mit"]), ("SPDX-License-Identifier: )", []),
+    ("Licensed under the Apache License. Licensed under CC BY", ["apache", "cc-by"]),
+])
+def test_labels_name_what_the_text_says(text, labels):
+    assert licenses.LicenceScanner().scan(text)[5] == labels
 
 
 def overlaps(text, items):
