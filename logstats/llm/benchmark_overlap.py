@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstats.llm.stored import store_table
@@ -26,6 +26,12 @@ def text_words(text: Column) -> Column:
     return F.array_remove(F.split(lower, _SEPARATORS), "")
 
 
+def _windows(words: str, width: int) -> Column:
+    """All runs of ``width`` neighbouring words, or the whole of a shorter array."""
+    last = F.greatest(F.size(words) - width, F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last), lambda s: F.slice(words, s + 1, width))
+
+
 def _anchors(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """The two rarest words of each window of each item: ``(item_key, item_pos, term)``."""
     vocabulary = store_table(items.select(F.explode("item_words").alias("term")).distinct(), "benchmark_words")
@@ -34,8 +40,7 @@ def _anchors(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
     ranked = places.join(counts, "term", "left").groupBy("item_key").agg(
         F.array_sort(F.collect_list(F.struct("item_pos", F.coalesce("n", F.lit(0)).alias("n"), "term"))).alias("all"))
     rarest = lambda window: F.slice(F.array_sort(F.transform(window, lambda w: F.struct(w.n, w.item_pos, w.term))), 1, 2)
-    last = F.greatest(F.size("all") - width, F.lit(0))
-    windows = F.transform(F.sequence(F.lit(0), last), lambda s: rarest(F.slice("all", s + 1, width)))
+    windows = F.transform(_windows("all", width), rarest)
     return ranked.select("item_key", F.explode(F.array_distinct(F.flatten(windows))).alias("w")).select("item_key", "w.item_pos", "w.term")
 
 
@@ -65,7 +70,12 @@ def find_overlaps(
     key = ["id", "text_key", "item_key"]
     same_shift = postings.groupBy(*key, "shift").agg(F.count(F.lit(1)).alias("anchors"))
     places = same_shift.join(items, "item_key").where(F.col("anchors") >= F.least(F.lit(2), F.size("item_words")))
-    places = places.groupBy("id", "text_key").agg(F.collect_list(F.struct("item", "item_words", "shift")).alias("places"))
+    # Neighbouring shifts come from repeated words. Each run of them is one place, so that their number stays small.
+    run = F.col("shift") - F.row_number().over(Window.partitionBy(*key).orderBy("shift"))
+    runs = places.select(*key, "shift", run.alias("run")).groupBy(*key, "run").agg(F.min("shift").alias("shift"), F.max("shift").alias("last_shift"))
+    several = F.when(F.col("last_shift") > F.col("shift"), F.array_distinct(_windows("item_words", width)))
+    places = runs.join(items, "item_key").select("id", "text_key", F.struct("item", "item_words", "shift", "last_shift", several.alias("windows")).alias("place"))
+    places = places.groupBy("id", "text_key").agg(F.collect_list("place").alias("places"))
 
     sizes = anchors.groupBy("item_key").agg(F.count(F.lit(1)).alias("n_anchors"))
     spot = F.floor(F.col("shift") / slop)
@@ -86,11 +96,14 @@ def find_overlaps(
     def occurrences(place: Column) -> Column:
         """First words, in the text, of the item's windows that occur at this place."""
         length = F.least(F.lit(width), F.size(place["item_words"]))
-        first = F.greatest(F.lit(0), -place["shift"])
-        last = F.least(F.size(place["item_words"]), F.size("words") - place["shift"]) - length
+        first = F.greatest(F.lit(0), place["shift"])
+        last = F.least(F.size(place["item_words"]) + place["last_shift"], F.size("words")) - length
         starts = F.when(last >= first, F.sequence(first, last)).otherwise(F.expr("cast(array() as array<int>)"))
-        equal = lambda s: F.slice("words", s + place["shift"] + 1, length) == F.slice(place["item_words"], s + 1, length)
-        return F.transform(F.filter(starts, equal), lambda s: F.struct((s + place["shift"]).alias("start"), length.alias("length")))
+        here = lambda s: F.slice("words", s + 1, length)
+        aligned = F.filter(starts, lambda s: here(s) == F.slice(place["item_words"], s - place["shift"] + 1, length))
+        anywhere = F.filter(starts, lambda s: F.array_contains(place["windows"], here(s)))
+        found = F.when(place["windows"].isNull(), aligned).otherwise(anywhere)
+        return F.transform(found, lambda s: F.struct(s.alias("start"), length.alias("length")))
 
     hits = F.filter(F.transform("places", lambda p: F.struct(p["item"].alias("item"), occurrences(p).alias("at"))), lambda h: F.size(h["at"]) > 0)
     checked = joined.select("id", "text_key", F.size("words").cast("bigint").alias("n_words"), hits.alias("hits"), "near_items")

@@ -474,6 +474,15 @@ def test_short_and_repeated_items_in_odd_texts(spark):
     assert benchmark_overlap.drop_contaminated(docs, table).columns == docs.columns
 
 
+def test_long_runs_of_one_word_against_a_long_item(spark):
+    # Made up: every place of the item fits nearly everywhere in the text.
+    items = [(1, "word " * 300), (2, "tick tock " * 60), (3, "some other words than those before")]
+    text = "start " + "word " * 12_000 + "tick tock " * 500 + "end"
+    found = benchmark_overlap.find_overlaps(
+        spark.createDataFrame([(1, text)], "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")).first()
+    assert (found.n_words, found.n_hit, ",".join(found["items"])) == overlaps(text, items) == (13_002, 13_000, "1,2")
+
+
 def test_edited_items_are_near(spark):
     words = [f"rare{i}" for i in range(40)]
     edited = [w if i % 7 else "changed" for i, w in enumerate(words)]
