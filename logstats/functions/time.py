@@ -29,3 +29,14 @@ def play_time(c: ColumnOrName) -> Column:
     """Local timestamp of a ``yyyy-MM-dd HH:mm:ss`` field; NULL unless it names a real date and time."""
     t = _col(c)
     return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), t.try_cast("timestamp_ntz"))
+
+
+def local_time(epoch_seconds: ColumnOrName, zone: str) -> Column:
+    """Clock time in ``zone`` at a number of seconds since 1970, whatever the session's own zone is."""
+    since = F.make_dt_interval(secs=_col(epoch_seconds).cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.lit("1970-01-01").cast("timestamp_ntz") + since)
+
+
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole seconds from one local timestamp to another."""
+    return (_col(end) - _col(start)).cast("interval second").cast("bigint")

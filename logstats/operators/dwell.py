@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from logstats.operators.ranking import with_previous
+from logstats.functions.time import local_time
+from logstats.operators.ranking import with_neighbours, with_previous
 
 ENTER = "1"
 
@@ -59,3 +60,25 @@ def station_flows(station_log: DataFrame) -> DataFrame:
     moves = steps.where((F.col("previous.mobile") == F.col("mobile")) & (F.col("previous.station") != F.col("station")))
     per_mobile = moves.groupBy(F.col("previous.station").alias("from_station"), F.col("station").alias("to_station"), "mobile").agg(F.count("*").alias("n"))
     return per_mobile.groupBy("from_station", "to_station").agg(F.sum("n").cast("bigint").alias("moves"), F.count("*").alias("subscribers"))
+
+
+def paired_events(station_log: DataFrame) -> DataFrame:
+    """``mobile, station, time, event, leave_time`` of each distinct event that opens a stay or belongs to none.
+
+    ``event`` is ``enter`` or ``leave``. The events of a subscriber at a station are in order of time, leaves before enters at equal times. An
+    enter directly followed by a leave has its time as ``leave_time``; every other event is unmatched and has none. Events are ordered over all
+    subscribers at once, so one with very many events is spread over tasks.
+    """
+    events = station_log.select("mobile", "station", "time", (F.col("flag") == ENTER).alias("enters")).distinct()
+    steps = with_neighbours(events, ["mobile", "station", "time", "enters"])
+    here = lambda other: (F.col(f"{other}.mobile") == F.col("mobile")) & (F.col(f"{other}.station") == F.col("station"))
+    closed = F.coalesce(F.col("enters") & here("next") & ~F.col("next.enters"), F.lit(False))
+    closes = F.coalesce(~F.col("enters") & here("previous") & F.col("previous.enters"), F.lit(False))
+    return steps.where(~closes).select(
+        "mobile", "station", "time", F.when(F.col("enters"), "enter").otherwise("leave").alias("event"), F.when(closed, F.col("next.time")).alias("leave_time"))
+
+
+def daily_visitors(station_log: DataFrame, zone: str = "UTC") -> DataFrame:
+    """``station, day, visitors``: distinct subscribers with any event at a station on a calendar day of ``zone``."""
+    day = F.to_date(local_time("time", zone))
+    return station_log.groupBy("station", day.alias("day")).agg(F.count_distinct("mobile").alias("visitors"))

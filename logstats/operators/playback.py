@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from logstats.functions.time import hour_of, play_time
-from logstats.operators.ranking import top_ranked
+from logstats.functions.time import hour_of, play_time, seconds_between
+from logstats.operators.ranking import top_ranked, with_sessions
 from logstats.operators.relational import filter_equals
 
 
@@ -151,6 +151,41 @@ def also_watched(play: DataFrame, n: int = 10) -> DataFrame:
     return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
 
 
+def viewing_sessions(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """``mac, session_start, session_end, plays, titles, watched_seconds``: the sittings in which a box played titles.
+
+    ``plays`` has ``mac, mediaId, start, end``. A play joins the box's session if it starts at most ``gap_minutes`` after the latest end in it so
+    far. Time during which several plays ran counts once.
+    """
+    joined = with_sessions(plays.select("mac", "mediaId", "start", "end"), "mac", F.make_dt_interval(mins=F.lit(gap_minutes)))
+    new = F.greatest(F.lit(0), seconds_between(F.greatest("start", "covered_until"), "end"))
+    return joined.groupBy("mac", "session_start").agg(
+        F.max("end").alias("session_end"), F.count(F.lit(1)).alias("plays"), F.count_distinct("mediaId").alias("titles"), F.sum(new).alias("watched_seconds"))
+
+
+def viewing_forecast(plays: DataFrame, as_of: Column, weeks: int = 4) -> DataFrame:
+    """``region, hour, plays, forecast`` for each region and hour of the seven days after the date ``as_of``.
+
+    ``plays`` has ``region, start`` and ``times``, the number of plays. The forecast is the mean of the same hour of the week over the last ``weeks`` weeks, or over the full
+    weeks that the log covers (at least one). ``plays`` is what was played: 0 if nothing, null on days after the end of the log. Plays are
+    counted per region and hour first; everything after that is small.
+    """
+    hours = plays.groupBy("region", F.to_date("start").alias("day"), F.hour("start").alias("hour")).agg(F.sum("times").alias("n")).withColumn("as_of", as_of)
+    ahead = F.date_diff("day", "as_of")  # 1 to 7: the week to forecast
+    back = F.floor((7 - ahead) / 7)  # weeks before that one
+    span = hours.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    slot = (F.pmod(ahead - 1, F.lit(7)) * 24 + F.col("hour")).cast("int")
+    slots = hours.where(ahead <= 7).groupBy("region", "as_of", slot.alias("slot")).agg(
+        F.sum(F.when(back.between(1, weeks), F.col("n"))).alias("before"), F.sum(F.when(back == 0, F.col("n"))).alias("plays"))
+    known = hours.where(ahead <= 0).select("region", "as_of").distinct()
+    week = known.crossJoin(F.broadcast(span)).withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(167))))  # span is one row
+    rows = week.join(slots.drop("as_of"), ["region", "slot"], "left")
+    covered = F.greatest(F.lit(1), F.least(F.lit(weeks), F.floor((F.date_diff("as_of", "first_day") + 1) / 7)))
+    hour = F.date_add("as_of", 1).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("slot"))
+    played = F.when(F.to_date(hour) <= F.col("last_day"), F.coalesce("plays", F.lit(0)))
+    return rows.select("region", hour.alias("hour"), played.alias("plays"), (F.coalesce("before", F.lit(0)) / covered).alias("forecast"))
+
+
 #: Columns of the playback history, for both log layouts.
 HISTORY = (
     "day date, mac string, version string, typecode string, sp string, region string, area string, mediaId int, mediaName string, columnId int, "

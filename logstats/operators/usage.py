@@ -14,14 +14,14 @@ dozen. The registry is never broadcast; it is joined by hash partitioning on ``m
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstats.config import materialize
 from logstats.functions.json import compact_json
-from logstats.functions.time import month_of
+from logstats.functions.time import month_of, play_time
 from logstats.operators.ranking import global_rank
-from logstats.sources.registry import normalize_registry
+from logstats.sources.registry import normalize_mac, normalize_registry
 
 BANDS = ("total", "zero", "three", "six", "one")
 
@@ -423,3 +423,48 @@ def band_changes(registry: DataFrame, rates: DataFrame, months: dict[str, str])
     rows = boxes.join(rated, "mac", "left").select("rates", F.inline(pairs))
     band = lambda month: rate_band(F.try_element_at("rates", F.col(month)))
     return rows.groupBy("month", band("before").alias("from_band"), band("month").alias("to_band")).agg(F.count("*").alias("boxes"))
+
+
+def _boxes(registry: DataFrame) -> DataFrame:
+    """Distinct ``customerId, mac`` of the registry; a box of two hotels counts in both."""
+    return registry.select("customerId", normalize_mac().alias("mac")).where(F.col("mac").isNotNull()).distinct()
+
+
+def hotel_service(registry: DataFrame, launch: DataFrame, play: DataFrame) -> DataFrame:
+    """``month, customerId, boxes, powered_boxes, viewing_boxes, plays, watch_seconds`` for each hotel and month of either log.
+
+    A play belongs to the month of its start, if that is a real time. Both logs are summed per box and month before they meet the registry.
+    """
+    started = F.when(play_time("startPlayTime").isNotNull(), F.concat(F.substring("startPlayTime", 1, 4), F.substring("startPlayTime", 6, 2)))
+    powered = launch.select("mac", month_of("date").alias("month")).distinct().select("*", F.lit(1).alias("powered"), F.lit(0).alias("plays"), F.lit(0).alias("seconds"))
+    viewed = play.select("mac", started.alias("month"), "playTimeLength").where(F.col("month").isNotNull()).groupBy("mac", "month").agg(
+        F.lit(0).alias("powered"), F.count("*").alias("plays"), F.sum("playTimeLength").alias("seconds"))
+    used = materialize(powered.unionByName(viewed).groupBy("mac", "month").agg(*(F.sum(c).alias(c) for c in ("powered", "plays", "seconds"))))
+    months = used.select(F.collect_set("month")).scalar()
+    boxes = _boxes(registry)
+    sums = boxes.join(used, "mac").groupBy("customerId", "month").agg(
+        F.sum("powered").alias("powered_boxes"), F.count_if(F.col("plays") > 0).alias("viewing_boxes"), F.sum("plays").alias("plays"),
+        F.sum("seconds").alias("watch_seconds"))
+    hotels = registry.select("customerId").distinct().join(boxes.groupBy("customerId").agg(F.count("*").alias("boxes")), "customerId", "left")
+    rows = hotels.withColumn("month", F.explode(months)).join(sums, ["customerId", "month"], "left")
+    counts = ("boxes", "powered_boxes", "viewing_boxes", "plays", "watch_seconds")
+    return rows.select("month", "customerId", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts))
+
+
+def hotel_outages(registry: DataFrame, launch: DataFrame, days: int = 14, share: float = 0.5, min_boxes: int = 3) -> DataFrame:
+    """``customerId, date, powered_boxes, usual_boxes`` of each day on which fewer than ``share`` of a hotel's usual boxes came on.
+
+    ``usual_boxes`` is the median of the last ``days`` observed dates before; hotels with fewer than ``min_boxes`` are not judged. A date that the
+    whole log lacks is not observed. A hotel has one row for each date, however many boxes it has.
+    """
+    came_on = materialize(launch.select("mac", "date").distinct())
+    dates = came_on.select(F.collect_set("date")).scalar()
+    boxes = _boxes(registry)
+    counts = boxes.join(came_on, "mac").groupBy("customerId", "date").agg(F.count("*").alias("powered_boxes"))
+    every = boxes.select("customerId").distinct().withColumn("date", F.explode(dates)).join(counts, ["customerId", "date"], "left")
+    every = every.withColumn("powered_boxes", F.coalesce("powered_boxes", F.lit(0)).cast("bigint"))
+    before = Window.partitionBy("customerId").orderBy("date").rowsBetween(-days, -1)
+    judged = every.withColumn("before", F.array_sort(F.collect_list("powered_boxes").over(before))).where(F.size("before") == days)
+    usual = (F.get("before", F.lit((days - 1) // 2)) + F.get("before", F.lit(days // 2))) / 2
+    found = judged.select("customerId", "date", "powered_boxes", usual.alias("usual_boxes"))
+    return found.where((F.col("usual_boxes") >= min_boxes) & (F.col("powered_boxes") < share * F.col("usual_boxes")))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logstats.config import materialize, run_folder
+from logstats.functions.time import play_time
 from logstats.operators import playback as P
 from logstats.plans import inputs
 from logstats.sinks.files import append_new_rows, store_parsed, write_csv
@@ -137,10 +138,32 @@ def media_completion_rate(spark: SparkSession, root: str) -> DataFrame:
     return P.completion_rates(inputs.play(spark, root))
 
 
+def _distinct_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Valid plays with a hash of their line, by which repeated lines are told."""
+    lines = read_table(spark, root, "play_lines").withColumn("line", F.md5("value"))
+    return parse_delimited(lines, PLAY, keep=("line",)).rows
+
+
 def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
     """Per day, the most plays running at the same moment and when that was reached, to size the video servers."""
-    lines = read_table(spark, root, "play_lines").withColumn("line", F.md5("value"))
-    return P.peak_concurrent_plays(P.timed_plays(parse_delimited(lines, PLAY, keep=("line",)).rows, "line").select("start", "end"))
+    return P.peak_concurrent_plays(P.timed_plays(_distinct_plays(spark, root), "line").select("start", "end"))
+
+
+def viewing_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Each box's plays joined into sessions, to see how long guests watch in one sitting and how many titles they go through."""
+    return P.viewing_sessions(P.timed_plays(_distinct_plays(spark, root), "line"), gap_minutes)
+
+
+def viewing_forecast(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Expected plays of each region for every hour of the week after ``as_of``, so that video servers can be sized ahead.
+
+    Without ``as_of`` (a date), the last week of the log is forecast from the time before it.
+    """
+    plays = _distinct_plays(spark, root).select("region", play_time("startPlayTime").alias("start"), "line")
+    plays = plays.where(F.col("start").isNotNull()).dropDuplicates(["line"])
+    counted = materialize(plays.groupBy("region", "start").agg(F.count("*").alias("times")))
+    day = F.lit(as_of).cast("date") if as_of else counted.select(F.date_sub(F.to_date(F.max("start")), 7)).scalar()
+    return P.viewing_forecast(counted, day)
 
 
 def also_watched_titles(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

@@ -380,3 +380,13 @@ def hotel_band_report(spark: SparkSession, root: str, target: str | None = None,
     shares = materialize(U.band_shares(U.hotel_rate_bands(*_hotel_inputs(spark, root, **source))))
     write_band_report(shares, target or run_folder(spark, "hotel_band_report"), unit="hotels")
     return shares
+
+
+def hotel_service_report(spark: SparkSession, root: str, **source: Unpack[PowerOnSource]) -> DataFrame:
+    """Per hotel and month, how many registered boxes were switched on, how many played video, and for how long."""
+    return U.hotel_service(inputs.registry(spark, root, **source), inputs.launch(spark, root, **source), inputs.play(spark, root))
+
+
+def hotel_outages(spark: SparkSession, root: str, days: int = 14, share: float = 0.5, min_boxes: int = 3, **source: Unpack[PowerOnSource]) -> DataFrame:
+    """Days on which far fewer of a hotel's boxes came on than is usual there, a sign of a power or network failure."""
+    return U.hotel_outages(inputs.registry(spark, root, **source), inputs.launch(spark, root, **source), days, share, min_boxes)

@@ -9,10 +9,10 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from logstats.operators import dwell, playback as P
+from logstats.operators import dwell, playback as P, usage as U
 from logstats.operators.audit import registry_audit
-from logstats.operators.ranking import with_previous
-from logstats.plans import game, playback, usage
+from logstats.operators.ranking import with_neighbours, with_previous, with_sessions
+from logstats.plans import game, location, playback, usage
 from logstats.sources.delimited import LAUNCH, PLAY, parse_delimited, tag_delimited
 from logstats.sources.tables import read_table
 
@@ -101,6 +101,50 @@ def test_every_row_finds_the_one_before_it(spark):
     assert [found[key] for key in order] == [None, *order[:-1]]
 
 
+@pytest.fixture
+def many_ranges(spark):
+    """Keeps small tables in several ranges, so that rows have neighbours in other tasks."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_neighbours_and_sessions_across_ranges(spark, many_ranges):
+    rows = [(f"box{i % 3}", 7 * i % 1000 * 60, 7 * i % 1000 * 60 + i % 11 * 40 + 1) for i in range(900)]
+    spans = spark.createDataFrame(rows, "key string, start int, end int").repartition(5)
+    near = with_neighbours(spans, ["key", "start", "end"])
+    assert near.select(F.spark_partition_id()).distinct().count() > 1
+    order = sorted(rows)
+    found = {tuple(r)[:3]: (r.previous and tuple(r.previous), r.next and tuple(r.next)) for r in near.collect()}
+    assert found == dict(zip(order, zip([None, *order], [*order[1:], None])))
+
+    want, until, opened, last = [], 0, 0, None
+    for key, start, end in order:
+        joins = key == last and start <= until + 60
+        opened, before = (opened, until) if joins else (start, None)
+        want.append((key, start, end, opened, before))
+        until, last = max(until, end) if joins else end, key
+    assert rows_of(with_sessions(spans, "key", F.lit(60))) == sorted(want, key=str)
+    assert with_sessions(spans.where("false"), "key", F.lit(60)).count() == 0
+
+
+def test_stays_and_the_events_without_a_partner(spark, scratch, monkeypatch):
+    events = [("m", "A", 10, "1"), ("m", "A", 20, "1"), ("m", "A", 50, "0"), ("m", "A", 60, ""), ("m", "A", 20, "1"), ("m", "B", 70, "1"), ("m", "B", 70, "0"), ("n", "B", 80, "0")]
+    table = spark.createDataFrame(events, "mobile string, station string, time bigint, flag string")
+    monkeypatch.setattr(location, "read_table", lambda *_: table)
+    lost = tempfile.mkdtemp(prefix="run-", dir=scratch) + "/lost"
+    assert rows_of(location.station_stays(spark, "unused", lost)) == [("m", "A", 20, 50, 30)]
+    assert rows_of(spark.read.parquet(lost)) == [
+        ("m", "A", 10, "enter"), ("m", "A", 60, "leave"), ("m", "B", 70, "enter"), ("m", "B", 70, "leave"), ("n", "B", 80, "leave")]
+
+
+def test_visitors_by_local_day(spark):
+    events = spark.createDataFrame([("a", "S", 0), ("a", "S", 1), ("b", "S", 86_399), ("a", "S", 86_400)], "mobile string, station string, time bigint")
+    day = lambda d: dt.date(1970, 1, d)
+    assert rows_of(dwell.daily_visitors(events)) == [("S", day(1), 2), ("S", day(2), 1)]
+    assert rows_of(dwell.daily_visitors(events, "Asia/Shanghai")) == [("S", day(1), 1), ("S", day(2), 2)]
+
+
 def test_moves_between_stations(spark):
     events = [("m", t, s, "1") for t, s in enumerate("AABA")] + [("m", 1, "A", "1"), ("m", 2, "C", "0"), ("n", 0, "B", "1")]
     flows = dwell.station_flows(spark.createDataFrame(events, "mobile string, time bigint, station string, flag string"))
@@ -124,6 +168,37 @@ def test_plays_running_at_the_same_moment(spark):
         (day(1), 2, at(1, 23, 30)), (day(2), 2, at(2, 0, 30)), (day(3), 1, at(3, 23)), (day(4), 1, at(4, 0))]
 
 
+def test_plays_with_short_breaks_are_one_session(spark):
+    plays = plays_between(spark, ("01 10:00:00", "01 11:00:00"), ("01 10:10:00", "01 10:20:00"), ("01 11:30:00", "01 12:00:00"), ("01 12:31:00", "01 12:40:00"))
+    at = lambda *t: dt.datetime(2024, 5, 1, *t)
+    found = P.viewing_sessions(plays.withColumns({"mac": F.lit("a"), "mediaId": F.col("line") % 2}))
+    assert rows_of(found) == [("a", at(10), at(12), 3, 2, 5400), ("a", at(12, 31), at(12, 40), 1, 1, 540)]
+
+
+def test_forecast_beats_last_week_and_ignores_later_plays(spark):
+    table = playback.viewing_forecast(spark, data_dir("sf0.01"))
+    rows = {(r.region, r.hour): r for r in table.collect()}
+    plays = playback._distinct_plays(spark, data_dir("sf0.01")).dropDuplicates(["line"])
+    hourly = {(r.region, r.hour): r["count"] for r in plays.groupBy("region", F.substring("startPlayTime", 1, 13).alias("hour")).count().collect()}
+    week_ago = lambda r: hourly.get((r.region, f"{r.hour - dt.timedelta(7):%Y-%m-%d %H}"), 0)
+    assert sum((r.forecast - r.plays) ** 2 for r in rows.values()) < sum((week_ago(r) - r.plays) ** 2 for r in rows.values())
+    # Made up: one play a week before the forecast and a burst after its first day.
+    at = lambda *t: dt.datetime(2024, 5, *t)
+    few = spark.createDataFrame([("r", at(8, 5), 1), ("r", at(16, 5), 9), ("new", at(16, 5), 9)], "region string, start timestamp_ntz, times bigint")
+    found = {r.hour: (r.plays, r.forecast) for r in P.viewing_forecast(few, F.lit(dt.date(2024, 5, 14))).collect()}
+    assert len(found) == 168 and found[at(15, 5)] == (0, 1) and found[at(16, 5)] == (9, 0) and found[at(17, 5)] == (None, 0)
+
+
+def test_days_without_most_boxes_are_outages(spark):
+    # Made-up hotels: "big" loses two of four boxes' power on day 4 and all on day 5, "small" has too few boxes to judge.
+    boxes = [("big", f"b{i}") for i in range(4)] + [("small", "s0")]
+    on = {1: 4, 2: 4, 3: 3, 4: 1, 5: 0}
+    log = [(f"b{i}", f"2024050{d}") for d, n in on.items() for i in range(n)] + [("other", f"2024050{d}") for d in on] * 2
+    registry, launch = spark.createDataFrame(boxes, "customerId string, mac string"), spark.createDataFrame(log, "mac string, date string")
+    assert rows_of(U.hotel_outages(registry, launch, days=2)) == [("big", "20240504", 1, 3.5)]
+    assert rows_of(U.hotel_outages(registry, launch, days=3)) == [("big", "20240504", 1, 4.0), ("big", "20240505", 0, 3.0)]
+
+
 def test_titles_of_the_same_viewers(spark):
     # Made up: titles 1 and 2 share two of three viewers; the second day of a box is another viewer.
     seen = [("a", 1), ("a", 2), ("a", 2), ("b", 1), ("b", 2), ("c", 1), ("c", 3)]
