@@ -33,13 +33,19 @@ def _windows(words: str, width: int) -> Column:
 
 
 def _anchors(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """The two rarest words of each window of each item: ``(item_key, item_pos, term)``."""
+    """The two rarest words of each window of each item: ``(item_key, item_pos, term)``.
+
+    Of equally rare words that an item repeats, those at every ``width / 2``-th place go first. Every window has two such places, so
+    neighbouring windows share their words, and an item that repeats one word over and over has few of them.
+    """
     vocabulary = store_table(items.select(F.explode("item_words").alias("term")).distinct(), "benchmark_words")
     counts = docs.select(F.explode("words").alias("term")).join(vocabulary, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     places = items.select("item_key", F.posexplode("item_words").alias("item_pos", "term"))
+    repeated = F.count(F.lit(1)).over(Window.partitionBy("item_key", "term")) > 1
+    places = places.withColumn("spare", repeated & (F.pmod("item_pos", F.lit(max(1, width // 2))) > 0))
     ranked = places.join(counts, "term", "left").groupBy("item_key").agg(
-        F.array_sort(F.collect_list(F.struct("item_pos", F.coalesce("n", F.lit(0)).alias("n"), "term"))).alias("all"))
-    rarest = lambda window: F.slice(F.array_sort(F.transform(window, lambda w: F.struct(w.n, w.item_pos, w.term))), 1, 2)
+        F.array_sort(F.collect_list(F.struct("item_pos", F.coalesce("n", F.lit(0)).alias("n"), "spare", "term"))).alias("all"))
+    rarest = lambda window: F.slice(F.array_sort(F.transform(window, lambda w: F.struct(w.n, w.spare, w.item_pos, w.term))), 1, 2)
     windows = F.transform(_windows("all", width), rarest)
     return ranked.select("item_key", F.explode(F.array_distinct(F.flatten(windows))).alias("w")).select("item_key", "w.item_pos", "w.term")
 
