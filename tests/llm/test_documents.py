@@ -348,10 +348,10 @@ def test_nodes_far_beyond_the_limit_lose_no_link(spark, monkeypatch):
     assert np.mean([r.component_id == want[r.doc_id] for r in rows]) > 0.99
 
 
-def boilerplate(pairs: int):
-    """Texts that share half of their words with all others, and the rest with one other text (made up at random)."""
+def boilerplate(pairs: int, shared: int = 60):
+    """Texts that share words, by default half of theirs, with all others, and the rest with one other text (made up at random)."""
     rng = np.random.default_rng(3)
-    common = " ".join(f"c{i}" for i in range(60))
+    common = " ".join(f"c{i}" for i in range(shared))
     texts = {}
     for i in range(pairs):
         own = [f"o{rng.integers(1 << 40)}" for _ in range(60)]
@@ -360,6 +360,13 @@ def boilerplate(pairs: int):
     return texts
 
 
+def test_pairs_are_found_in_nodes_of_texts_that_are_much_alike(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "UNIT", 32)
+    texts = boilerplate(150, shared=260)  # no two pairs are linked, though they share two thirds of their shingles
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i // 2 * 2 for i in texts}
+
+
 def test_pairs_are_found_behind_a_passage_that_all_texts_share(spark):
     texts = boilerplate(1500)
     rows = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
