@@ -14,6 +14,7 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from logstats.llm import benchmark_overlap, language, licenses, near_duplicates, packing, personal_data, quality, queries, token_counts
 from logstats.sources.tables import read_table
 
@@ -367,6 +368,13 @@ def test_pairs_are_found_in_nodes_of_texts_that_are_much_alike(spark, monkeypatc
     assert {r.doc_id: r.component_id for r in rows} == {i: i // 2 * 2 for i in texts}
 
 
+def test_the_pipeline_keeps_one_text_of_each_pair_in_such_nodes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "UNIT", 4)
+    texts = boilerplate(60, shared=260)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == set(range(0, 120, 2))
+
+
 def test_pairs_are_found_behind_a_passage_that_all_texts_share(spark):
     texts = boilerplate(1500)
     rows = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
