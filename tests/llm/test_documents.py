@@ -381,6 +381,28 @@ def test_pairs_are_found_behind_a_passage_that_all_texts_share(spark):
     assert np.mean([r.component_id == r.doc_id // 2 * 2 for r in rows]) > 0.99
 
 
+def test_links_in_large_nodes_do_not_depend_on_units(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "UNIT", 8)
+    units = near_duplicates._units
+    monkeypatch.setattr(near_duplicates, "_units", lambda *args: units(args[0].limit(0)))  # no two sets meet while the trees branch
+    texts = boilerplate(40, shared=260)
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i // 2 * 2 for i in texts}
+
+
+def test_large_groups_meet_the_texts_around_them(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "UNIT", 16)
+    # Made up at random: edited copies of two texts that have half of their words in common; many are near the threshold.
+    rng = np.random.default_rng(6)
+    words = [[f"w{i}" for i in range(100)] + [f"{k}{i}" for i in range(100)] for k in "ab"]
+    texts = {}
+    for i in range(400):
+        edits = set(rng.integers(0, 200, int(rng.integers(0, 14))).tolist())
+        texts[i] = " ".join(f"n{rng.integers(1 << 40)}" if j in edits else w for j, w in enumerate(words[i % 2]))
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: c for i, (_, c) in components(texts).items()}
+
+
 def test_units_grow_in_proportion_to_a_group(spark):
     # Sketches made up at random: sets that agree in nine of ten hashes.
     def units(n):
