@@ -417,6 +417,15 @@ def test_units_grow_in_proportion_to_a_group(spark):
     assert units(6000) < 2.4 * units(3000) < 2.4 * 3000 * 2 * near_duplicates.TREES
 
 
+def test_a_shared_passage_does_not_fill_the_first_nodes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "UNIT", 64)
+    texts = boilerplate(1000, shared=12)  # texts of different pairs share an eighth of their shingles at most
+    sketches = [near_duplicates.sketch(near_duplicates.shingle_set(t)) for t in texts.values()]
+    sets = spark.createDataFrame([(i.to_bytes(4), s) for i, s in enumerate(sketches)], "set_id binary, sketch binary")
+    crowded = near_duplicates._first_nodes(sets).where(F.col("size") > near_duplicates.UNIT).select("set_id").distinct()
+    assert crowded.count() < 0.25 * len(texts)
+
+
 def test_near_duplicates_of_odd_texts(spark):
     docs = odd_docs(spark)
     rows, found = by_id(near_duplicates.near_duplicates(docs))
