@@ -426,6 +426,15 @@ def test_a_shared_passage_does_not_fill_the_first_nodes(spark, monkeypatch):
     assert crowded.count() < 0.25 * len(texts)
 
 
+def test_sets_that_agree_in_every_other_hash_share_no_first_node(spark):
+    # Sketches made up at random.
+    rng = np.random.default_rng(4)
+    hashes = rng.integers(0, 256, (50, near_duplicates.HASHES, 8), np.uint8)
+    hashes[:, ::2] = hashes[0, ::2]
+    sets = spark.createDataFrame([(i.to_bytes(4), h.tobytes()) for i, h in enumerate(hashes)], "set_id binary, sketch binary")
+    assert near_duplicates._first_nodes(sets).count() == 0
+
+
 def test_near_duplicates_of_odd_texts(spark):
     docs = odd_docs(spark)
     rows, found = by_id(near_duplicates.near_duplicates(docs))
