@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from test_documents import ODD, odd_docs
 
 from logstats.llm import quality_rules, queries, token_alignment, whitening
+from logstats.llm.vocabularies import ByteLevelTokenizer, PieceTokenizer
 from logstats.sources.tables import read_table
 
 
@@ -185,6 +187,25 @@ def test_alignment_of_repeated_rows_and_empty_tables(spark):
     assert token_alignment.align_tokenizers(docs.where("false")).count() == 0
 
 
+def test_alignment_takes_little_more_time_than_the_tokenizers():
+    folder = os.environ["TOKENIZER_DIR"]
+    first, second = ByteLevelTokenizer(folder), PieceTokenizer(folder)
+    rng = np.random.default_rng(5)
+    texts = [" ".join(map(str, rng.integers(0, 1000, 20_000))) for _ in range(5)]  # one side cuts numbers into digits
+    align_texts = token_alignment._describe(folder)[0]
+
+    def seconds(work):
+        found = []
+        for _ in range(3):
+            start = time.process_time()
+            work()
+            found.append(time.process_time() - start)
+        return min(found)
+
+    encoding = seconds(lambda: [(first.encode_plain(f" {t}"), second.encode(t)) for t in texts])
+    assert seconds(lambda: align_texts(texts)) < 3.5 * encoding
+
+
 def test_equal_stretches_end_at_the_first_difference():
     rng = np.random.default_rng(4)
     for _ in range(300):
